@@ -69,7 +69,7 @@ def decade_cube(pairs: DataFrame) -> DataFrame:
     Columns: decade, w1, w2, level, cnt; w1 and/or w2 are NULL above the pair
     level.
     """
-    gid = F.grouping_id("w1", "w2")
+    gid = F.grouping_id()
     level = (
         F.when(gid == 0, F.lit(LEVEL_PAIR))
         .when(gid == 1, F.lit(LEVEL_LEFT))
