@@ -69,7 +69,7 @@ def decade_cube(pairs: DataFrame) -> DataFrame:
     Columns: decade, w1, w2, level, cnt; w1 and/or w2 are NULL above the pair
     level.
     """
-    gid = F.grouping_id()
+    gid = F.col("_gid")
     level = (
         F.when(gid == 0, F.lit(LEVEL_PAIR))
         .when(gid == 1, F.lit(LEVEL_LEFT))
@@ -81,7 +81,7 @@ def decade_cube(pairs: DataFrame) -> DataFrame:
             [["decade", "w1", "w2"], ["decade", "w1"], ["decade", "w2"], ["decade"]],
             "decade", "w1", "w2",
         )
-        .agg(F.sum("pair_count").cast("bigint").alias("cnt"), gid.alias("_gid"))
+        .agg(F.sum("pair_count").cast("bigint").alias("cnt"), F.grouping_id().alias("_gid"))
         .select("decade", "w1", "w2", level.alias("level"), "cnt")
     )
 
