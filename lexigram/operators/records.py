@@ -84,8 +84,11 @@ def ngram_records(spark: SparkSession, tables_dir: str, orders=(1, 2, 3)) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Records that are not fully valid, with the first reason that applies."""
+def quarantine(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records that are not fully valid, with the first reason that applies.
+
+    Columns: file_id, row_key, record, reason, then any ``keep`` columns.
+    """
     reason = (
         F.when(parsed["words"] != parsed["gram_order"], F.lit(WRONG_ORDER))
         .when(parsed["match_count"].isNull(), F.lit(BAD_COUNT))
@@ -94,7 +97,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("file_id", "row_key", "record", "reason")
+        .select("file_id", "row_key", "record", "reason", *keep)
     )
 
 

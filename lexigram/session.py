@@ -104,11 +104,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename through Hadoop's FileSystem: atomic on HDFS and local disks."""
+    """Rename through Hadoop's FileSystem: atomic on HDFS and local disks.
+
+    The parent folder of ``dst`` is created first if needed.
+    """
     jvm = spark.sparkContext._jvm
     s = jvm.org.apache.hadoop.fs.Path(src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+    return True
 
 
 def table_path(tables_dir: str, name: str) -> str:
