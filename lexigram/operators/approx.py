@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexigram.operators.counts import decade_records
+from lexigram.session import ship_by_value
+
+ship_by_value(__name__)
 
 COUNTER_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),

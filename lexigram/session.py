@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins at run time
@@ -22,6 +24,15 @@ DEFAULT_CONF = {
 }
 
 
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to tasks.
+
+    Python code that runs inside tasks (pandas UDFs, RDD functions) then
+    needs only pandas, numpy and pyspark on the executors, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,

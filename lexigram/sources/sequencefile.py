@@ -20,7 +20,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lexigram.session import list_dir, rename
+from lexigram.session import list_dir, rename, ship_by_value
+
+ship_by_value(__name__)
 
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 TEXT = "org.apache.hadoop.io.Text"

@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexigram.functions.scoring import rank_key
+from lexigram.session import ship_by_value
+
+ship_by_value(__name__)
 
 ORDER_WORDS = {1: ["w1"], 2: ["w1", "w2"], 3: ["w1", "w2", "w3"]}
 
+# Everything up to the last tab, then the rest; (?s) lets words hold any
+# character, and \z anchors at the true end of the line.
+LAST_TAB = r"(?s)^(.*)\t([^\t]*)\z"
+
 
 @F.pandas_udf(T.StringType())
 def shortest_decimal(values: pd.Series) -> pd.Series:
@@ -46,9 +53,9 @@ def read_count_table(spark: SparkSession, path: str, order: int) -> DataFrame:
 
     Columns: gram_order, w1, w2, w3 (NULL beyond the order), cnt.
     """
-    raw = spark.read.text(path)
-    ngram = F.regexp_extract(F.col("value"), r"^(.*)\t([^\t]*)$", 1)
-    count = F.regexp_extract(F.col("value"), r"^(.*)\t([^\t]*)$", 2)
+    raw = spark.read.option("lineSep", "\n").text(path)
+    ngram = F.regexp_extract(F.col("value"), LAST_TAB, 1)
+    count = F.regexp_extract(F.col("value"), LAST_TAB, 2)
     words = F.split(ngram, " ")
     cols = [F.get(words, i) if i < order else F.lit(None).cast("string") for i in range(3)]
     return raw.select(
@@ -89,7 +96,7 @@ def read_ranked_model(spark: SparkSession, path: str) -> DataFrame:
     splits; each split's lines are numbered in read order and offset by the
     line counts of the earlier splits of the same file.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         "value",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
