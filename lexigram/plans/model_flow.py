@@ -27,12 +27,28 @@ from lexigram.sources.text_tables import read_ranked_model, write_ranked_model
 
 
 def count_tables(records: DataFrame, by=()) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(unigrams, bigrams, trigrams) count tables of a record table."""
+    """(unigrams, bigrams, trigrams) count tables of a record table (lazy)."""
     return ngram_counts(records, 1, by), ngram_counts(records, 2, by), ngram_counts(records, 3, by)
 
 
+def stored_count_tables(records, by=(), out_dir: str | None = None):
+    """The three count tables, written once and read back.
+
+    ``records`` is one record table, or a function from an order to that
+    order's count table, for sources that can count one order directly.  The model reads the bigram counts twice and the
+    unigram counts three times (two lookups and the corpus total).  Writing
+    them once means the raw input is parsed or tokenised once per order, and
+    every later lookup is a column-pruned scan of a table far smaller than
+    the input.
+    """
+    source = records if callable(records) else (lambda n: ngram_counts(records, n, by))
+    spark = source(1).sparkSession
+    out = out_dir or run_dir(spark, "counts")
+    return tuple(write_table(source(n), f"counts{n}", f"{out}/order={n}") for n in (1, 2, 3))
+
+
 def corpus_count_tables(spark: SparkSession, tables_dir: str):
-    return count_tables(ngram_records(spark, tables_dir))
+    return stored_count_tables(ngram_records(spark, tables_dir))
 
 
 def run_model_flow(records: DataFrame, out_dir: str | None = None, c1_word: str = "w2",
@@ -44,7 +60,7 @@ def run_model_flow(records: DataFrame, out_dir: str | None = None, c1_word: str
     """
     spark = records.sparkSession
     out = out_dir or run_dir(spark, "trigram_model")
-    uni, bi, tri = count_tables(records)
+    uni, bi, tri = stored_count_tables(records, out_dir=f"{out}/counts")
     model = M.trigram_model(uni, bi, tri, c1_word=c1_word, keep_ties=keep_ties)
     stored = write_table(model, "model", f"{out}/model")
     write_ranked_model(stored, f"{out}/ranked", num_files)
@@ -78,7 +94,8 @@ def corpus_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _counts(spark, tables_dir, orders):
     recs = ngram_records(spark, tables_dir, orders=orders)
-    return {n: ngram_counts(recs, n) for n in orders}
+    out = run_dir(spark, "counts")
+    return {n: write_table(ngram_counts(recs, n), f"counts{n}", f"{out}/order={n}") for n in orders}
 
 
 def with_suffix_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +183,7 @@ def context_score_sums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trigram_model_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model computed separately for each decade (all counts per decade)."""
     dated = decade_records(ngram_records(spark, tables_dir))
-    uni, bi, tri = count_tables(dated, by=("decade",))
+    uni, bi, tri = stored_count_tables(dated, by=("decade",))
     return M.trigram_model(uni, bi, tri, by=("decade",))
 
 

@@ -16,9 +16,9 @@ from lexigram.operators import decades as D
 from lexigram.operators import evaluation as E
 from lexigram.operators import model as M
 from lexigram.operators.counts import token_counts
-from lexigram.operators.text import documents_records, page_records, spread
+from lexigram.operators.text import dated_pages, documents_records, page_records, spread, text_ngram_counts
 from lexigram.plans.common import read_table, write_table
-from lexigram.plans.model_flow import corpus_model, count_tables
+from lexigram.plans.model_flow import corpus_model, stored_count_tables
 from lexigram.session import run_dir
 from lexigram.sources.text_tables import write_record_table
 
@@ -27,12 +27,12 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "book_pages")
 
 
-def _page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_records(_pages(spark, tables_dir), read_table(spark, tables_dir, "books"))
+def _page_records(spark: SparkSession, tables_dir: str, orders=(1, 2, 3)) -> DataFrame:
+    return page_records(_pages(spark, tables_dir), read_table(spark, tables_dir, "books"), orders)
 
 
-def _documents_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents_records(read_table(spark, tables_dir, "documents"))
+def _documents_records(spark: SparkSession, tables_dir: str, orders=(1, 2, 3)) -> DataFrame:
+    return documents_records(read_table(spark, tables_dir, "documents"), orders)
 
 
 # ---- word count flow ---------------------------------------------------------
@@ -66,30 +66,34 @@ def documents_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- models and statistics from prose ---------------------------------------
 
-def _model_from_records(records: DataFrame) -> DataFrame:
-    uni, bi, tri = count_tables(records)
+def _model_from_texts(texts: DataFrame) -> DataFrame:
+    """The ranked model of a text table: each order's n-grams are generated,
+    counted over all texts and stored once, then scored."""
+    uni, bi, tri = stored_count_tables(lambda n: text_ngram_counts(texts, F.col("text"), n))
     return M.trigram_model(uni, bi, tri)
 
 
 def trigram_model_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranked model built directly from scanned pages."""
-    return _model_from_records(_page_records(spark, tables_dir))
+    """The ranked model built directly from scanned (dated) pages."""
+    pages = dated_pages(_pages(spark, tables_dir), read_table(spark, tables_dir, "books"))
+    return _model_from_texts(pages)
 
 
 def documents_trigram_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked model of the documents table, probabilities to 9 decimals."""
-    model = _model_from_records(_documents_records(spark, tables_dir))
+    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
+    model = _model_from_texts(docs)
     return model.withColumn("probability", F.round("probability", RANK_DECIMALS))
 
 
 def decade_stats_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade bigram statistics of the scanned pages."""
-    return D.decade_bigram_stats(D.decade_pair_counts(_page_records(spark, tables_dir)))
+    return D.decade_bigram_stats(D.decade_pair_counts(_page_records(spark, tables_dir, (2,))))
 
 
 def documents_decade_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade bigram statistics of the documents table."""
-    return D.decade_bigram_stats(D.decade_pair_counts(_documents_records(spark, tables_dir)))
+    return D.decade_bigram_stats(D.decade_pair_counts(_documents_records(spark, tables_dir, (2,))))
 
 
 # ---- evaluation against the corpus model -------------------------------------

@@ -77,11 +77,15 @@ def current_file_ids(corpus_files: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Lines with copies removed: one row per ``(file_id, row_key)``.
 
-    Copies are identical rows, so which one survives does not matter.  The
-    partial aggregate before the shuffle drops copies that share an input
-    split; the shuffle is keyed by the line's identity and so is not skewed.
+    Rows sharing ``(file_id, row_key)`` are identical copies, so a distinct
+    over the whole row removes exactly them.  Grouping by all columns (rather
+    than keeping the first line per key) lets Spark use a hash aggregate:
+    a per-key "first line" buffer is variable-width and would force a sort
+    of every raw line.  The partial aggregate drops copies within an input
+    split before the shuffle, which is keyed by the line's identity and so
+    is not skewed.
     """
-    return lines.dropDuplicates(["file_id", "row_key"])
+    return lines.select("file_id", "row_key", "line").distinct()
 
 
 def current_lines(spark: SparkSession, tables_dir: str, order: int,
