@@ -8,11 +8,12 @@ missing, so no denominator is 0.  Unseen trigrams are never scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigram.functions.scoring import in_unit_range, probability, rank_key, weight
 from lexigram.operators.counts import corpus_total
+from lexigram.operators.ranking import row_number_within
 
 TRIGRAM_KEY = ["w1", "w2", "w3"]
 CONTEXT = ["w1", "w2"]
@@ -123,11 +124,12 @@ def rank_continuations(model: DataFrame, context=CONTEXT) -> DataFrame:
     """Add rank: position within the context by rounded probability
     descending, then w3 ascending (code point order), from 1.
 
-    The window is partitioned by the context; a context holds at most one row
-    per distinct next word, so its size is bounded by the vocabulary.
+    Contexts are numbered with :func:`row_number_within`, which spreads a
+    context with very many continuations over several tasks instead of
+    ranking it in one.
     """
-    order = Window.partitionBy(*context).orderBy(F.desc(rank_key(F.col("probability"))), F.col("w3"))
-    return model.withColumn("rank", F.row_number().over(order))
+    order = [F.desc(rank_key(F.col("probability"))), F.col("w3")]
+    return row_number_within(model, list(context), order, "rank")
 
 
 def collapse_ties(model: DataFrame, context=CONTEXT) -> DataFrame:
@@ -146,18 +148,27 @@ def collapse_ties(model: DataFrame, context=CONTEXT) -> DataFrame:
 
 
 def trigram_model(unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFrame,
-                  c1_word: str = "w2", keep_ties: bool = True, by=()) -> DataFrame:
+                  c1_word: str = "w2", keep_ties: bool = True, by=(), stage=None) -> DataFrame:
     """The ranked model: [by], w1, w2, w3, probability, rank.
 
     ``keep_ties=False`` keeps only the smallest w3 among continuations of one
-    context with equal rounded probability, before ranking.
+    context with equal rounded probability, before ranking.  ``stage``, if
+    given, is applied to the scored trigrams before ranking (for example to
+    store them, so that ranking, which samples its input to choose range
+    bounds, reads a table instead of recomputing the joins).
     """
     total = corpus_total_of(unigrams, by)
     probs = trigram_probabilities(trigram_features(trigrams, bigrams, unigrams, total, c1_word, by), by)
-    model = probs.select(*by, *TRIGRAM_KEY, "probability")
+    scored = probs.select(*by, *TRIGRAM_KEY, "probability")
+    if stage is not None:
+        scored = stage(scored)
+    return rank_model(scored, keep_ties, by)
+
+
+def rank_model(scored: DataFrame, keep_ties: bool = True, by=()) -> DataFrame:
+    """Rank scored trigrams ([by], w1, w2, w3, probability) within contexts."""
     context = [*by, *CONTEXT]
-    if not keep_ties:
-        model = collapse_ties(model, context)
+    model = scored if keep_ties else collapse_ties(scored, context)
     return rank_continuations(model, context).select(
         *by, *TRIGRAM_KEY, "probability", F.col("rank").cast("int")
     )

@@ -1,0 +1,53 @@
+"""Row numbers within groups that stay balanced when one group is huge.
+
+A window partitioned by the group puts each group in one task.  Here the
+rows are range-partitioned on the group key *and* the sort key, so a group
+larger than a partition is spread over several consecutive partitions.  Each
+(partition, group) piece is numbered locally by a window, and every piece
+then adds the number of rows its group has in earlier partitions.
+
+Partitions hold consecutive key ranges, so a group that also has rows in an
+earlier partition must be the first group of its partition: at most one
+piece per partition needs an offset.  The offset table therefore has at most
+as many rows as there are partitions, and broadcasting it is safe whatever
+the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def sort_columns(order: list[Column | str]) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order]
+
+
+def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
+                      name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, ... within each ``keys`` group in ``order``.
+
+    ``order`` must make rows unique within a group (as (probability, w3)
+    does within a context) for the numbering to be deterministic.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = sort_columns(order)
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *sort).withColumn(
+        "_piece", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_piece", *keys).orderBy(*sort))
+    )
+    pieces = ranged.groupBy("_piece", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        pieces.withColumn("_offset", F.sum("_n").over(earlier))
+        .where(F.col("_offset") > 0)
+        .select("_piece", *keys, "_offset")
+    )
+    return (
+        local.join(F.broadcast(offsets), ["_piece", *keys], "left")
+        .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
+        .drop("_piece", "_local", "_offset")
+    )

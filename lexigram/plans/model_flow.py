@@ -61,7 +61,10 @@ def run_model_flow(records: DataFrame, out_dir: str | None = None, c1_word: str
     spark = records.sparkSession
     out = out_dir or run_dir(spark, "trigram_model")
     uni, bi, tri = stored_count_tables(records, out_dir=f"{out}/counts")
-    model = M.trigram_model(uni, bi, tri, c1_word=c1_word, keep_ties=keep_ties)
+    model = M.trigram_model(
+        uni, bi, tri, c1_word=c1_word, keep_ties=keep_ties,
+        stage=lambda scored: write_table(scored, "scored", f"{out}/scored"),
+    )
     stored = write_table(model, "model", f"{out}/model")
     write_ranked_model(stored, f"{out}/ranked", num_files)
     return stored
@@ -176,21 +179,25 @@ def dropped_trigrams_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def context_score_sums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per two-word context: continuations, score sum and the top next word."""
-    uni, bi, tri = corpus_count_tables(spark, tables_dir)
-    return M.context_score_sums(M.trigram_model(uni, bi, tri))
+    return M.context_score_sums(corpus_model(spark, tables_dir))
 
 
 def trigram_model_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model computed separately for each decade (all counts per decade)."""
     dated = decade_records(ngram_records(spark, tables_dir))
     uni, bi, tri = stored_count_tables(dated, by=("decade",))
-    return M.trigram_model(uni, bi, tri, by=("decade",))
+    return M.trigram_model(uni, bi, tri, by=("decade",), stage=store_scored)
+
+
+def store_scored(scored: DataFrame) -> DataFrame:
+    """Store scored trigrams before ranking them."""
+    return write_table(scored, "scored")
 
 
 def corpus_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranked model as an unstored plan (for evaluation jobs)."""
+    """The ranked model over stored counts and scores (for evaluation jobs)."""
     uni, bi, tri = corpus_count_tables(spark, tables_dir)
-    return M.trigram_model(uni, bi, tri)
+    return M.trigram_model(uni, bi, tri, stage=store_scored)
 
 
 def top_ranked(model: DataFrame, k: int = 3) -> DataFrame:

@@ -4,9 +4,10 @@ filters and column pruning reaching the scans."""
 from __future__ import annotations
 
 from lexigram.operators import decades as D
+from lexigram.operators import model as M
 from lexigram.operators.text import spread
 from lexigram.plans import decade_flow, text_flows
-from lexigram.plans.model_flow import corpus_model
+from lexigram.plans.model_flow import corpus_count_tables, corpus_model
 
 PYTHON_OR_CARTESIAN = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct",
                        "BroadcastNestedLoopJoin")
@@ -23,15 +24,17 @@ def test_model_plan_is_jvm_only_and_has_no_cartesian_product(spark, small_tables
     assert "Window [row_number()" in text
 
 
-def test_model_window_is_keyed_by_context(spark, small_tables):
+def test_model_window_is_keyed_by_range_piece_and_context(spark, small_tables):
     df = corpus_model(spark, small_tables)
     text = df._jdf.queryExecution().optimizedPlan().toString()
-    window_lines = [line for line in text.splitlines() if "Window [" in line]
-    assert window_lines and all("AS rank#" in line and "], [w1#" in line for line in window_lines)
+    window_lines = [line for line in text.splitlines() if "Window [row_number()" in line]
+    assert window_lines and all("], [_piece#" in line and ", w1#" in line for line in window_lines)
+    assert "RepartitionByExpression [w1#" in text
 
 
 def test_corpus_total_is_a_scalar_subquery(spark, small_tables):
-    assert "Subquery" in plan(corpus_model(spark, small_tables))
+    uni, bi, tri = corpus_count_tables(spark, small_tables)
+    assert "Subquery" in plan(M.trigram_model(uni, bi, tri))
 
 
 def test_decade_statistics_use_aggregates_not_decade_windows(spark, small_tables):
