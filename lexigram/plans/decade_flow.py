@@ -8,7 +8,9 @@ collocation selection with absolute and relative thresholds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexigram.operators import decades as D
 from lexigram.operators.records import ngram_records
@@ -62,8 +64,18 @@ def word_bigram_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decade_bigram_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole decade flow: one wide statistics row per decade and bigram,
-    written as a table."""
-    return write_table(D.decade_bigram_stats(corpus_pairs(spark, tables_dir)), "decade_stats")
+    written as a table.  Bigram records whose year is not a number cannot be
+    placed in a decade; they are set aside in their own table.
+
+    The parsed records feed both outputs, so they are kept (on disk) for the
+    two writes instead of parsing the corpus twice.
+    """
+    records = ngram_records(spark, tables_dir, orders=(2,)).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_table(records.where(F.col("year").isNull()), "undated_bigrams")
+        return write_table(D.decade_bigram_stats(D.decade_pair_counts(records)), "decade_stats")
+    finally:
+        records.unpersist()
 
 
 def decade_stats_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ ORDER_WORDS = {1: ["w1"], 2: ["w1", "w2"], 3: ["w1", "w2", "w3"]}
 # character, and \z anchors at the true end of the line.
 LAST_TAB = r"(?s)^(.*)\t([^\t]*)\z"
 
+TEXT_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
 
 @F.pandas_udf(T.StringType())
 def shortest_decimal(values: pd.Series) -> pd.Series:
@@ -53,7 +55,7 @@ def read_count_table(spark: SparkSession, path: str, order: int) -> DataFrame:
 
     Columns: gram_order, w1, w2, w3 (NULL beyond the order), cnt.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
+    raw = spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(path)
     ngram = F.regexp_extract(F.col("value"), LAST_TAB, 1)
     count = F.regexp_extract(F.col("value"), LAST_TAB, 2)
     words = F.split(ngram, " ")
@@ -96,7 +98,7 @@ def read_ranked_model(spark: SparkSession, path: str) -> DataFrame:
     splits; each split's lines are numbered in read order and offset by the
     line counts of the earlier splits of the same file.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    raw = spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(path).select(
         "value",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
