@@ -1,16 +1,20 @@
 """Row numbers within groups that stay balanced when one group is huge.
 
-A window partitioned by the group puts each group in one task.  Here the
-rows are range-partitioned on the group key *and* the sort key, so a group
-larger than a partition is spread over several consecutive partitions.  Each
-(partition, group) piece is numbered locally by a window, and every piece
-then adds the number of rows its group has in earlier partitions.
+A window partitioned by the group ranks each group in one task.  That is the
+cheapest plan while every group is moderate, so groups are first counted
+(an aggregation combined map-side) and only *hot* groups, those with more
+than ``max_group_rows`` rows, take the split path:
+
+- the hot rows are range-partitioned on the group key and the sort key, so a
+  hot group is spread over several consecutive partitions;
+- each (partition, group) piece is numbered locally by a window;
+- every piece adds the number of rows its group has in earlier partitions.
 
 Partitions hold consecutive key ranges, so a group that also has rows in an
 earlier partition must be the first group of its partition: at most one
-piece per partition needs an offset.  The offset table therefore has at most
-as many rows as there are partitions, and broadcasting it is safe whatever
-the data.
+piece per partition needs an offset, and the offset table has at most as
+many rows as there are partitions.  The hot-group list has at most
+total_rows / max_group_rows rows.  Both are broadcast under those bounds.
 """
 
 from __future__ import annotations
@@ -18,22 +22,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups above this many rows are ranked by the split path.
+MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS_CONF = "lexigram.rank.maxGroupRows"
+
 
 def sort_columns(order: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
-                      name: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each ``keys`` group in ``order``.
-
-    ``order`` must make rows unique within a group (as (probability, w3)
-    does within a context) for the numbering to be deterministic.
-    """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def split_row_number(df: DataFrame, keys: list[str], order: list[Column | str], name: str,
+                     num_partitions: int) -> DataFrame:
+    """Row numbers for rows of possibly huge groups, via range pieces."""
     sort = sort_columns(order)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *sort).withColumn(
+    ranged = df.repartitionByRange(num_partitions, *[F.col(k) for k in keys], *sort).withColumn(
         "_piece", F.spark_partition_id()
     )
     local = ranged.withColumn(
@@ -51,3 +53,35 @@ def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
         .withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
         .drop("_piece", "_local", "_offset")
     )
+
+
+def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
+                      name: str = "rank", num_partitions: int | None = None,
+                      max_group_rows: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, ... within each ``keys`` group in ``order``.
+
+    ``order`` must make rows unique within a group (as (probability, w3)
+    does within a context) for the numbering to be deterministic.  Finding
+    the hot groups runs one aggregation over ``df``; pass a stored table
+    rather than a long lazy plan.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max_group_rows or int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(MAX_GROUP_ROWS)))
+    sort = sort_columns(order)
+    plain = Window.partitionBy(*keys).orderBy(*sort)
+    hot = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > limit)
+        .select(*keys)
+        .collect()
+    )
+    if not hot:
+        return df.withColumn(name, F.row_number().over(plain).cast("int"))
+    hot_keys = spark.createDataFrame(hot, df.select(*keys).schema).withColumn("_hot", F.lit(True))
+    tagged = df.join(F.broadcast(hot_keys), keys, "left")
+    cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    heavy = tagged.where(F.col("_hot")).drop("_hot")
+    return cold.withColumn(name, F.row_number().over(plain).cast("int")).unionByName(
+        split_row_number(heavy, keys, order, name, n)
+    )

@@ -24,12 +24,11 @@ def test_model_plan_is_jvm_only_and_has_no_cartesian_product(spark, small_tables
     assert "Window [row_number()" in text
 
 
-def test_model_window_is_keyed_by_range_piece_and_context(spark, small_tables):
+def test_model_window_is_keyed_by_context(spark, small_tables):
     df = corpus_model(spark, small_tables)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     window_lines = [line for line in text.splitlines() if "Window [row_number()" in line]
-    assert window_lines and all("], [_piece#" in line and ", w1#" in line for line in window_lines)
-    assert "RepartitionByExpression [w1#" in text
+    assert window_lines and all("], [w1#" in line for line in window_lines)
 
 
 def test_corpus_total_is_a_scalar_subquery(spark, small_tables):
