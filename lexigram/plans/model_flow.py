@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigram.operators import model as M
-from lexigram.operators.counts import corpus_total, decade_records, ngram_counts
+from lexigram.operators.counts import WORD_COLUMNS, corpus_total, decade_records, ngram_counts
 from lexigram.operators.records import ngram_records
 from lexigram.plans.common import write_table
 from lexigram.session import run_dir
@@ -31,20 +31,34 @@ def count_tables(records: DataFrame, by=()) -> tuple[DataFrame, DataFrame, DataF
     return ngram_counts(records, 1, by), ngram_counts(records, 2, by), ngram_counts(records, 3, by)
 
 
-def stored_count_tables(records, by=(), out_dir: str | None = None):
-    """The three count tables, written once and read back.
+def stored_count_tables(records: DataFrame, by=(), out_dir: str | None = None, orders=(1, 2, 3)):
+    """The count tables of the given orders, written once and read back.
 
-    ``records`` is one record table, or a function from an order to that
-    order's count table, for sources that can count one order directly.  The model reads the bigram counts twice and the
-    unigram counts three times (two lookups and the corpus total).  Writing
-    them once means the raw input is parsed or tokenised once per order, and
-    every later lookup is a column-pruned scan of a table far smaller than
-    the input.
+    ``records`` has gram_order, ngram and match_count (plus any ``by``
+    columns).  All orders are summed in one aggregation and written as one
+    table partitioned by gram_order, with the words already split (w2 and w3
+    NULL beyond the order); each order's table is then a partition-pruned,
+    column-pruned scan.  The model reads the bigram counts twice and the
+    unigram counts three times, so storing them means the input is parsed
+    or tokenised once and every lookup reads a table far smaller than it.
     """
-    source = records if callable(records) else (lambda n: ngram_counts(records, n, by))
-    spark = source(1).sparkSession
+    spark = records.sparkSession
     out = out_dir or run_dir(spark, "counts")
-    return tuple(write_table(source(n), f"counts{n}", f"{out}/order={n}") for n in (1, 2, 3))
+    wanted = records.where(F.col("gram_order").isin(list(orders)))
+    sums = wanted.groupBy(*by, "gram_order", "ngram").agg(F.sum("match_count").cast("bigint").alias("cnt"))
+    words = F.split(F.col("ngram"), " ")
+    table = sums.select(
+        *by,
+        "gram_order",
+        F.get(words, 0).alias("w1"),
+        F.when(F.col("gram_order") >= 2, F.get(words, 1)).alias("w2"),
+        F.when(F.col("gram_order") >= 3, F.get(words, 2)).alias("w3"),
+        "cnt",
+    )
+    stored = write_table(table, "counts", out, partition_by=["gram_order"])
+    return tuple(
+        stored.where(F.col("gram_order") == n).select(*by, *WORD_COLUMNS[n], "cnt") for n in orders
+    )
 
 
 def corpus_count_tables(spark: SparkSession, tables_dir: str):
@@ -97,8 +111,7 @@ def corpus_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _counts(spark, tables_dir, orders):
     recs = ngram_records(spark, tables_dir, orders=orders)
-    out = run_dir(spark, "counts")
-    return {n: write_table(ngram_counts(recs, n), f"counts{n}", f"{out}/order={n}") for n in orders}
+    return dict(zip(orders, stored_count_tables(recs, orders=orders)))
 
 
 def with_suffix_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from lexigram.operators import decades as D
 from lexigram.operators import evaluation as E
 from lexigram.operators import model as M
 from lexigram.operators.counts import token_counts
-from lexigram.operators.text import dated_pages, documents_records, page_records, spread, text_ngram_counts
+from lexigram.operators.text import dated_pages, documents_records, page_records, spread, text_ngram_records
 from lexigram.plans.common import read_table, write_table
 from lexigram.plans.model_flow import corpus_model, store_scored, stored_count_tables
 from lexigram.session import run_dir
@@ -69,7 +69,7 @@ def documents_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _model_from_texts(texts: DataFrame) -> DataFrame:
     """The ranked model of a text table: each order's n-grams are generated,
     counted over all texts and stored once, then scored."""
-    uni, bi, tri = stored_count_tables(lambda n: text_ngram_counts(texts, F.col("text"), n))
+    uni, bi, tri = stored_count_tables(text_ngram_records(texts, F.col("text")))
     return M.trigram_model(uni, bi, tri, stage=store_scored)
 
 
