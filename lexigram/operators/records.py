@@ -71,9 +71,21 @@ def is_valid(parsed: DataFrame):
     return (parsed["words"] == parsed["gram_order"]) & parsed["match_count"].isNotNull()
 
 
-def records_from_lines(lines: DataFrame, order: int) -> DataFrame:
-    """Valid records of already de-duplicated lines of one order."""
+def records_from_lines(lines: DataFrame, order: int, on_malformed: str = "drop") -> DataFrame:
+    """Valid records of already de-duplicated lines of one order.
+
+    ``on_malformed="drop"`` leaves out records of the wrong order or with a
+    bad count (see :func:`quarantine` for keeping them); ``"fail"`` stops the
+    job at the first record of the right order whose count is not a number,
+    as a strict loader would.
+    """
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
     parsed = explode_records(lines, order)
+    if on_malformed == "fail":
+        bad = (parsed["words"] == parsed["gram_order"]) & parsed["match_count"].isNull()
+        check = F.when(bad, F.raise_error(F.concat(F.lit("bad count in record: "), parsed["record"])))
+        parsed = parsed.withColumn("_check", check).where(F.col("_check").isNull())
     return parsed.where(is_valid(parsed)).select(*RECORD_COLUMNS)
 
 

@@ -107,3 +107,10 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
         rdd = sc.sequenceFile(f"{path.rstrip('/')}/{name}", LONG_WRITABLE, TEXT)
         rdds.append(rdd.map(lambda kv, fid=fid: (fid, kv[0], kv[1])))
     return spark.createDataFrame(reduce(lambda a, b: a.union(b), rdds), SEQUENCE_SCHEMA)
+
+
+def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
+    """Any <LongWritable, Text> SequenceFile(s) (a file, folder or glob) as
+    (row_key, line); the corpus record is the value, the key its position."""
+    rdd = spark.sparkContext.sequenceFile(path, LONG_WRITABLE, TEXT)
+    return spark.createDataFrame(rdd, "row_key bigint, line string")

@@ -67,6 +67,21 @@ def read_count_table(spark: SparkSession, path: str, order: int) -> DataFrame:
     )
 
 
+def read_record_text(spark: SparkSession, path: str) -> DataFrame:
+    """Plain-text corpus files as (file_id, row_key, line).
+
+    Every text line is its own value: repeated lines in text files are
+    separate records, so row_key numbers lines uniquely (it is not a line
+    position) and nothing is removed as a copy.  file_id is NULL.
+    """
+    raw = spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(path)
+    return raw.select(
+        F.lit(None).cast("bigint").alias("file_id"),
+        F.monotonically_increasing_id().alias("row_key"),
+        F.col("value").alias("line"),
+    )
+
+
 def write_record_table(records: DataFrame, path: str) -> None:
     """Save records in the corpus layout ``ngram TAB year TAB count``."""
     line = F.concat_ws("\t", F.col("ngram"), F.col("year").cast("string"), F.col("match_count").cast("string"))

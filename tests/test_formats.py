@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from lexigram.sources.sequencefile import hadoop_vint, read_deliveries, write_deliveries
+from lexigram.sources.sequencefile import hadoop_vint, read_deliveries, read_sequencefile, write_deliveries
 from lexigram.sources.text_tables import (
     read_count_table,
     read_ranked_model,
@@ -47,6 +47,8 @@ def test_sequencefile_round_trip(spark, scratch):
     assert header.startswith(b"SEQ") and b"org.apache.hadoop.io.LongWritable" in header
     back = sorted(tuple(r) for r in read_deliveries(spark, path).collect())
     assert back == sorted(ODD_LINES)
+    one = sorted(tuple(r) for r in read_sequencefile(spark, os.path.join(path, "9.seq")).collect())
+    assert one == sorted((k, v) for f, k, v in ODD_LINES if f == 9)
 
 
 def test_count_table_round_trip(spark, scratch):

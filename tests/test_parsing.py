@@ -99,3 +99,24 @@ def test_context_words(spark):
     df = spark.createDataFrame([(" \ta  b\t",), ("a",), ("",), ("a b c",)], "c string")
     got = [r.w for r in df.select(context_words(F.col("c")).alias("w")).collect()]
     assert got == [["a", "b"], ["a"], [""], ["a", "b", "c"]]
+
+
+def test_fail_mode_stops_on_a_bad_count(spark):
+    import pytest
+
+    ok = records_from_lines(lines(spark, ["a b\t1990\t1", "a b c\t1990\tx"]), 2, on_malformed="fail")
+    assert ok.count() == 1
+    with pytest.raises(Exception, match="bad count"):
+        records_from_lines(lines(spark, ["a b\t1990\tx"]), 2, on_malformed="fail").collect()
+
+
+def test_plain_text_records_keep_repeated_lines(spark, scratch):
+    import os
+
+    from lexigram.sources.text_tables import read_record_text
+
+    path = os.path.join(scratch, "corpus.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("a b\t1990\t2\na b\t1990\t2\nc\t1990\t1\n")
+    recs = records_from_lines(read_record_text(spark, path), 2)
+    assert sorted((r.ngram, r.match_count) for r in recs.collect()) == [("a b", 2), ("a b", 2)]
