@@ -27,6 +27,16 @@ def corpus_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.decade_pair_counts(ngram_records(spark, tables_dir, orders=(2,)))
 
 
+def stored_stats(pairs: DataFrame) -> DataFrame:
+    """Decade statistics computed from stored pair counts.
+
+    The statistics read the pairs four times (pairs, left, right and decade
+    sums); storing them first means the corpus is parsed once and each read
+    is a scan of the much smaller pair table.
+    """
+    return D.decade_bigram_stats(write_table(pairs, "pairs"))
+
+
 def decade_pair_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bigram count per decade: the pair term of the statistics."""
     return corpus_pairs(spark, tables_dir)
@@ -73,23 +83,23 @@ def decade_bigram_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = ngram_records(spark, tables_dir, orders=(2,)).persist(StorageLevel.DISK_ONLY)
     try:
         write_table(records.where(F.col("year").isNull()), "undated_bigrams")
-        return write_table(D.decade_bigram_stats(D.decade_pair_counts(records)), "decade_stats")
+        return write_table(stored_stats(D.decade_pair_counts(records)), "decade_stats")
     finally:
         records.unpersist()
 
 
 def decade_stats_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics in the long layout (one row per statistic), written."""
-    stats = D.decade_bigram_stats(corpus_pairs(spark, tables_dir))
+    stats = stored_stats(corpus_pairs(spark, tables_dir))
     return write_table(D.decade_stats_long(stats), "decade_stats_long")
 
 
 def decade_pmi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PMI and normalised PMI of every observed pair per decade."""
-    return D.decade_pmi(D.decade_bigram_stats(corpus_pairs(spark, tables_dir)))
+    return D.decade_pmi(stored_stats(corpus_pairs(spark, tables_dir)))
 
 
 def collocation_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each decade's collocations under the default PMI thresholds."""
-    stats = D.decade_bigram_stats(corpus_pairs(spark, tables_dir))
+    stats = stored_stats(corpus_pairs(spark, tables_dir))
     return D.collocations(stats, MIN_PMI, REL_MIN_PMI)

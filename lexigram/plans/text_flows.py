@@ -18,6 +18,7 @@ from lexigram.operators import model as M
 from lexigram.operators.counts import token_counts
 from lexigram.operators.text import dated_pages, documents_records, page_records, spread, text_ngram_records
 from lexigram.plans.common import read_table, write_table
+from lexigram.plans.decade_flow import stored_stats
 from lexigram.plans.model_flow import corpus_model, store_scored, stored_count_tables
 from lexigram.session import run_dir
 from lexigram.sources.text_tables import write_record_table
@@ -88,12 +89,12 @@ def documents_trigram_model_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def decade_stats_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade bigram statistics of the scanned pages."""
-    return D.decade_bigram_stats(D.decade_pair_counts(_page_records(spark, tables_dir, (2,))))
+    return stored_stats(D.decade_pair_counts(_page_records(spark, tables_dir, (2,))))
 
 
 def documents_decade_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade bigram statistics of the documents table."""
-    return D.decade_bigram_stats(D.decade_pair_counts(_documents_records(spark, tables_dir, (2,))))
+    return stored_stats(D.decade_pair_counts(_documents_records(spark, tables_dir, (2,))))
 
 
 # ---- evaluation against the corpus model -------------------------------------
