@@ -156,3 +156,28 @@ def collocations(stats: DataFrame, min_pmi: float = 0.5, rel_min_pmi: float = 0.
         .where(F.col("by_absolute") | F.col("by_relative"))
         .select(*PAIR, "pair_count", "pmi", "npmi", "relative_npmi", "by_absolute", "by_relative")
     )
+
+
+def top_collocations(stats: DataFrame, k: int = 10, min_pair_count: int = 5) -> DataFrame:
+    """The k best-scoring pairs of each decade by normalised PMI.
+
+    Pairs seen fewer than ``min_pair_count`` times are left out (rare pairs
+    reach the maximum score by chance).  Order: npmi rounded to 9 decimals
+    (so that last-bit differences cannot reorder equal scores) descending, then
+    pair_count descending, then w1 and w2.  The rank filter lets Spark keep
+    only the best k rows per decade in every task before the shuffle, so a
+    decade with most of the pairs still sends at most k rows per task.
+    Columns: decade, rank, w1, w2, pair_count, pmi, npmi.
+    """
+    from pyspark.sql import Window
+
+    scored = decade_pmi(stats).where((F.col("pair_count") >= min_pair_count) & F.col("npmi").isNotNull())
+    order = Window.partitionBy("decade").orderBy(
+        F.desc(F.round("npmi", 9)), F.desc("pair_count"), F.col("w1"), F.col("w2")
+    )
+    return (
+        scored.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("decade", F.col("rank").cast("int"), "w1", "w2", "pair_count", "pmi", "npmi")
+    )
+

@@ -103,3 +103,15 @@ def collocation_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each decade's collocations under the default PMI thresholds."""
     stats = stored_stats(corpus_pairs(spark, tables_dir))
     return D.collocations(stats, MIN_PMI, REL_MIN_PMI)
+
+
+# Collocation report: the ten best pairs per decade seen at least five times.
+TOP_COLLOCATIONS = 10
+TOP_MIN_PAIR_COUNT = 5
+
+
+def top_collocations_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best collocations of each decade by normalised PMI."""
+    stats = stored_stats(corpus_pairs(spark, tables_dir))
+    return D.top_collocations(stats, TOP_COLLOCATIONS, TOP_MIN_PAIR_COUNT)
+

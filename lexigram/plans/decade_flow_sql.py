@@ -59,3 +59,16 @@ SELECT decade, w1, w2, pair_count,
          ln(pair_count::DOUBLE * decade_total / (left_count::DOUBLE * right_count))
          / -ln(pair_count::DOUBLE / decade_total) END AS npmi
 FROM stats WHERE pair_count > 0"""
+
+TOP_COLLOCATIONS_BY_DECADE_SQL = STATS_CTE + r""", scored AS (
+  SELECT decade, w1, w2, pair_count,
+         ln(pair_count::DOUBLE * decade_total / (left_count::DOUBLE * right_count)) AS pmi,
+         ln(pair_count::DOUBLE * decade_total / (left_count::DOUBLE * right_count))
+           / -ln(pair_count::DOUBLE / decade_total) AS npmi
+  FROM stats WHERE pair_count >= 5 AND pair_count <> decade_total
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY decade ORDER BY round(npmi, 9) DESC, pair_count DESC, w1, w2) AS rank
+  FROM scored
+)
+SELECT decade, rank::INTEGER AS rank, w1, w2, pair_count, pmi, npmi FROM ranked WHERE rank <= 10"""
+

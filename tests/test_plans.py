@@ -50,3 +50,9 @@ def test_scans_read_only_needed_columns(spark, small_tables):
     probes = plan(text_flows.next_word_topk_job(spark, small_tables))
     assert "ReadSchema: struct<probe_id:bigint,context:string>" in probes
     assert "IsNotNull(context)" in probes
+
+
+def test_top_collocations_limit_each_task_before_the_shuffle(spark, small_tables):
+    df = decade_flow.top_collocations_by_decade_job(spark, small_tables)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text and "Partial" in text
