@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus jobs.
+"""Equivalent SQL (DuckDB dialect) for the corpus jobs.
 
 Each constant is a complete query over tables registered under their own
 names (corpus_files, unigram_lines, bigram_lines, trigram_lines).  They state

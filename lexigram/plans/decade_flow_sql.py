@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the decade flow.
+"""Equivalent SQL (DuckDB dialect) for the decade flow.
 
 Complete queries over the corpus tables registered under their own names,
 used as test oracles.  :func:`stats_ctes` builds ``pairs`` and ``stats`` on

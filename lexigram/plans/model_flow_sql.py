@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trigram model flow.
+"""Equivalent SQL (DuckDB dialect) for the trigram model flow.
 
 Complete queries over the corpus tables registered under their own names;
 they restate the model in relational terms and serve as test oracles.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the prose jobs (pages and documents).
+"""Equivalent SQL (DuckDB dialect) for the prose jobs (pages and documents).
 
 N-grams are formed with ``lead()`` over token positions, which states the
 "consecutive tokens within one text" rule directly.

@@ -31,7 +31,7 @@ def test_misra_gries_bounds_on_skewed_weights(spark):
     assert got.index.is_unique
 
 
-def test_top_words_contract_bounds(spark, small_tables):
+def test_top_words_bounds(spark, small_tables):
     uni = duckdb_frame(small_tables, UNIGRAM_COUNTS_SQL)
     c0 = uni.cnt.sum()
     truth = dict(zip(uni.w1, uni.cnt))
