@@ -8,7 +8,6 @@ and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexigram.operators import counts, records
 from lexigram.plans.common import write_table
@@ -65,12 +64,3 @@ def vocabulary_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decade_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First step of the decade flow: every n-gram's total per decade."""
     return write_table(counts.decade_counts(records.ngram_records(spark, tables_dir)), "decade_counts")
-
-
-def corpus_records_columns(df: DataFrame) -> DataFrame:
-    return df.select("gram_order", "ngram", "year", "match_count")
-
-
-def unigram_decade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = records.ngram_records(spark, tables_dir, orders=(1,))
-    return counts.decade_records(recs).select("decade", F.col("ngram").alias("word"), "match_count")

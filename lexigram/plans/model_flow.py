@@ -211,7 +211,3 @@ def corpus_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked model over stored counts and scores (for evaluation jobs)."""
     uni, bi, tri = corpus_count_tables(spark, tables_dir)
     return M.trigram_model(uni, bi, tri, stage=store_scored)
-
-
-def top_ranked(model: DataFrame, k: int = 3) -> DataFrame:
-    return model.where(F.col("rank") <= k)

@@ -90,17 +90,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/lexigram-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's os functions can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
