@@ -124,3 +124,41 @@ def test_pmi_formula(records):
     assert math.isclose(pmi, math.log(5 * 12 / (5 * 7)))
     assert math.isclose(npmi, pmi / -math.log(5 / 12))
     assert got[(200, "a", "b")][0] == pytest.approx(math.log(1 * 2 / (1 * 1)))
+
+
+def test_collocation_selection_matches_brute_force(spark):
+    import math
+
+    rows = [
+        # decade, w1, w2, pair_count, left_count, right_count, decade_total
+        (199, "a", "b", 40, 50, 45, 100),
+        (199, "b", "c", 5, 30, 40, 100),
+        (199, "c", "d", 1, 1, 1, 100),
+        (199, "d", "e", 0, 3, 3, 100),
+        (200, "x", "y", 7, 7, 7, 7),
+        (200, "y", "z", 3, 10, 9, 20),
+    ]
+    stats = spark.createDataFrame(
+        rows, "decade int, w1 string, w2 string, pair_count bigint, left_count bigint, "
+              "right_count bigint, decade_total bigint")
+    got = {(r.decade, r.w1, r.w2): (r.by_absolute, r.by_relative) for r in D.collocations(stats, 0.5, 0.2).collect()}
+    scored = {}
+    for d, w1, w2, p, left, right, total in rows:
+        if p <= 0:
+            continue
+        pmi = math.log(p * total / (left * right))
+        npmi = None if p == total else pmi / -math.log(p / total)
+        scored[(d, w1, w2)] = npmi
+    sums = {}
+    for (d, _, _), v in scored.items():
+        if v is not None:
+            sums[d] = sums.get(d, 0.0) + v
+    expected = {}
+    for key, v in scored.items():
+        if v is None:
+            continue
+        absolute = v >= 0.5
+        relative = sums[key[0]] != 0 and v / sums[key[0]] >= 0.2
+        if absolute or relative:
+            expected[key] = (absolute, relative)
+    assert got == expected
