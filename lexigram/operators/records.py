@@ -25,7 +25,6 @@ from lexigram.functions.parsing import (
 from lexigram.sources.corpus import (
     CORPUS_LABELS,
     current_lines,
-    distinct_lines,
     read_corpus_files,
     read_lines,
 )
@@ -154,10 +153,13 @@ def shard_load_audit(spark: SparkSession, tables_dir: str, orders=(1, 2, 3)) ->
     files = read_corpus_files(spark, tables_dir)
     per_file = []
     for n in orders:
-        raw = read_lines(spark, tables_dir, n)
-        distinct = distinct_lines(raw)
-        line_stats = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).join(
-            distinct.groupBy("file_id").agg(F.count(F.lit(1)).alias("distinct_keys")), "file_id"
+        # One aggregation keyed by the whole row gives both the distinct lines
+        # and how many copies each had.
+        distinct = read_lines(spark, tables_dir, n).groupBy("file_id", "row_key", "line").agg(
+            F.count(F.lit(1)).alias("copies")
+        )
+        line_stats = distinct.groupBy("file_id").agg(
+            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")
         )
         parsed = explode_records(distinct, n)
         rec_stats = parsed.groupBy("file_id").agg(
