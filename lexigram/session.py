@@ -24,6 +24,11 @@ DEFAULT_CONF = {
     # Tables partitioned by order are written without a sort when a task
     # holds rows of only a few partitions.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streaming state (the de-duplication of repeated lines and probes) is
+    # kept in RocksDB on local disk, backed by the checkpoint, rather than in
+    # executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
