@@ -63,7 +63,7 @@ def with_backoff_count(df: DataFrame, unigrams: DataFrame, c1_word: str = "w2",
     """Add c1, the bigram term's denominator: the count of ``c1_word``.
 
     ``"w2"`` gives c(w2), the denominator that makes N2/C1 an estimate of
-    P(w3 | w2).  ``"w3"`` reproduces the original as-coded lookup, where C1
+    P(w3 | w2).  ``"w3"`` gives the variant that looks C1 up by the third word, where C1
     always equals N1.
     """
     if c1_word not in ("w2", "w3"):

@@ -164,7 +164,8 @@ def trigram_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trigram_model_as_coded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flow with C1 looked up by the third word, as originally coded."""
+    """The flow with C1 looked up by the third word (so C1 equals N1), for
+    comparing with outputs built that way."""
     return run_model_flow(ngram_records(spark, tables_dir), c1_word="w3")
 
 
