@@ -15,6 +15,8 @@ earlier partition must be the first group of its partition: at most one
 piece per partition needs an offset, and the offset table has at most as
 many rows as there are partitions.  The hot-group list has at most
 total_rows / max_group_rows rows.  Both are broadcast under those bounds.
+The hot rows are stored before they are split, so both reads of their
+range partitioning see the same input.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexigram.sources.stored import write_table
+
 # Groups above this many rows are ranked by the split path.
 MAX_GROUP_ROWS = 1_000_000
 MAX_GROUP_ROWS_CONF = "lexigram.rank.maxGroupRows"
@@ -33,7 +37,12 @@ def sort_columns(order: list[Column | str]) -> list[Column]:
 
 def split_row_number(df: DataFrame, keys: list[str], order: list[Column | str], name: str,
                      num_partitions: int) -> DataFrame:
-    """Row numbers for rows of possibly huge groups, via range pieces."""
+    """Row numbers for rows of possibly huge groups, via range pieces.
+
+    The local numbers and the piece sizes are two reads of the same range
+    partitioning; ``df`` should be a stored table so that both reads sample
+    the same rows in the same order and agree on the range bounds.
+    """
     sort = sort_columns(order)
     ranged = df.repartitionByRange(num_partitions, *[F.col(k) for k in keys], *sort).withColumn(
         "_piece", F.spark_partition_id()
@@ -81,7 +90,7 @@ def row_number_within(df: DataFrame, keys: list[str], order: list[Column | str],
     hot_keys = spark.createDataFrame(hot, df.select(*keys).schema).withColumn("_hot", F.lit(True))
     tagged = df.join(F.broadcast(hot_keys), keys, "left")
     cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    heavy = tagged.where(F.col("_hot")).drop("_hot")
+    heavy = write_table(tagged.where(F.col("_hot")).drop("_hot"), "hot_groups")
     return cold.withColumn(name, F.row_number().over(plain).cast("int")).unionByName(
         split_row_number(heavy, keys, order, name, n)
     )

@@ -4,24 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigram.session import run_dir, table_path
+from lexigram.session import table_path
+from lexigram.sources.stored import write_table
 
-
-def write_table(df: DataFrame, name: str, path: str | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the stored table.
-
-    With no ``path``, the table goes to a new folder under the shared
-    folder.  Reading the stored table back cuts the lineage: later steps and
-    retries start from the written files, not from the raw corpus.
-    """
-    spark = df.sparkSession
-    target = path or run_dir(spark, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return spark.read.parquet(target)
+__all__ = ["read_table", "write_table"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
