@@ -79,3 +79,22 @@ def test_ranked_files_keep_contexts_whole_and_sorted(spark, scratch):
     assert list(ab.w3) == ["c", "f", "d", "e"]
     for _, g in back.groupby("file_no"):
         assert sorted(g.line_no) == list(range(len(g)))
+
+
+def test_ranked_files_read_back_when_split_into_many_reads(spark, scratch):
+    rows = [(f"a{i % 7}", "b", f"w{i:05d}", (i % 101) / 100.0) for i in range(6000)]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, probability double")
+    path = os.path.join(scratch, "ranked")
+    write_ranked_model(df, path, num_files=2)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = read_ranked_model(spark, path).toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(back) == len(rows)
+    for _, g in back.groupby("file_no"):
+        g = g.sort_values("line_no")
+        assert list(g.line_no) == list(range(len(g)))
+        keys = list(zip(g.w1, g.w2, [-round(p, 9) for p in g.probability], g.w3))
+        assert keys == sorted(keys)
