@@ -27,6 +27,13 @@ def corpus_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.decade_pair_counts(ngram_records(spark, tables_dir, orders=(2,)))
 
 
+def decade_stats_from_records(records: DataFrame) -> DataFrame:
+    """The wide decade statistics of a record table (lazy): the two-word
+    records with a year, summed per decade and pair, with their left, right
+    and decade totals."""
+    return D.decade_bigram_stats(D.decade_pair_counts(records))
+
+
 def stored_stats(pairs: DataFrame) -> DataFrame:
     """Decade statistics computed from stored pair counts.
 

@@ -65,6 +65,18 @@ def corpus_count_tables(spark: SparkSession, tables_dir: str):
     return stored_count_tables(ngram_records(spark, tables_dir))
 
 
+def trigram_model_from_records(unigram_records: DataFrame, bigram_records: DataFrame,
+                               trigram_records: DataFrame, c1_word: str = "w2",
+                               keep_ties: bool = True) -> DataFrame:
+    """The ranked model from three separate record tables, one per order
+    (rows of another order in a table are ignored).  Lazy: nothing is
+    stored; see :func:`run_model_flow` for the stored, file-writing flow."""
+    uni = ngram_counts(unigram_records, 1)
+    bi = ngram_counts(bigram_records, 2)
+    tri = ngram_counts(trigram_records, 3)
+    return M.trigram_model(uni, bi, tri, c1_word=c1_word, keep_ties=keep_ties)
+
+
 def run_model_flow(records: DataFrame, out_dir: str | None = None, c1_word: str = "w2",
                    keep_ties: bool = True, num_files: int | None = None) -> DataFrame:
     """Build the ranked model from records, store it, and write ranked files.

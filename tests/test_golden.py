@@ -162,3 +162,12 @@ def test_collocation_selection_matches_brute_force(spark):
         if absolute or relative:
             expected[key] = (absolute, relative)
     assert got == expected
+
+
+def test_flow_entry_points_from_records(records):
+    from lexigram.plans.decade_flow import decade_stats_from_records
+    from lexigram.plans.model_flow import trigram_model_from_records
+
+    model = trigram_model_from_records(records, records, records)
+    assert model.count() == 5
+    assert decade_stats_from_records(records).count() == 8
