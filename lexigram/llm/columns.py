@@ -18,13 +18,13 @@ def row_order(doc_id: str = "doc_id") -> Column:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """``docs`` as a struct ``doc``, its text, and what tells its rows apart.
+    """The text of ``docs``, what tells its rows apart, and the rest as a struct ``doc``.
 
     Rows with an equal id and an equal text are interchangeable, so results may
     be joined back on ``doc_order`` and ``text_key`` even where ids repeat.
     """
     return docs.select(
-        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"),
+        F.struct(*(F.col(f"`{name}`") for name in docs.columns if name.lower() != "text")).alias("doc"),
         "text",
         row_order().alias("doc_order"),
         F.hash("text").alias("text_key"),
@@ -32,15 +32,18 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def carrying(rows: DataFrame, added: str) -> T.StructType:
-    """The schema of the struct ``doc`` of ``rows`` followed by ``added`` columns."""
-    return T.StructType([rows.schema["doc"], *T.StructType.fromDDL(added)])
+    """The schema of the struct ``doc`` of ``rows`` followed by ``text`` and ``added`` columns."""
+    return T.StructType([rows.schema["doc"], T.StructField("text", T.StringType()), *T.StructType.fromDDL(added)])
 
 
-def unwrapped(result: DataFrame) -> DataFrame:
-    """Unpacks ``doc``; the other columns replace those of the same name or follow."""
+def unwrapped(result: DataFrame, names: list[str]) -> DataFrame:
+    """Unpacks ``doc`` into the columns ``names``.
+
+    The other columns of ``result`` replace those of the same name or follow them.
+    """
     added = {name.lower(): name for name in result.columns if name != "doc"}
     columns = []
-    for name in result.schema["doc"].dataType.names:
+    for name in names:
         new = added.pop(name.lower(), None)
         columns.append(F.col(new) if new else F.col("doc").getField(name).alias(name))
     return result.select(*columns, *added.values())

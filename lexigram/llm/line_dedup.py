@@ -216,5 +216,5 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     drops = repeated_lines(texts, index, shards, min_chars)
     rows = identified(docs)
     rows = rows.join(drops, ["doc_order", "text_key"], "left").select("doc", "text", "lines")
-    result = rows.mapInArrow(_without_lines, carrying(rows, "text string, n_lines long, n_dropped long"))
-    return unwrapped(result)
+    result = rows.mapInArrow(_without_lines, carrying(rows, "n_lines long, n_dropped long"))
+    return unwrapped(result, docs.columns)

@@ -185,9 +185,9 @@ def judge_quality(
                     left, texts = left[passed], texts.filter(pa.array(passed))
             kept = np.zeros(part.num_rows, bool)
             kept[left] = True
-            columns = {"doc": part["doc"], **measures, "base_failed": failed, "kept": kept}
+            columns = {"doc": part["doc"], "text": part["text"], **measures, "base_failed": failed, "kept": kept}
             yield from pa.table(columns).combine_chunks().to_batches()
 
     rows = identified(docs).select("doc", "text")
     added = ", ".join([*(f"{name} long" for name in MEASURES), "base_failed boolean", "kept boolean"])
-    return unwrapped(rows.mapInArrow(run, carrying(rows, added)))
+    return unwrapped(rows.mapInArrow(run, carrying(rows, added)), docs.columns)

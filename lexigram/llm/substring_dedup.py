@@ -191,4 +191,5 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     by_doc = spans.groupBy("doc_order", "text_key").agg(F.collect_list(F.struct("start", "words")).alias("spans"))
     rows = identified(docs)
     rows = rows.join(by_doc, ["doc_order", "text_key"], "left").select("doc", "text", "spans")
-    return unwrapped(rows.mapInArrow(_without_spans, carrying(rows, "text string, n_words long, n_removed long")))
+    result = rows.mapInArrow(_without_spans, carrying(rows, "n_words long, n_removed long"))
+    return unwrapped(result, docs.columns)
