@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Text that a task turns into arrays at a time, and text per shard, in bytes.
 SLICE_BYTES = 8 << 20
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
 
 
 def shard_count(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> int:

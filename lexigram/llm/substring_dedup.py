@@ -46,12 +46,16 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def _first_holder(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each window, the position of an equal one in the document with the smallest id."""
-    by_doc = np.argsort(doc, kind="stable")
-    order = by_doc[np.argsort(window[by_doc], kind="stable")]
+    order = np.argsort(window)
     ordered = window[order]
     at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    del ordered
+    times = np.diff(np.append(at, len(order)))
+    holder = doc[order]
+    is_first = holder == np.repeat(np.minimum.reduceat(holder, at), times)
+    del holder
     source = np.empty(len(window), np.int64)
-    source[order] = np.repeat(order[at], np.diff(np.append(at, len(order))))
+    source[order] = np.repeat(np.minimum.reduceat(np.where(is_first, order, len(order)), at), times)
     return source
 
 
@@ -110,13 +114,14 @@ def duplicate_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
         known, known_source = unpacked(block, "known", np.uint32), unpacked(block, "sources", np.int64)
         window = unpacked(block, "windows", np.uint64)
         run = np.repeat(np.arange(len(doc)), count)
-        at = ranges(start, count.astype(np.int64))
         spans = known > 0
         parts = [(doc[spans], text[spans], start[spans], known[spans], known_source[spans])]
         if len(window):
-            source = _first_holder(window, doc[run])
-            repeated = np.flatnonzero(doc[run[source]] < doc[run])
+            holder = doc[run]
+            source = _first_holder(window, holder)
+            repeated = np.flatnonzero(holder[source] < holder)
             if len(repeated):
+                at = ranges(start, count.astype(np.int64))
                 # A factor goes on while its source advances word by word with it.
                 source = source[repeated]
                 first = _runs(run[repeated], at[repeated] - np.arange(len(repeated)), source - np.arange(len(repeated)))
