@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text that a task turns into arrays at a time, and text per shard, in bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 SHARD_BYTES = 12 << 20
 
 
