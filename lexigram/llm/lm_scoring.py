@@ -32,10 +32,12 @@ UNKNOWN, START = 0, 1
 MAX_TARGET = 1 << 17
 # A pair that makes up more than this share of all words is known to every task.
 COMMON_SHARE = 2.0**-18
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 16 << 20
 # Weight of the single-word model, in words, against what follows a word.
 SMOOTHING = 50.0
 
+# What is summed up by document, which docs and texts identify.
+_SUMS = {"docs": np.int64, "texts": np.int32, "words": np.int64, "background": np.float64, "target": np.float64}
 _ASKED = ("pairs", "docs", "texts", "words", "background", "target")
 _COUNTS = ("total", "total_last", "target", "target_last")
 
@@ -207,25 +209,35 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     def answer(asked: pa.Table, losses: pa.Table) -> pa.Table:
         own = asked.filter(asked["pairs"].is_null())
         rest = asked.filter(asked["pairs"].is_valid())
-        parts = [tuple(unpacked(own, name, kind) for name, kind in (("docs", np.int64), ("texts", np.int32), ("words", np.int64), ("background", np.float64), ("target", np.float64)))]
+        parts = [tuple(unpacked(own, name, kind) for name, kind in _SUMS.items())]
         if rest.num_rows:
             doc, text = unpacked(rest, "docs", np.int64), unpacked(rest, "texts", np.int32)
             at = np.searchsorted(unpacked(losses, "pairs", np.uint32), unpacked(rest, "pairs", np.uint32))
             first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])]))
             sums = (np.add.reduceat(unpacked(losses, name, np.float32)[at].astype(np.float64), first) for name in ("background", "target"))
             parts.append((doc[first], text[first], np.zeros(len(first), np.int64), *sums))
-        columns = (np.concatenate(values) for values in zip(*parts))
-        return pa.table(dict(zip(("doc_order", "text_key", "n_words", "background", "target"), columns)))
+        doc, *columns = (np.concatenate(values) for values in zip(*parts))
+        return pa.Table.from_batches([packed(doc % shards, dict(zip(_SUMS, (doc, *columns))))])
+
+    def add(block: pa.Table) -> pa.Table:
+        doc, text, *sums = (unpacked(block, name, kind) for name, kind in _SUMS.items())
+        order = np.lexsort((text, doc))
+        doc, text = doc[order], text[order]
+        first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])]))
+        return pa.table({
+            "doc_order": doc[first],
+            **{name: np.add.reduceat(values[order], first) for name, values in zip(list(_SUMS)[2:], sums)},
+        })
 
     sent = texts.mapInArrow(ask, schema_of(*_ASKED))
     sums = sent.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(
-        answer, "doc_order long, text_key int, n_words long, background double, target double"
+        answer, schema_of(*_SUMS)
     )
-    by_doc = sums.groupBy("doc_order", "text_key").agg(*(F.sum(name).alias(name) for name in ("n_words", "background", "target")))
-    mean = {name: F.when(F.col("n_words") > 0, F.col(name) / F.col("n_words")) for name in ("target", "background")}
+    by_doc = sums.groupBy("shard").applyInArrow(add, "doc_order long, words long, background double, target double")
+    mean = {name: F.when(F.col("words") > 0, F.col(name) / F.col("words")) for name in ("target", "background")}
     return by_doc.select(
         F.when(F.col("doc_order") < LAST_ID, F.col("doc_order")).alias("doc_id"),
-        "n_words",
+        F.col("words").alias("n_words"),
         mean["target"].alias("target_loss"),
         mean["background"].alias("background_loss"),
         (mean["target"] - mean["background"]).alias("difference"),

@@ -7,11 +7,11 @@ reaches a threshold.  The join never lists all pairs of a group of copies:
 2. Shingles are ordered, those known to be frequent last.  Two similar sets
    must share several of their first shingles, so a set that shares too few of
    them with all others together has no partner and leaves the join here.
-3. The remaining sets are sorted by min-hash and cut into small groups of
-   similar sets.  Within a group all overlaps are counted exactly.
-4. For what is still apart, each block of a component stores the union of its
-   members' shingles.  Counting a set's shingles in that union bounds its overlap
-   with every member; only blocks that reach the bound are opened and compared.
+3. The remaining sets are sorted by min-hash and cut into groups of similar
+   sets.  Within a group all overlaps are counted exactly.
+4. Each group stores the union of its members' shingles.  Counting a set's
+   shingles in that union bounds its overlap with every member; only groups that
+   reach the bound, and hold sets of other components, are opened and compared.
 
 Steps 3 and 4 together test every pair that could link two components.
 """
@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from lexigram.sources.stored import write_table
 
 # At most this many frequent shingles are sent to all tasks (8 bytes each).
 MAX_FREQUENT = 1 << 18
-GROUP_SETS = 64
+GROUP_SETS = 256
 GROUP_SHINGLES = 1 << 18
 ARRANGEMENTS = 2
 
@@ -163,10 +164,16 @@ def _shared_counts(docs: DataFrame, width: int, percent: int, frequent: np.ndarr
             witnessed = np.logical_or.reduceat(~asked, starts)
             owner = owner[np.repeat(differ | witnessed, times) & asked]
         found, times = np.unique(np.concatenate([owner, np.repeat(known, counts)]), return_counts=True)
-        return pa.table({"digest": found, "shared": times})
+        return pa.Table.from_batches([packed(found % shards, {"sets": found, "counts": times.astype(np.int32)})])
+
+    def add(block: pa.Table) -> pa.Table:
+        found, place = np.unique(unpacked(block, "sets", np.int64), return_inverse=True)
+        shared = np.bincount(place, unpacked(block, "counts", np.int32), len(found)).astype(np.int64)
+        return pa.table({"digest": found, "shared": shared})
 
     sent = docs.select("text").mapInArrow(send, schema_of("keys", "kinds", "sets", "counts"))
-    return sent.groupBy("shard").applyInArrow(count, "digest long, shared long").groupBy("digest").agg(F.sum("shared").alias("shared"))
+    counts = sent.groupBy("shard").applyInArrow(count, schema_of("sets", "counts"))
+    return counts.groupBy("shard").applyInArrow(add, "digest long, shared long")
 
 
 def _set_table(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -209,103 +216,103 @@ def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> n
     return 100 * common >= percent * (sizes - common)
 
 
-def _group_links(sets: DataFrame, arrangement: int, percent: int) -> DataFrame:
-    """Links inside groups of sets that are neighbours when sorted by min-hash."""
+def _grouped(sets: DataFrame, arrangement: int, percent: int) -> DataFrame:
+    """Groups of sets that are neighbours when sorted by min-hash, linked inside.
+
+    Returns each node with its ``group`` and the smallest node that links within
+    the group lead to, as ``label``.
+    """
 
-    def link(nodes: list[int], shingles: list[np.ndarray]) -> pa.RecordBatch:
+    def link(group: int, nodes: list[int], shingles: list[np.ndarray]) -> pa.RecordBatch:
         similar = _similar(shingles, shingles, percent)
-        label = np.array(nodes)
+        node = np.array(nodes, np.int64)
+        label = node
         while True:
             lower = np.where(similar, label[None, :], label[:, None]).min(axis=1)
             if (lower == label).all():
-                return pa.RecordBatch.from_pydict({"a": np.array(nodes, np.int64), "b": label.astype(np.int64)})
+                return pa.RecordBatch.from_pydict({"node": node, "group": np.full(len(node), group), "label": label})
             label = lower
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = TaskContext.get().partitionId() << 32
         nodes, shingles, total = [], [], 0
         for batch in batches:
             for node, value in zip(batch["node"].to_pylist(), batch["shingles"]):
                 keys = np.frombuffer(value.as_buffer(), np.uint64)
                 if nodes and (len(nodes) == GROUP_SETS or total + len(keys) > GROUP_SHINGLES):
-                    yield link(nodes, shingles)
-                    nodes, shingles, total = [], [], 0
+                    yield link(group, nodes, shingles)
+                    group, nodes, shingles, total = group + 1, [], [], 0
                 nodes.append(node)
                 shingles.append(keys)
                 total += len(keys)
         if nodes:
-            yield link(nodes, shingles)
+            yield link(group, nodes, shingles)
 
     order = [f"min_{2 * arrangement}", f"min_{2 * arrangement + 1}", "node"]
     arranged = sets.select(*order, "shingles").repartitionByRange(*order).sortWithinPartitions(*order)
-    return arranged.mapInArrow(run, "a long, b long").where("a <> b")
+    return arranged.mapInArrow(run, "node long, group long, label long")
 
 
-def _block_links(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Links between components, found through the shingle unions of their blocks."""
+def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links between components, found through the shingle unions of ``groups``."""
     first = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 + F.floor(F.col("size") / 10))
+    own = ("node", "size", "component", "group")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count = batch["first"].to_numpy()
             found = [np.frombuffer(v.as_buffer(), np.int64, n) for v, n in zip(batch["shingles"], count)]
-            table = pa.table({
-                name: batch[name].take(pa.array(np.repeat(np.arange(len(count)), count))) for name in ("node", "size", "component", "members", "block")
-            })
-            yield from table.append_column("key", pa.array(np.concatenate(found))).combine_chunks().to_batches()
-
-    labelled = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = labelled.groupBy("component").agg(F.count("*").alias("members"))
-    blocks = F.pmod(F.hash("node"), F.ceil(F.col("members") / GROUP_SETS).cast("int"))
-    nodes = write_table(labelled.select("node", "size", "component", "shingles").join(members, "component").withColumn("block", blocks), "nodes")
-
-    listed = nodes.select("node", "size", "component", "members", "block", "shingles", first.cast("long").alias("first"))
-    listed = write_table(
-        listed.mapInArrow(keys, "node long, size long, component long, members long, block int, key long"), "node-shingles"
-    )
+            row = pa.array(np.repeat(np.arange(len(count)), count))
+            key = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
+            yield pa.RecordBatch.from_arrays([*(batch[name].take(row) for name in own), key], [*own, "key"])
+
+    component = F.coalesce("component", "node").alias("component")
+    nodes = write_table(groups.select("node", "group").join(labels, "node", "left").select("node", "group", component), "nodes")
+    listed = sets.select("node", "size", "shingles").join(nodes, "node").withColumn("first", first.cast("long"))
+    listed = write_table(listed.mapInArrow(keys, "node long, size long, component long, group long, key long"), "node-shingles")
     contested = listed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     listed = listed.join(contested.where("low < high").select("key"), "key", "left_semi")
-    union = listed.select(
-        "key", F.col("component").alias("other"), F.col("members").alias("other_members"), F.col("block").alias("other_block")
-    ).distinct()
-    # The smaller component asks, so a large one is a set of blocks, not of questions.
-    asks = (F.col("members") < F.col("other_members")) | (
-        (F.col("members") == F.col("other_members")) & (F.col("component") < F.col("other"))
-    )
-    bounded = listed.join(union, "key").where(asks).groupBy("node", "size", "other", "other_block").agg(F.count("*").alias("common"))
-    opened = write_table(
-        bounded.where(F.col("common") >= _enough(F.col("size"), percent)).select("node", "other", "other_block"), "open-blocks"
+    # Pairs within a group are settled, so every other pair is met from its lower group.
+    union = listed.groupBy("key", F.col("group").alias("other")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
     )
+    met = (F.col("group") < F.col("other")) & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+    bounded = listed.join(union, "key").where(met).groupBy("node", "size", "other").agg(F.count("*").alias("common"))
+    opened = bounded.where(F.col("common") >= _enough(F.col("size"), percent)).select("node", "other")
+    opened = write_table(opened, "open-groups")
 
-    def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
+    def compare(asking: pa.Table, group: pa.Table) -> pa.Table:
         left = [np.frombuffer(v.as_buffer(), np.uint64) for v in asking["shingles"]]
-        right = [np.frombuffer(v.as_buffer(), np.uint64) for v in block["shingles"]]
-        a, b = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if left and right:
-            linked = np.concatenate([
-                _similar(left[at : at + GROUP_SETS], right, percent) for at in range(0, len(left), GROUP_SETS)
-            ])
-            hit = np.flatnonzero(linked.any(axis=1))
-            a, b = asking["node"].to_numpy()[hit], block["node"].to_numpy()[linked.argmax(axis=1)[hit]]
+        right = [np.frombuffer(v.as_buffer(), np.uint64) for v in group["shingles"]]
+        pairs = [np.zeros((2, 0), np.int64)]
+        if right:
+            a, b = asking["node"].to_numpy(), group["node"].to_numpy()
+            apart = asking["component"].to_numpy()[:, None] != group["component"].to_numpy()[None, :]
+            for at in range(0, len(left), GROUP_SETS):
+                linked = _similar(left[at : at + GROUP_SETS], right, percent) & apart[at : at + GROUP_SETS]
+                x, y = np.nonzero(linked)
+                pairs.append(np.stack([a[at + x], b[y]]))
+        a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": a, "b": b})
 
-    # Questions to one block are dealt over as many copies of it as they need.
-    copies = opened.groupBy("other", "other_block").agg(F.ceil(F.count("*") / (8 * GROUP_SETS)).cast("int").alias("copies"))
+    # Questions to one group are dealt over as many copies of it as they need.
+    copies = opened.groupBy("other").agg(F.ceil(F.count("*") / (4 * GROUP_SETS)).cast("int").alias("copies"))
+    members = nodes.join(sets.select("node", "shingles"), "node")
     asking = (
-        opened.join(copies, ["other", "other_block"])
+        opened.join(copies, "other")
         .withColumn("copy", F.pmod(F.hash("node"), F.col("copies")))
-        .join(nodes.select("node", "shingles"), "node")
-        .select("node", "shingles", "other", "other_block", "copy")
+        .join(members.drop("group"), "node")
+        .select("other", "copy", "node", "component", "shingles")
     )
     held = (
-        nodes.select("node", "shingles", F.col("component").alias("other"), F.col("block").alias("other_block"))
-        .join(copies, ["other", "other_block"])
+        members.withColumnRenamed("group", "other")
+        .join(copies, "other")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        .drop("copies")
+        .select("other", "copy", "node", "component", "shingles")
     )
-    key = ["other", "other_block", "copy"]
     # Both sides come from the same tables; new names for one keep their columns apart.
     held = held.toDF(*(f"held_{name}" for name in held.columns)).toDF(*held.columns)
-    return asking.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(compare, "a long, b long")
+    return asking.groupBy("other", "copy").cogroup(held.groupBy("other", "copy")).applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -343,10 +350,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     chosen = texts.join(candidates, F.col("doc_id") == F.col("node"))
     sets = write_table(_set_table(chosen.select("node", "text"), width, percent, frequent), "shingle-sets")
 
-    links = reduce(DataFrame.union, (_group_links(sets, k, percent) for k in range(ARRANGEMENTS)))
-    links = write_table(links, "group-links")
+    groups = [write_table(_grouped(sets, k, percent), "groups") for k in range(ARRANGEMENTS)]
+    links = reduce(DataFrame.union, groups).where("node <> label").select(F.col("node").alias("a"), F.col("label").alias("b"))
     labels = components(links)
-    more = write_table(_block_links(sets, labels, percent), "block-links")
+    more = write_table(_links_between(sets, groups[0], labels, percent), "links-between")
     labels = components(links.union(more))
 
     found = classes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
