@@ -6,7 +6,7 @@ leftmost of equals.  Merging it changes two neighbouring ranks, each a point
 update, so a piece of n bytes takes n log n steps however long it is.
 
 Text is cut before white space that follows other text.  No token crosses such a
-border, so each distinct chunk is encoded once per task and whole texts are
+border, so each distinct chunk is encoded once per Python worker and whole texts are
 put together from the chunks' ids.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lexigram.llm.columns import carrying, identified, unwrapped
 from lexigram.llm.shards import SLICE_BYTES
+from lexigram.llm.token_cache import TokenCache, kept_by_worker
 from lexigram.llm.words import IS_SPACE, hash_spans, ranges, slices, text_bytes
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -82,7 +83,11 @@ class ByteBpe:
 
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         for at in range(count - 1):
-            update(at, at + 1)
+            found = merges.get((ids[at], ids[at + 1]))
+            if found:
+                tree[leaves + at] = found[0] * count + at
+        for node in range(leaves - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
         while tree[1] < _NO_PAIR:
             at = tree[1] % count
             gone = after[at]
@@ -135,26 +140,23 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(shared.value)
-        known: dict[bytes, list[int]] = {}
+        name = str(hash(shared.value))
+        bpe = kept_by_worker(f"bpe {name}", lambda: ByteBpe(shared.value))
+        known = kept_by_worker(f"chunk ids {name}", TokenCache)
         for part in slices(batches, "text", SLICE_BYTES):
             data, offsets = text_bytes(part["text"])
             starts, rows = chunk_starts(data, offsets)
-            ends = np.append(starts[1:], len(data))
-            _, example, chunk = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-            joined, encoded = data.tobytes(), []
-            for a, b in zip(starts[example].tolist(), ends[example].tolist()):
-                text = joined[a:b]
-                ids = known.get(text)
-                if ids is None:
-                    ids = bpe.encode(text.decode())
-                    if len(text) < 64:
-                        known[text] = ids
-                encoded.append(ids)
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((number for ids in encoded for number in ids), np.uint32, int(sizes.sum()))
-            ids = flat[ranges((np.cumsum(sizes) - sizes)[chunk], sizes[chunk])]
-            bounds = np.concatenate([[0], np.cumsum(sizes[chunk])])[rows] * 4
+            ends, joined = np.append(starts[1:], len(data)), data.tobytes()
+
+            def encode(example: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                spans = zip(starts[example].tolist(), ends[example].tolist())
+                encoded = [bpe.encode(joined[a:b].decode()) for a, b in spans]
+                return np.array([number for ids in encoded for number in ids], np.uint32), np.array([*map(len, encoded)])
+
+            chunk = known.entries(hash_spans(data, starts, ends[: len(starts)]), encode)
+            sizes = known.sizes[chunk]
+            ids = known.ids[ranges(known.firsts[chunk], sizes)]
+            bounds = np.concatenate([[0], np.cumsum(sizes)])[rows] * 4
             column = pa.Array.from_buffers(pa.binary(), len(rows) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)])
             yield from pa.table({"doc": part["doc"], "text": part["text"], "ids": column}).combine_chunks().to_batches()
 
@@ -171,7 +173,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ByteBpe(shared.value).tokens
+        tokens = kept_by_worker(f"bpe {hash(shared.value)}", lambda: ByteBpe(shared.value)).tokens
         table = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
         sizes = np.array([len(token) for token in table])
         joined, firsts = np.frombuffer(b"".join(table), np.uint8), np.cumsum(sizes) - sizes

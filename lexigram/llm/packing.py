@@ -24,11 +24,14 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from lexigram.llm.shards import SLICE_BYTES
+from lexigram.llm.token_cache import TokenCache, kept_by_worker
 from lexigram.llm.words import Words, ranges, slices
 from lexigram.sources.stored import write_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+# A control character that is a token of its own and hardly occurs in texts.
+MARK = "\x01"
 # Pieces of one length are ranked in this many parts, as one length may be very common.
 RANK_PARTS = 128
 
@@ -92,11 +95,34 @@ class Places:
         return self.sequences[at] + key - self.keys[at], self.offsets[at]
 
 
+def encode_words(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts``, words without white space, and the number of ids of each.
+
+    They are encoded as one text with marks between, which is faster than one by
+    one; words that hold a mark themselves are done on their own.
+    """
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    (mark,) = encode(MARK)
+    ids = np.array(encode(f" {MARK} ".join("" if MARK in text else text for text in texts)), np.uint32)
+    bounds = np.flatnonzero(ids == mark)
+    sizes = np.diff(np.concatenate([[-1], bounds, [len(ids)]])) - 1
+    ids = np.delete(ids, bounds)
+    for k, text in enumerate(texts):
+        if MARK in text:
+            own = encode(text)
+            ids = np.insert(ids, sizes[:k].sum(), own)
+            sizes[k] = len(own)
+    return ids, sizes
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text), cut into pieces of at most ``sequence_tokens``.
 
     The tokenizer must drop white space, so that a text's ids are those of its
-    words one after another; every distinct word is then encoded once per task.
+    words one after another; every distinct word is then encoded once per Python worker.
     An end-of-document id follows each document.  Returns doc_id, ``start``
     (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``
     (little-endian unsigned 32-bit integers).
@@ -110,19 +136,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        known = kept_by_worker(f"word ids {hash(shared.value)}", lambda: TokenCache((END_ID,)))
         for part in slices(batches, "text", SLICE_BYTES):
             words = Words(part["text"])
-            _, example, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
             data = words.data.tobytes()
-            texts = [data[a:b].decode() for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist())]
-            encoded = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            encoded.append([END_ID])
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-            firsts = np.cumsum(sizes) - sizes
-            word = np.insert(word, words.rows[1:], len(encoded) - 1)
-            ids = flat[ranges(firsts[word], sizes[word])]
-            ends = np.concatenate([[0], np.cumsum(sizes[word])])[words.rows + np.arange(len(words.rows))]
+
+            def encode(example: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                spans = zip(words.starts[example].tolist(), words.ends[example].tolist())
+                return encode_words(tokenizer, [data[a:b].decode() for a, b in spans])
+
+            # The end-of-document id lies at the start of the known ids.
+            place, ends = known.entries(words.hashes(), encode), words.rows[1:]
+            sizes = np.insert(known.sizes[place], ends, 1)
+            ids = known.ids[ranges(np.insert(known.firsts[place], ends, 0), sizes)]
+            ends = np.concatenate([[0], np.cumsum(sizes)])[words.rows + np.arange(len(words.rows))]
             tokens = np.diff(ends)
             pieces = -(-tokens // sequence_tokens)
             row = np.repeat(np.arange(len(tokens)), pieces)
