@@ -112,6 +112,8 @@ def _parse(record: bytes, at: int = 0) -> tuple[dict[str, object], int]:
     body = record.index(_END, at) + len(_END)
     lines = record[at : body - len(_END)].decode("utf-8").split("\r\n")[1:]
     head = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not {"warc-record-id", "warc-type", "warc-date"} <= head.keys():
+        raise ValueError("incomplete header")
     end = body + int(head.get("content-length", "missing"))
     if int(head["content-length"]) < 0 or record[end : end + len(_END)] != _END:
         raise ValueError("wrong length")
