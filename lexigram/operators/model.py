@@ -8,12 +8,11 @@ missing, so no denominator is 0.  Unseen trigrams are never scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigram.functions.scoring import in_unit_range, probability, rank_key, weight
 from lexigram.operators.counts import corpus_total
-from lexigram.operators.ranking import row_number_within
 
 TRIGRAM_KEY = ["w1", "w2", "w3"]
 CONTEXT = ["w1", "w2"]
@@ -87,14 +86,39 @@ def with_corpus_total(df: DataFrame, total: DataFrame, by=()) -> DataFrame:
 
 def trigram_features(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame,
                      total: DataFrame, c1_word: str = "w2", by=()) -> DataFrame:
-    """The full feature row [by], w1, w2, w3, n3, n2, n1, c2, c1, c0."""
-    df = with_suffix_count(trigram_base(trigrams, by), bigrams, by)
-    df = with_word_count(df, unigrams, by)
-    df = with_context_count(df, bigrams, by)
-    df = with_backoff_count(df, unigrams, c1_word, by)
+    """The full feature row [by], w1, w2, w3, n3, n2, n1, c2, c1, c0.
+
+    Word counts are added to the much smaller bigram tables first, so trigrams
+    are shuffled only on (w2, w3) and (w1, w2), never on a single frequent word.
+    """
+    suffix, context = bigram_lookups(bigrams, unigrams, c1_word, by, "inner")
+    df = trigram_base(trigrams, by).join(suffix, [*by, "w2", "w3"]).join(context, [*by, *CONTEXT])
+    df = df.select(*by, *TRIGRAM_KEY, "n3", "n2", "n1", "c2", _c1(c1_word).alias("c1"))
     return with_corpus_total(df, total, by)
 
 
+def _c1(c1_word: str) -> Column:
+    return F.col("n1") if c1_word == "w3" else F.col("middle")
+
+
+def bigram_lookups(bigrams: DataFrame, unigrams: DataFrame, c1_word: str, by, how: str) -> tuple[DataFrame, DataFrame]:
+    """What trigrams look up by (w2, w3), n2 and n1, and by (w1, w2), c2 and w2's count ``middle``.
+
+    ``how`` is the join of bigrams with word counts: ``inner`` drops bigrams
+    whose word has no count, ``left`` keeps them.
+    """
+    if c1_word not in ("w2", "w3"):
+        raise ValueError("c1_word must be 'w2' or 'w3'")
+    pairs = _nonzero(bigrams)
+    second = _nonzero(unigrams).select(*by, F.col("w1").alias("w2"), F.col("cnt").alias("middle"))
+    context = pairs.select(*by, "w1", "w2", F.col("cnt").alias("c2"))
+    third = second.withColumnsRenamed({"w2": "w3", "middle": "n1"})
+    suffix = pairs.select(*by, F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("cnt").alias("n2"))
+    if c1_word == "w2":
+        context = context.join(second, [*by, "w2"], how)
+    return suffix.join(third, [*by, "w3"], how), context
+
+
 def with_weights(features: DataFrame) -> DataFrame:
     """Add the interpolation weights k3 and k2."""
     return features.withColumn("k3", weight(F.col("n3"))).withColumn("k2", weight(F.col("n2")))
@@ -124,12 +148,11 @@ def rank_continuations(model: DataFrame, context=CONTEXT) -> DataFrame:
     """Add rank: position within the context by rounded probability
     descending, then w3 ascending (code point order), from 1.
 
-    Contexts are numbered with :func:`row_number_within`, which spreads a
-    context with very many continuations over several tasks instead of
-    ranking it in one.
+    One context is ranked in one task; it has at most as many rows as there
+    are distinct words.
     """
-    order = [F.desc(rank_key(F.col("probability"))), F.col("w3")]
-    return row_number_within(model, list(context), order, "rank")
+    order = Window.partitionBy(*context).orderBy(F.desc(rank_key(F.col("probability"))), "w3")
+    return model.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
 def collapse_ties(model: DataFrame, context=CONTEXT) -> DataFrame:
@@ -154,8 +177,7 @@ def trigram_model(unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFrame,
     ``keep_ties=False`` keeps only the smallest w3 among continuations of one
     context with equal rounded probability, before ranking.  ``stage``, if
     given, is applied to the scored trigrams before ranking (for example to
-    store them, so that ranking, which samples its input to choose range
-    bounds, reads a table instead of recomputing the joins).
+    store them, so that later readers need not repeat the joins).
     """
     total = corpus_total_of(unigrams, by)
     probs = trigram_probabilities(trigram_features(trigrams, bigrams, unigrams, total, c1_word, by), by)
@@ -189,16 +211,12 @@ def dropped_trigrams(unigrams: DataFrame, bigrams: DataFrame, trigrams: DataFram
     kept until its first failing test is known.
     """
     tri = trigram_base(trigrams)
-    suffix = _nonzero(bigrams).select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), F.col("cnt").alias("n2"))
-    word = _nonzero(unigrams).select(F.col("w1").alias("w3"), F.col("cnt").alias("n1"))
-    context = _nonzero(bigrams).select("w1", "w2", F.col("cnt").alias("c2"))
-    middle = _nonzero(unigrams).select(F.col("w1").alias(c1_word), F.col("cnt").alias("c1"))
+    suffix, context = bigram_lookups(bigrams, unigrams, c1_word, (), "left")
     total = corpus_total_of(unigrams)
     df = (
         tri.join(suffix, ["w2", "w3"], "left")
-        .join(word, "w3", "left")
         .join(context, CONTEXT, "left")
-        .join(middle, c1_word, "left")
+        .withColumn("c1", _c1(c1_word))
         .withColumn("c0", total.select("c0").scalar())
     )
     scored = with_probability(with_weights(df))

@@ -40,13 +40,13 @@ def _documents_records(spark: SparkSession, tables_dir: str, orders=(1, 2, 3)) -
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token frequencies of the scanned page text, written as a table."""
-    pages = spread(_pages(spark, tables_dir).select("text"))
+    pages = spread(_pages(spark, tables_dir).select("page_id", "text"), "page_id")
     return write_table(token_counts(pages), "word_count")
 
 
 def documents_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token frequencies of the shared documents table."""
-    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
     return token_counts(docs)
 
 
@@ -82,7 +82,7 @@ def trigram_model_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def documents_trigram_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked model of the documents table, probabilities to 9 decimals."""
-    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
     model = _model_from_texts(docs)
     return model.withColumn("probability", F.round("probability", RANK_DECIMALS))
 
@@ -100,7 +100,7 @@ def documents_decade_stats_job(spark: SparkSession, tables_dir: str) -> DataFram
 # ---- evaluation against the corpus model -------------------------------------
 
 def _page_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.text_trigram_occurrences(spread(_pages(spark, tables_dir).select("text")))
+    return E.text_trigram_occurrences(spread(_pages(spark, tables_dir).select("page_id", "text"), "page_id"))
 
 
 def model_perplexity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

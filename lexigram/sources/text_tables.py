@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexigram.functions.scoring import rank_key
 from lexigram.session import ship_by_value
 
 ship_by_value(__name__)
@@ -92,13 +91,14 @@ def write_ranked_model(model: DataFrame, path: str, num_files: int | None = None
     """Write ``w1 w2 w3 p`` lines, each context in one file, each file sorted.
 
     Hash partitioning on (w1, w2) keeps every context in one file; the sort
-    inside each partition orders the file.  There is no order across files.
+    inside each partition orders the file, by full probability.  There is no
+    order across files.  Without ``num_files`` their number follows the data.
     """
-    n = num_files or model.sparkSession.sparkContext.defaultParallelism
+    by_context = [] if num_files is None else [num_files]
     line = F.concat_ws(" ", "w1", "w2", "w3", shortest_decimal(F.col("probability")))
     (
-        model.repartition(n, "w1", "w2")
-        .sortWithinPartitions("w1", "w2", F.desc(rank_key(F.col("probability"))), "w3")
+        model.repartition(*by_context, "w1", "w2")
+        .sortWithinPartitions("w1", "w2", F.desc("probability"), "w3")
         .select(line.alias("value"))
         .write.mode("errorifexists")
         .text(path)

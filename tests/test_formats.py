@@ -96,5 +96,5 @@ def test_ranked_files_read_back_when_split_into_many_reads(spark, scratch):
     for _, g in back.groupby("file_no"):
         g = g.sort_values("line_no")
         assert list(g.line_no) == list(range(len(g)))
-        keys = list(zip(g.w1, g.w2, [-round(p, 9) for p in g.probability], g.w3))
+        keys = list(zip(g.w1, g.w2, -g.probability, g.w3))
         assert keys == sorted(keys)

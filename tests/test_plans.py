@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from lexigram.operators import decades as D
 from lexigram.operators import model as M
+from lexigram.operators.counts import corpus_total
+from lexigram.operators.model import trigram_features
 from lexigram.operators.text import spread
 from lexigram.plans import decade_flow, text_flows
 from lexigram.plans.model_flow import corpus_count_tables, corpus_model
@@ -45,13 +47,27 @@ def test_decade_statistics_use_aggregates_not_decade_windows(spark, small_tables
 
 
 def test_scans_read_only_needed_columns(spark, small_tables):
-    pages = spread(spark.read.parquet(f"{small_tables}/book_pages.parquet").select("text"))
-    assert "ReadSchema: struct<text:string>" in plan(pages)
+    pages = spread(spark.read.parquet(f"{small_tables}/book_pages.parquet").select("page_id", "text"), "page_id")
+    assert "ReadSchema: struct<page_id:bigint,text:string>" in plan(pages)
     probes = plan(text_flows.next_word_topk_job(spark, small_tables))
     assert "ReadSchema: struct<probe_id:bigint,context:string>" in probes
     assert "IsNotNull(context)" in probes
 
 
+def test_trigrams_are_never_shuffled_on_one_word(spark):
+    counts = [spark.createDataFrame([], ", ".join([*(f"w{k + 1} string" for k in range(n)), "cnt bigint"])) for n in (1, 2, 3)]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        features = trigram_features(counts[2], counts[1], counts[0], corpus_total(counts[0]))
+        joins = [line for line in features._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Trigrams take part in the outer two joins, each on two words.
+    assert len(joins) <= 4
+    assert all(line.count(" = ") == 2 for line in joins[:2])
+
+
 def test_top_collocations_limit_each_task_before_the_shuffle(spark, small_tables):
     df = decade_flow.top_collocations_by_decade_job(spark, small_tables)
     text = df._jdf.queryExecution().executedPlan().toString()

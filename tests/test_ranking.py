@@ -1,61 +1,30 @@
-"""Row numbers within groups when one group dwarfs the others."""
+"""Ranks within contexts, also when one context dwarfs the others."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from lexigram.operators.model import rank_continuations
-from lexigram.operators.ranking import MAX_GROUP_ROWS_CONF, row_number_within, split_row_number
 
-HOT = [("a", "b", f"w{i:05d}", float(i % 97) / 100.0) for i in range(3000)]
-COLD = [(f"c{i}", "d", "x", 0.5) for i in range(200)] + [("z", "z", f"y{i}", 0.1) for i in range(40)]
 
-
-def expected_ranks(rows):
-    out = {}
-    for group in {r[:2] for r in rows}:
-        ordered = sorted((r for r in rows if r[:2] == group), key=lambda r: (-round(r[3], 9), r[2]))
-        for i, r in enumerate(ordered, start=1):
-            out[r[:3]] = i
-    return out
-
-
-@pytest.fixture()
-def small_group_limit(spark):
-    spark.conf.set(MAX_GROUP_ROWS_CONF, "500")
-    yield
-    spark.conf.unset(MAX_GROUP_ROWS_CONF)
-
-
-def test_hot_group_is_split_and_numbered_exactly(spark, small_group_limit):
-    df = spark.createDataFrame(HOT + COLD, "w1 string, w2 string, w3 string, probability double")
-    ranked = rank_continuations(df.repartition(5))
-    assert {(r.w1, r.w2, r.w3): r.rank for r in ranked.collect()} == expected_ranks(HOT + COLD)
-    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
-    assert "_piece" in plan
-
-
-def test_split_path_spreads_one_group_over_partitions(spark):
-    df = spark.createDataFrame(HOT, "w1 string, w2 string, w3 string, probability double")
-    order = [F.desc(F.round("probability", 9)), F.col("w3")]
-    got = {(r.w1, r.w2, r.w3): r.rank for r in split_row_number(df, ["w1", "w2"], order, "rank", 8).collect()}
-    assert got == expected_ranks(HOT)
-    pieces = (
-        df.repartitionByRange(8, "w1", "w2", F.desc(F.round("probability", 9)), "w3")
-        .select(F.spark_partition_id().alias("p")).distinct().count()
+def test_large_context_with_an_extra_column(spark):
+    n = 300_000
+    rows = spark.range(n, numPartitions=7).select(
+        F.lit("a").alias("w1"),
+        F.lit("b").alias("w2"),
+        F.format_string("w%06d", "id").alias("w3"),
+        ((F.col("id") % 97) / 100).alias("probability"),
+        F.col("id").alias("extra"),
     )
-    assert pieces > 1
-
-
-def test_without_hot_groups_a_plain_window_is_used(spark):
-    df = spark.createDataFrame(COLD, "w1 string, w2 string, w3 string, probability double")
-    ranked = rank_continuations(df)
-    assert {(r.w1, r.w2, r.w3): r.rank for r in ranked.collect()} == expected_ranks(COLD)
-    assert "_piece" not in ranked._jdf.queryExecution().optimizedPlan().toString()
-
-
-def test_row_number_within_single_partition(spark):
-    df = spark.createDataFrame([(1, 3), (1, 1), (2, 5), (1, 2)], "g int, v int")
-    got = sorted((r.g, r.v, r.n) for r in row_number_within(df, ["g"], ["v"], "n", 1, max_group_rows=1).collect())
-    assert got == [(1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 5, 1)]
+    ranked = rank_continuations(rows).toPandas()
+    expected = ranked.sort_values(["probability", "w3"], ascending=[False, True])
+    assert list(expected["rank"]) == list(range(1, n + 1))
+    assert (ranked["w3"].str[1:].astype(int) == ranked["extra"]).all()
+
+
+def test_contexts_are_ranked_apart(spark):
+    rows = [("a", "b", "x", 0.1), ("a", "b", "y", 0.2), ("c", "b", "x", 0.1), ("a", "b", "w", 0.1)]
+    ranked = rank_continuations(spark.createDataFrame(rows, "w1 string, w2 string, w3 string, probability double"))
+    assert {(r.w1, r.w3): r["rank"] for r in ranked.collect()} == {
+        ("a", "y"): 1, ("a", "w"): 2, ("a", "x"): 3, ("c", "x"): 1
+    }
