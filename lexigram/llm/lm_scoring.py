@@ -28,8 +28,6 @@ from lexigram.sources.stored import write_table
 # Word numbers take 16 bits; two are kept for unknown words and the text's start.
 MAX_WORDS = (1 << 16) - 2
 UNKNOWN, START = 0, 1
-# The ids of at most this many target documents are sent to all tasks.
-MAX_TARGET = 1 << 17
 # A pair that makes up more than this share of all words is known to every task.
 COMMON_SHARE = 2.0**-18
 SHARD_BYTES = 16 << 20
@@ -80,11 +78,11 @@ def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[at], *(np.add.reduceat(c[order], at) if len(at) else c for c in counts)
 
 
-def _is_target(part: pa.Table, target: np.ndarray) -> np.ndarray:
-    return np.isin(part["doc_order"].to_numpy(), target)
+def _is_target(part: pa.Table) -> np.ndarray:
+    return part["is_target"].is_valid().to_numpy()
 
 
-def _vocabulary(texts: DataFrame, target: np.ndarray, shards: int) -> Vocabulary:
+def _vocabulary(texts: DataFrame, shards: int) -> Vocabulary:
     """Counts all words and keeps the most frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +92,7 @@ def _vocabulary(texts: DataFrame, target: np.ndarray, shards: int) -> Vocabulary
                 continue
             last = np.zeros(len(words.starts), np.int64)
             last[words.rows[1:][np.diff(words.rows) > 0] - 1] = 1
-            chosen = _is_target(part, target)[words.row_of_word()].astype(np.int64)
+            chosen = _is_target(part)[words.row_of_word()].astype(np.int64)
             key, *counts = _summed(words.hashes(), np.ones_like(last), last, chosen, last * chosen)
             columns = {name: values.astype(np.uint32) for name, values in zip(_COUNTS, counts)}
             yield packed((mix(key) % np.uint64(shards)).astype(np.int64), {"keys": key, **columns})
@@ -131,33 +129,33 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
 
     Returns doc_id, ``n_words``, the mean losses per word ``target_loss`` and
     ``background_loss``, and their ``difference``.  Texts without words, null ones
-    too, have no losses.  Rows of equal id and text are scored as one document.  If there are more than ``MAX_TARGET`` target documents, a
-    fixed pseudo-random choice of that many trains the target model; the background
-    model always counts the whole corpus.
+    too, have no losses.  Rows of equal id and text are scored as one document.  All
+    target documents train the target model, and the whole corpus the background
+    model; ids in ``target_docs`` that ``docs`` lacks, and null ones, are ignored.
     """
-    chosen = target_docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET)
-    target = np.sort(chosen.toPandas()["doc_id"].to_numpy(np.int64))
+    target = target_docs.select(F.col("doc_id").cast("long").alias("doc_order")).where("doc_order is not null")
+    # Stored, the ids have a known size, by which Spark chooses how to join them.
+    target = write_table(target.distinct(), "target-documents").withColumn("is_target", F.lit(True))
     texts = identified(docs.select("doc_id", "text")).drop("doc")
+    marked = texts.join(target, "doc_order", "left")
     shards = shard_count(docs, shard_bytes=SHARD_BYTES)
-    vocabulary = _vocabulary(texts, target, shards)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.hashes, vocabulary.words, vocabulary.contexts, target))
+    vocabulary = _vocabulary(marked, shards)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.hashes, vocabulary.words, vocabulary.contexts))
 
     def shard_of(pairs: np.ndarray) -> np.ndarray:
         return (mix(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *model, target = shared.value
-        vocabulary = Vocabulary(*model)
+        vocabulary = Vocabulary(*shared.value)
         for part in slices(batches, "text", SLICE_BYTES):
             words = Words(part["text"], lower=True)
-            chosen = _is_target(part, target)[words.row_of_word()].astype(np.int64)
+            chosen = _is_target(part)[words.row_of_word()].astype(np.int64)
             pair, times, good = _summed(vocabulary.pairs(words), np.ones_like(chosen), chosen)
             if len(pair):
                 yield packed(shard_of(pair), {"pairs": pair, "times": times.astype(np.uint32), "good": good.astype(np.uint32)})
 
     def weigh(block: pa.Table) -> pa.Table:
-        vocabulary = Vocabulary(*shared.value[:3])
+        vocabulary = Vocabulary(*shared.value)
         times, good = (unpacked(block, name, np.uint32).astype(np.int64) for name in ("times", "good"))
         pair, times, good = _summed(unpacked(block, "pairs", np.uint32), times, good)
         losses = {
@@ -173,7 +171,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
         })
 
     names = ("pairs", "background", "target")
-    model = texts.mapInArrow(count, schema_of("pairs", "times", "good")).groupBy("shard").applyInArrow(
+    model = marked.mapInArrow(count, schema_of("pairs", "times", "good")).groupBy("shard").applyInArrow(
         weigh, schema_of(*names, *(f"common_{name}" for name in names))
     )
     model = write_table(model, "pair-losses")
@@ -187,7 +185,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast((pair[order], background[order], good[order]))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shared.value[:3])
+        vocabulary = Vocabulary(*shared.value)
         pairs, background, good = common.value
         for part in slices(batches, "text", SLICE_BYTES):
             words = Words(part["text"], lower=True)
