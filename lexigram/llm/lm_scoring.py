@@ -28,6 +28,9 @@ from lexigram.sources.stored import write_table
 # Word numbers take 16 bits; two are kept for unknown words and the text's start.
 MAX_WORDS = (1 << 16) - 2
 UNKNOWN, START = 0, 1
+# At most this many ids of target documents are sent to all tasks (some 400 MB).  If
+# there are more, texts and ids are shuffled instead, with the same result.
+MAX_SENT_IDS = 1 << 23
 # A pair that makes up more than this share of all words is known to every task.
 COMMON_SHARE = 2.0**-18
 SHARD_BYTES = 16 << 20
@@ -134,8 +137,9 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     model; ids in ``target_docs`` that ``docs`` lacks, and null ones, are ignored.
     """
     target = target_docs.select(F.col("doc_id").cast("long").alias("doc_order")).where("doc_order is not null")
-    # Stored, the ids have a known size, by which Spark chooses how to join them.
     target = write_table(target.distinct(), "target-documents").withColumn("is_target", F.lit(True))
+    if target.count() <= MAX_SENT_IDS:
+        target = F.broadcast(target)
     texts = identified(docs.select("doc_id", "text")).drop("doc")
     marked = texts.join(target, "doc_order", "left")
     shards = shard_count(docs, shard_bytes=SHARD_BYTES)

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 
+from lexigram.llm import lm_scoring
 from lexigram.llm.lm_scoring import score_documents
 from lexigram.llm.quality_rules import judge_quality
 from lexigram.llm.vector_topk import nearest
@@ -42,6 +43,20 @@ def test_scores_of_odd_tables(spark):
     assert got == {1: (2, False), 2: (0, True), 3: (0, True)}
 
 
+def test_scores_do_not_depend_on_how_target_ids_travel(spark, monkeypatch):
+    rows = [(k, f"common words and w{k % 7} then x{k % 3}") for k in range(50)]
+    docs = spark.createDataFrame([*rows, (None, "common words")], "doc_id bigint, text string")
+    target = spark.createDataFrame([(k,) for k in (*range(0, 50, 3), 3, None, 999)], "doc_id bigint")
+
+    def scores():
+        return {r.doc_id: (r.n_words, round(r.difference, 5)) for r in score_documents(docs, target).collect()}
+
+    sent = scores()
+    monkeypatch.setattr(lm_scoring, "MAX_SENT_IDS", 0)
+    assert scores() == sent
+    assert len(sent) == 51
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = {k: draw.normal(size=6).round(1).tolist() for k in range(300)}
