@@ -43,26 +43,18 @@ def approx_vocabulary_by_decade(records: DataFrame, rsd: float = 0.005) -> DataF
     percent.
 
     words_estimate estimates the number of words whose counts in the decade
-    sum to more than 0; tokens is exact.  With counts of 0 or more a word
-    qualifies as soon as one of its records is positive, so the sketch reads
-    positive records only.  Words that also have negative records are
-    summed exactly (they are rare) and left out of the sketch when their
-    total is not positive.
+    sum to more than 0; tokens is exact.  Counts are summed by word first, which
+    reads the records once and leaves the sketch one row per word.
     """
-    dated = decade_records(records.where(F.col("gram_order") == 1)).select("decade", "ngram", "match_count")
-    negative_keys = dated.where(F.col("match_count") < 0).select("decade", "ngram").distinct()
-    not_positive = (
-        dated.join(negative_keys, ["decade", "ngram"], "left_semi")
+    words = (
+        decade_records(records.where(F.col("gram_order") == 1))
         .groupBy("decade", "ngram")
         .agg(F.sum("match_count").alias("m"))
-        .where(F.col("m") <= 0)
-        .select("decade", "ngram")
     )
-    positive = dated.where(F.col("match_count") > 0).join(not_positive, ["decade", "ngram"], "left_anti")
-    estimate = positive.groupBy("decade").agg(F.approx_count_distinct("ngram", rsd).alias("words_estimate"))
-    tokens = dated.groupBy("decade").agg(F.sum("match_count").cast("bigint").alias("tokens"))
-    return tokens.join(estimate, "decade", "left").select(
-        "decade", F.coalesce("words_estimate", F.lit(0)).cast("bigint").alias("words_estimate"), "tokens"
+    present = F.when(F.col("m") > 0, F.col("ngram"))
+    return words.groupBy("decade").agg(
+        F.approx_count_distinct(present, rsd).alias("words_estimate"),
+        F.sum("m").cast("bigint").alias("tokens"),
     )
 
 

@@ -52,13 +52,13 @@ def decades(pairs: DataFrame) -> DataFrame:
 def decade_bigram_stats(pairs: DataFrame) -> DataFrame:
     """One wide row per decade and bigram with all four statistics.
 
-    The decade totals have one row per decade; adaptive execution broadcasts
-    them once their size is measured, and shuffles them otherwise.
+    The decade totals are joined to the first words' counts, a much smaller table,
+    so that pairs are never shuffled by decade alone.
     """
+    left = left_counts(pairs).join(decade_totals(pairs), "decade")
     return (
-        pairs.join(left_counts(pairs), ["decade", "w1"])
+        pairs.join(left, ["decade", "w1"])
         .join(right_counts(pairs), ["decade", "w2"])
-        .join(decade_totals(pairs), "decade")
         .select(*PAIR, "pair_count", "left_count", "right_count", "decade_total")
     )
 
@@ -86,26 +86,26 @@ def decade_cube(pairs: DataFrame) -> DataFrame:
     )
 
 
-def decade_stats_long(stats: DataFrame) -> DataFrame:
-    """Three rows per bigram (pair, left, right) and one total row per decade."""
+def decade_stats_long(stats: DataFrame, totals: DataFrame) -> DataFrame:
+    """Three rows per bigram (pair, left, right) and one total row per decade.
+
+    ``stats`` and ``totals`` are what :func:`decade_bigram_stats` and
+    :func:`decade_totals` return for the same pairs.
+    """
     per_pair = stats.select(
         *PAIR,
         F.col("pair_count").alias(STAT_PAIR),
         F.col("left_count").alias(STAT_LEFT),
         F.col("right_count").alias(STAT_RIGHT),
     ).unpivot(PAIR, [STAT_PAIR, STAT_LEFT, STAT_RIGHT], "stat", "value")
-    totals = (
-        stats.groupBy("decade")
-        .agg(F.max("decade_total").alias("value"))
-        .select(
-            "decade",
-            F.lit(None).cast("string").alias("w1"),
-            F.lit(None).cast("string").alias("w2"),
-            F.lit(STAT_TOTAL).alias("stat"),
-            F.col("value").cast("bigint").alias("value"),
-        )
+    per_decade = totals.select(
+        "decade",
+        F.lit(None).cast("string").alias("w1"),
+        F.lit(None).cast("string").alias("w2"),
+        F.lit(STAT_TOTAL).alias("stat"),
+        F.col("decade_total").alias("value"),
     )
-    return per_pair.unionByName(totals)
+    return per_pair.unionByName(per_decade)
 
 
 def word_bigram_index(pairs: DataFrame) -> DataFrame:

@@ -41,19 +41,19 @@ def explode_records(lines: DataFrame, order: int | None = None) -> DataFrame:
     """One row per non-empty record of each line, with its parsed fields.
 
     ``order`` is the n-gram order of the line table; when None, the lines
-    carry it in a ``gram_order`` column.  Columns: file_id, row_key, record,
-    gram_order, words, ngram (trimmed), year_text, year, count_text,
-    match_count.
+    carry it in a ``gram_order`` column.  Columns: file_id and row_key (where the
+    lines have them), record, gram_order, words, ngram (trimmed), year_text, year,
+    count_text, match_count.
     """
+    origin = [name for name in ("file_id", "row_key") if name in lines.columns]
     order_col = F.col("gram_order") if order is None else F.lit(order)
     rec = lines.select(
-        "file_id", "row_key", order_col.alias("gram_order"),
+        *origin, order_col.alias("gram_order"),
         F.explode(split_records(F.col("line"))).alias("record"),
     ).where(F.col("record") != "")
     ngram, year_text, count_text = record_fields(F.col("record"))
     return rec.select(
-        "file_id",
-        "row_key",
+        *origin,
         "record",
         F.col("gram_order").cast("int").alias("gram_order"),
         word_count(ngram).alias("words"),

@@ -8,13 +8,13 @@ collocation selection with absolute and relative thresholds.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigram.operators import decades as D
-from lexigram.operators.records import ngram_records
+from lexigram.operators.records import ngram_records, records_from_lines
 from lexigram.plans.common import write_table
+from lexigram.sources.text_tables import read_record_text
 
 # Default collocation thresholds: normalised PMI at least 0.5, or at least
 # a fifth of the decade's summed normalised PMI.
@@ -44,6 +44,27 @@ def stored_stats(pairs: DataFrame) -> DataFrame:
     return D.decade_bigram_stats(write_table(pairs, "pairs"))
 
 
+def run_decade_flow(records: DataFrame) -> DataFrame:
+    """Stores the decade statistics of two-word records.
+
+    Records whose year is not a number cannot be placed in a decade; they are set
+    aside in their own table.  Both outputs read the stored records, so the corpus
+    is parsed once.
+    """
+    records = write_table(records, "bigram_records")
+    write_table(records.where(F.col("year").isNull()), "undated_bigrams")
+    return write_table(stored_stats(D.decade_pair_counts(records)), "decade_stats")
+
+
+def decade_stats_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """The decade flow over a 2-gram corpus of plain text records.
+
+    ``path`` holds UTF-8 files of ``ngram TAB year TAB count`` lines ended by LF;
+    equal lines all count.
+    """
+    return run_decade_flow(records_from_lines(read_record_text(spark, path), 2))
+
+
 def decade_pair_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bigram count per decade: the pair term of the statistics."""
     return corpus_pairs(spark, tables_dir)
@@ -81,24 +102,15 @@ def word_bigram_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decade_bigram_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole decade flow: one wide statistics row per decade and bigram,
-    written as a table.  Bigram records whose year is not a number cannot be
-    placed in a decade; they are set aside in their own table.
-
-    The parsed records feed both outputs, so they are kept (on disk) for the
-    two writes instead of parsing the corpus twice.
-    """
-    records = ngram_records(spark, tables_dir, orders=(2,)).persist(StorageLevel.DISK_ONLY)
-    try:
-        write_table(records.where(F.col("year").isNull()), "undated_bigrams")
-        return write_table(stored_stats(D.decade_pair_counts(records)), "decade_stats")
-    finally:
-        records.unpersist()
+    written as a table."""
+    return run_decade_flow(ngram_records(spark, tables_dir, orders=(2,)))
 
 
 def decade_stats_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics in the long layout (one row per statistic), written."""
-    stats = stored_stats(corpus_pairs(spark, tables_dir))
-    return write_table(D.decade_stats_long(stats), "decade_stats_long")
+    pairs = write_table(corpus_pairs(spark, tables_dir), "pairs")
+    long = D.decade_stats_long(D.decade_bigram_stats(pairs), D.decade_totals(pairs))
+    return write_table(long, "decade_stats_long")
 
 
 def decade_pmi_job(spark: SparkSession, tables_dir: str) -> DataFrame:

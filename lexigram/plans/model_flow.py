@@ -15,14 +15,17 @@ a failure stops the flow at the step that failed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigram.operators import model as M
 from lexigram.operators.counts import WORD_COLUMNS, corpus_total, decade_records, ngram_counts
-from lexigram.operators.records import ngram_records
+from lexigram.operators.records import ngram_records, records_from_lines
 from lexigram.plans.common import write_table
 from lexigram.session import run_dir
+from lexigram.sources.sequencefile import read_sequencefile
 from lexigram.sources.text_tables import read_ranked_model, write_ranked_model
 
 
@@ -96,6 +99,16 @@ def run_model_flow(records: DataFrame, out_dir: str | None = None, c1_word: str
     return stored
 
 
+def model_from_sequencefiles(spark: SparkSession, unigrams: str, bigrams: str, trigrams: str) -> DataFrame:
+    """The model flow over three folders of <LongWritable, Text> SequenceFiles.
+
+    Every record read counts: keys start anew in each file and identify nothing.
+    """
+    folders = enumerate((unigrams, bigrams, trigrams), start=1)
+    records = [records_from_lines(read_sequencefile(spark, path), order) for order, path in folders]
+    return run_model_flow(reduce(DataFrame.unionByName, records))
+
+
 # ---- steps 1-3 and 8: count tables -------------------------------------------
 
 def trigram_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +199,13 @@ def trigram_model_one_per_score_job(spark: SparkSession, tables_dir: str) -> Dat
     return run_model_flow(ngram_records(spark, tables_dir), c1_word="w3", keep_ties=False)
 
 
+def ranked_text_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model as its ranked text files hold it: read back and ranked anew."""
+    out = run_dir(spark, "trigram_model")
+    run_model_flow(ngram_records(spark, tables_dir), out)
+    return M.rank_model(read_ranked_model(spark, f"{out}/ranked"))
+
+
 def ranked_model_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step 11: write the scored trigrams as ranked text files and read the
     written lines back with their file and line numbers."""

@@ -52,14 +52,15 @@ def write_count_table(counts: DataFrame, order: int, path: str) -> None:
 def read_count_table(spark: SparkSession, path: str, order: int) -> DataFrame:
     """Load ``words TAB count`` lines: split at the last tab, then at single spaces.
 
-    Columns: gram_order, w1, w2, w3 (NULL beyond the order), cnt.
+    Lines with fewer words than ``order`` are left out.  Columns: gram_order, w1,
+    w2, w3 (NULL beyond the order), cnt.
     """
     raw = spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(path)
     ngram = F.regexp_extract(F.col("value"), LAST_TAB, 1)
     count = F.regexp_extract(F.col("value"), LAST_TAB, 2)
     words = F.split(ngram, " ")
     cols = [F.get(words, i) if i < order else F.lit(None).cast("string") for i in range(3)]
-    return raw.select(
+    return raw.where(F.size(words) >= order).select(
         F.lit(order).alias("gram_order"),
         cols[0].alias("w1"), cols[1].alias("w2"), cols[2].alias("w3"),
         count.cast("bigint").alias("cnt"),

@@ -62,6 +62,12 @@ def test_count_table_round_trip(spark, scratch):
     assert back == sorted(rows)
 
 
+def test_count_lines_with_too_few_words_are_left_out(spark, scratch):
+    path = os.path.join(scratch, "mixed")
+    spark.createDataFrame([("a\t1",), ("a b\t2",), ("a b c\t3",)], "value string").write.text(path)
+    assert [(r.w1, r.w2, r.w3, r.cnt) for r in read_count_table(spark, path, 3).collect()] == [("a", "b", "c", 3)]
+
+
 def test_ranked_files_keep_contexts_whole_and_sorted(spark, scratch):
     rows = [("a", "b", w, p) for w, p in [("c", 0.5), ("d", 0.25), ("e", 0.25), ("f", 0.1 + 0.2)]]
     rows += [("b", "c", "a", 1.0), ("ｗ", "😀", "z", 2.82879384806159e17 / 1e18), ("", "x", "y", 1e-05)]

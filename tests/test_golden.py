@@ -97,7 +97,7 @@ def test_decade_statistics(records):
     }
     pairs = D.decade_pair_counts(records)
     assert D.word_bigram_index(pairs).count() == 16
-    assert D.decade_stats_long(stats).count() == 26
+    assert D.decade_stats_long(stats, D.decade_totals(pairs)).count() == 26
     assert D.decades(pairs).count() == 2
 
 
