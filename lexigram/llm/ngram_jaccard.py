@@ -34,6 +34,10 @@ from lexigram.sources.stored import write_table
 
 # At most this many frequent shingles are sent to all tasks (8 bytes each).
 MAX_FREQUENT = 1 << 18
+# Text whose sets a task makes at a time where it looks at each set on its own, and
+# text per shard of shingles, in bytes.
+SET_BYTES = 1 << 20
+SHARD_BYTES = 8 << 20
 GROUP_SETS = 256
 GROUP_SHINGLES = 1 << 18
 ARRANGEMENTS = 2
@@ -118,7 +122,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 def _shared_counts(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """How many of each set's first shingles any different set has among its own."""
-    shards = shard_count(docs)
+    shards = shard_count(docs, shard_bytes=SHARD_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -180,7 +184,7 @@ def _set_table(docs: DataFrame, width: int, percent: int, frequent: np.ndarray)
     """One row per document: its node id, set size, sorted shingles and min-hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE_BYTES):
+        for part in slices(batches, "text", SET_BYTES):
             sets = ShingleSets(part["text"], width, frequent)
             filled = sets.sizes > 0
             columns = {"node": part["node"].filter(pa.array(filled)), "size": sets.sizes[filled]}
@@ -328,7 +332,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     frequent = frequent_shingles(texts, width)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE_BYTES):
+        for part in slices(batches, "text", SET_BYTES):
             sets = ShingleSets(part["text"], width, frequent)
             yield from pa.table({
                 "doc_id": part["doc_id"],
