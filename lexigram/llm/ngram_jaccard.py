@@ -40,6 +40,8 @@ SET_BYTES = 1 << 20
 SHARD_BYTES = 8 << 20
 GROUP_SETS = 256
 GROUP_SHINGLES = 1 << 18
+# Shingles that one step of counting overlaps looks at.
+OVERLAP_COLUMNS = 1 << 13
 ARRANGEMENTS = 2
 
 _FREQUENT = np.uint64(1 << 63)
@@ -203,15 +205,25 @@ def _set_table(docs: DataFrame, width: int, percent: int, frequent: np.ndarray)
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The number of common shingles for every pair of a left and a right set."""
-    keys = np.concatenate([*left, *right])
-    _, column, times = np.unique(keys, return_inverse=True, return_counts=True)
+    """The number of common shingles for every pair of a left and a right set.
+
+    Both sides may be the same list; a set's overlap with itself is then too low.
+    """
+    sets, split = (left, 0) if right is left else ([*left, *right], len(left))
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     useful = times > 1
     place = np.cumsum(useful) - 1
-    row = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in (*left, *right)])
-    has = np.zeros((len(left) + len(right), int(useful.sum())), np.float32)
-    has[row[useful[column]], place[column[useful[column]]]] = 1
-    return (has[: len(left)] @ has[len(left) :].T).astype(np.int64)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[useful[column]]
+    column = place[column[useful[column]]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float64)
+    for first in range(0, int(useful.sum()), OVERLAP_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + OVERLAP_COLUMNS])
+        has = np.zeros((len(sets), OVERLAP_COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        common += has[: len(left)] @ has[split:].T
+    return common.astype(np.int64)
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -282,7 +294,7 @@ def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percen
     )
     met = (F.col("group") < F.col("other")) & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
     bounded = listed.join(union, "key").where(met).groupBy("node", "size", "other").agg(F.count("*").alias("common"))
-    opened = bounded.where(F.col("common") >= _enough(F.col("size"), percent)).select("node", "other")
+    opened = bounded.where(F.col("common") >= _enough(F.col("size"), percent)).select("node", "size", "other")
     opened = write_table(opened, "open-groups")
 
     def compare(asking: pa.Table, group: pa.Table) -> pa.Table:
@@ -300,10 +312,12 @@ def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percen
         return pa.table({"a": a, "b": b})
 
     # Questions to one group are dealt over as many copies of it as they need.
-    copies = opened.groupBy("other").agg(F.ceil(F.count("*") / (4 * GROUP_SETS)).cast("int").alias("copies"))
+    share = F.count("*") / (4 * GROUP_SETS) + F.sum("size") / (4 * GROUP_SHINGLES)
+    copies = opened.groupBy("other").agg(F.ceil(share).cast("int").alias("copies"))
     members = nodes.join(sets.select("node", "shingles"), "node")
     asking = (
-        opened.join(copies, "other")
+        opened.select("node", "other")
+        .join(copies, "other")
         .withColumn("copy", F.pmod(F.hash("node"), F.col("copies")))
         .join(members.drop("group"), "node")
         .select("other", "copy", "node", "component", "shingles")
