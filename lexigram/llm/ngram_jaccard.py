@@ -42,6 +42,9 @@ GROUP_SETS = 256
 GROUP_SHINGLES = 1 << 18
 # Shingles that one step of counting overlaps looks at.
 OVERLAP_COLUMNS = 1 << 13
+# Between groups, similar sets are asked to share one in so many of their shingles
+# among their first.  Fewer make shorter lists of first shingles, but open more groups.
+JOIN_PART = 40
 ARRANGEMENTS = 2
 
 _FREQUENT = np.uint64(1 << 63)
@@ -99,9 +102,9 @@ def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(size, size - _least_overlap(size, percent) + _margin(size))
 
 
-def _enough(size: Column, percent: int) -> Column:
+def _enough(size: Column, percent: int, part: int = 10) -> Column:
     """The margin of the smallest set that can be similar to one of ``size``."""
-    return 1 + F.floor(F.ceil(size * percent / 100) / 10)
+    return 1 + F.floor(F.ceil(size * percent / 100) / part)
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -271,7 +274,7 @@ def _grouped(sets: DataFrame, arrangement: int, percent: int) -> DataFrame:
 
 def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Links between components, found through the shingle unions of ``groups``."""
-    first = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 + F.floor(F.col("size") / 10))
+    first = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 + F.floor(F.col("size") / JOIN_PART))
     own = ("node", "size", "component", "group")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,19 +285,22 @@ def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percen
             key = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
             yield pa.RecordBatch.from_arrays([*(batch[name].take(row) for name in own), key], [*own, "key"])
 
-    component = F.coalesce("component", "node").alias("component")
-    nodes = write_table(groups.select("node", "group").join(labels, "node", "left").select("node", "group", component), "nodes")
+    # Larger components get larger numbers.  Of two sets, that of the smaller component
+    # asks for the other's group, so a large group of copies asks for next to nothing.
+    placed = groups.select("node", "group").join(labels, "node", "left")
+    placed = placed.select("node", "group", F.coalesce("component", "node").alias("label"))
+    ranked = placed.groupBy("label").agg(F.count("*").alias("members")).orderBy("members", "label")
+    ranked = write_table(ranked.select("label", F.monotonically_increasing_id().alias("component")), "ranked-components")
+    nodes = write_table(placed.join(ranked, "label").select("node", "group", "component"), "nodes")
     listed = sets.select("node", "size", "shingles").join(nodes, "node").withColumn("first", first.cast("long"))
     listed = write_table(listed.mapInArrow(keys, "node long, size long, component long, group long, key long"), "node-shingles")
     contested = listed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     listed = listed.join(contested.where("low < high").select("key"), "key", "left_semi")
-    # Pairs within a group are settled, so every other pair is met from its lower group.
-    union = listed.groupBy("key", F.col("group").alias("other")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    met = (F.col("group") < F.col("other")) & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+    union = listed.groupBy("key", F.col("group").alias("other")).agg(F.max("component").alias("high"))
+    # Pairs within a group are settled.
+    met = (F.col("group") != F.col("other")) & (F.col("component") < F.col("high"))
     bounded = listed.join(union, "key").where(met).groupBy("node", "size", "other").agg(F.count("*").alias("common"))
-    opened = bounded.where(F.col("common") >= _enough(F.col("size"), percent)).select("node", "size", "other")
+    opened = bounded.where(F.col("common") >= _enough(F.col("size"), percent, JOIN_PART)).select("node", "size", "other")
     opened = write_table(opened, "open-groups")
 
     def compare(asking: pa.Table, group: pa.Table) -> pa.Table:
