@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigram.operators import counts, records
+from lexigram.operators import comparisons, counts, records
 from lexigram.plans.common import write_table
 from lexigram.sources.corpus import current_deliveries, read_corpus_files
 
@@ -64,3 +64,15 @@ def vocabulary_by_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decade_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First step of the decade flow: every n-gram's total per decade."""
     return write_table(counts.decade_counts(records.ngram_records(spark, tables_dir)), "decade_counts")
+
+
+def delivery_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts that each redelivered shard changed, to check a correction before use."""
+    return comparisons.delivery_changes(spark, tables_dir)
+
+
+def decade_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words most characteristic of each decade of the 1-gram corpus."""
+    valid = records.ngram_records(spark, tables_dir, orders=(1,)).where("match_count > 0")
+    words = counts.decade_counts(valid).selectExpr("decade", "ngram as word", "cnt as match_count")
+    return comparisons.decade_keywords(write_table(words, "decade-words"))

@@ -128,3 +128,34 @@ FROM per_word GROUP BY ALL"""
 DECADE_COUNTS_SQL = RECORDS_CTE + r"""
 SELECT (year // 10)::INTEGER AS decade, ngram, sum(match_count)::BIGINT AS cnt
 FROM records WHERE year IS NOT NULL GROUP BY ALL"""
+
+DELIVERY_CHANGES_SQL = PARSED_CTE.replace("WHERE file_id IN (SELECT file_id FROM cur)", "") + r""", aged AS (
+  SELECT uri, file_id, row_number() OVER (PARTITION BY uri ORDER BY loaded_at DESC, file_id DESC) AS age
+  FROM (SELECT DISTINCT uri, file_id, loaded_at FROM corpus_files)
+), compared AS (
+  SELECT * FROM aged WHERE age <= 2 AND uri IN (SELECT uri FROM aged WHERE age = 2)
+), sums AS (
+  SELECT uri, gram_order, ngram, year,
+         (sum(match_count) FILTER (WHERE age = 2))::BIGINT AS previous_count,
+         (sum(match_count) FILTER (WHERE age = 1))::BIGINT AS current_count
+  FROM parsed JOIN compared USING (file_id)
+  WHERE words = gram_order AND match_count IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM sums WHERE previous_count IS DISTINCT FROM current_count"""
+
+DECADE_KEYWORDS_SQL = RECORDS_CTE + r""", w AS (
+  SELECT (year // 10)::INTEGER AS decade, ngram AS word, sum(match_count)::BIGINT AS a
+  FROM records WHERE gram_order = 1 AND year IS NOT NULL AND match_count > 0 GROUP BY ALL
+), n AS (
+  SELECT decade, word, a, (sum(a) OVER (PARTITION BY word) - a)::BIGINT AS b,
+         (sum(a) OVER (PARTITION BY decade))::DOUBLE AS c,
+         (sum(a) OVER () - sum(a) OVER (PARTITION BY decade))::DOUBLE AS d
+  FROM w
+), scored AS (
+  SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                 + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS keyness
+  FROM n WHERE d > 0 AND a / c > b / d
+)
+SELECT decade, row_number() OVER (PARTITION BY decade ORDER BY keyness DESC, word)::INTEGER AS rank,
+       word, a AS match_count, b AS other_count, keyness
+FROM scored QUALIFY rank <= 20"""
