@@ -5,9 +5,12 @@ documents (say, those labelled as good), the other on the whole corpus.  A
 document's score is its mean loss per word under the target model less that under
 the background model; the lower, the more it resembles the target.
 
-Counting adds up within each task before anything is sent.  For scoring, word
-pairs common enough to matter on their own are known to every task; only the others
-travel to the shard that holds their losses, which returns sums by document.
+Counting adds up within each task before anything is sent.  Every word counts,
+however rare: words and pairs are known by 64-bit hashes.  Words and pairs common
+enough to matter on their own are known to every task.  A rare word's pairs all lie in
+the shard of that word, which so has all its counts; other pairs are dealt out one by
+one.  For scoring, only pairs that are not common travel to the shard that holds their
+losses, which returns sums by document.
 """
 
 from __future__ import annotations
@@ -25,17 +28,16 @@ from lexigram.llm.shards import SLICE_BYTES, packed, schema_of, shard_count, unp
 from lexigram.llm.words import Words, mix, slices
 from lexigram.sources.stored import write_table
 
-# Word numbers take 16 bits; two are kept for unknown words and the text's start.
-MAX_WORDS = (1 << 16) - 2
-UNKNOWN, START = 0, 1
 # At most this many ids of target documents are sent to all tasks (some 400 MB).  If
 # there are more, texts and ids are shuffled instead, with the same result.
 MAX_SENT_IDS = 1 << 23
-# A pair that makes up more than this share of all words is known to every task.
+# A word or pair that makes up more than this share of all words is known to every task.
 COMMON_SHARE = 2.0**-18
 SHARD_BYTES = 16 << 20
 # Weight of the single-word model, in words, against what follows a word.
 SMOOTHING = 50.0
+# Sets the word before apart from the word itself in the hash of a pair.
+_BEFORE = np.uint64(0x9E3779B97F4A7C15)
 
 # What is summed up by document, which docs and texts identify.
 _SUMS = {"docs": np.int64, "texts": np.int32, "words": np.int64, "background": np.float64, "target": np.float64}
@@ -45,40 +47,72 @@ _COUNTS = ("total", "total_last", "target", "target_last")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The shared words (sorted hashes) and, by word number, both models' counts."""
+    """The common words (sorted hashes) with their counts, and what is known of all words.
+
+    ``counts`` has a row and ``totals`` a number for each of ``_COUNTS``.
+    """
 
     hashes: np.ndarray
-    words: tuple[np.ndarray, np.ndarray]
-    contexts: tuple[np.ndarray, np.ndarray]
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(hashes), UNKNOWN, np.uint32)
-        near = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[near] == hashes, near + 2, UNKNOWN).astype(np.uint32)
-
-    def pairs(self, words: Words) -> np.ndarray:
-        """Every word's number with that of the word before it in the upper half."""
-        number = self.numbers(words.hashes())
-        before = np.empty_like(number)
-        before[1:] = number[:-1]
-        before[words.rows[:-1][np.diff(words.rows) > 0]] = START
-        return (before << np.uint32(16)) | number
-
-    def losses(self, pairs: np.ndarray, counts: np.ndarray, model: int) -> np.ndarray:
-        """Negative log probabilities of pairs seen ``counts`` times by a model (0 background, 1 target)."""
-        context, word = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-        words = self.words[model]
-        alone = (words[word] + 1) / (words.sum() + len(words))
-        return -np.log((counts + SMOOTHING * alone) / (self.contexts[model][context] + SMOOTHING))
+    counts: np.ndarray
+    totals: np.ndarray
+    distinct: int
+
+    def shards(self, word: np.ndarray, pair: np.ndarray, shards: int) -> np.ndarray:
+        """The shard of each pair: that of its second word, unless this is common."""
+        common = _find(self.hashes, word)[1]
+        return (mix(np.where(common, pair >> np.uint64(1), word)) % np.uint64(shards)).astype(np.int64)
+
+    def start_loss(self, model: int) -> float:
+        """What each text adds to the losses of its pairs (model 0: background, 1: target)."""
+        return float(np.log(self.totals[2 * model + 1] + SMOOTHING))
+
+    def losses(self, word: np.ndarray, pair: np.ndarray, times: np.ndarray, model: int) -> np.ndarray:
+        """The losses of all pairs of a shard, seen ``times`` times by a model.
+
+        A pair's negative log probability is that of its count less that of the word
+        before it.  The latter is added where that word itself ends a pair, so each loss
+        needs the counts of one word only.
+        """
+        last = (pair & np.uint64(1)).astype(bool)
+        either = np.cumsum(np.diff(pair >> np.uint64(1), prepend=pair[:1] >> np.uint64(1)) != 0)
+        seen = np.bincount(either, times)[either]
+        own = np.unique(word, return_inverse=True)[1]
+        words, ends = (np.bincount(own, values)[own] for values in (times, times * last))
+        at, common = _find(self.hashes, word)
+        words[common], ends[common] = self.counts[2 * model : 2 * model + 2, at[common]]
+        alone = (words + 1) / (self.totals[2 * model] + self.distinct)
+        return np.where(last, 0, np.log(words - ends + SMOOTHING)) - np.log(seen + SMOOTHING * alone)
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key would be in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    near = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return near, known[near] == keys
+
+
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's hash, and that of its pair with the word before it, odd at a text's end."""
+    word, filled = words.hashes(), np.diff(words.rows) > 0
+    before, last = np.empty_like(word), np.zeros_like(word)
+    before[1:] = word[:-1]
+    before[words.rows[:-1][filled]] = 0
+    last[words.rows[1:][filled] - 1] = 1
+    return word, mix(before * _BEFORE + word) & ~np.uint64(1) | last
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, and where in it each distinct key starts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
 
 
 def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sums of each count by key."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[at], *(np.add.reduceat(c[order], at) if len(at) else c for c in counts)
+    order, at = _groups(keys)
+    return keys[order[at]], *(np.add.reduceat(c[order], at) if len(at) else c for c in counts)
 
 
 def _is_target(part: pa.Table) -> np.ndarray:
@@ -86,7 +120,7 @@ def _is_target(part: pa.Table) -> np.ndarray:
 
 
 def _vocabulary(texts: DataFrame, shards: int) -> Vocabulary:
-    """Counts all words and keeps the most frequent ones."""
+    """Counts all words and keeps the counts of the common ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -104,27 +138,18 @@ def _vocabulary(texts: DataFrame, shards: int) -> Vocabulary:
         key, *counts = _summed(
             unpacked(block, "keys", np.uint64), *(unpacked(block, name, np.uint32).astype(np.int64) for name in _COUNTS)
         )
-        top = np.argsort(-counts[0], kind="stable")[:MAX_WORDS]
-        rest = [c.sum() - c[top].sum() for c in counts]
-        values = {name: np.append(c[top], r) for name, c, r in zip(_COUNTS, counts, rest)}
-        return pa.table({"word": pa.array([*key[top].view(np.int64).tolist(), None], pa.int64()), **values})
+        return pa.table({"word": key.view(np.int64), **dict(zip(_COUNTS, counts))})
 
     schema = ", ".join(["word long", *(f"{name} long" for name in _COUNTS)])
     counted = texts.mapInArrow(count, schema_of("keys", *_COUNTS)).groupBy("shard").applyInArrow(add, schema)
     counted = write_table(counted, "word-counts")
-    totals = np.array([value or 0 for value in counted.agg(*(F.sum(name) for name in _COUNTS)).first()], np.int64)
-    top = counted.where("word is not null").orderBy(F.desc("total"), "word").limit(MAX_WORDS).toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    distinct, *totals = counted.agg(F.count("*"), *(F.sum(name) for name in _COUNTS)).first()
+    totals = np.array([value or 0 for value in totals], np.int64)
+    # By their share of all words there can be no more than 2 ** 18 common words.
+    common = counted.where(F.col("total") > float(COMMON_SHARE * totals[0])).toPandas()
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    known = top[list(_COUNTS)].to_numpy(np.int64)[order].reshape(-1, 4)
-    # Unknown words take what the vocabulary leaves; a text's start is followed once a text.
-    special = np.array([totals - known.sum(axis=0), [0, -totals[1], 0, -totals[3]]])
-    table = np.concatenate([special, known])
-    return Vocabulary(
-        hashes[order],
-        (table[:, 0], table[:, 2]),
-        (table[:, 0] - table[:, 1], table[:, 2] - table[:, 3]),
-    )
+    return Vocabulary(hashes[order], common[list(_COUNTS)].to_numpy(np.int64)[order].reshape(-1, 4).T, totals, distinct)
 
 
 def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
@@ -144,29 +169,38 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     marked = texts.join(target, "doc_order", "left")
     shards = shard_count(docs, shard_bytes=SHARD_BYTES)
     vocabulary = _vocabulary(marked, shards)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.hashes, vocabulary.words, vocabulary.contexts))
-
-    def shard_of(pairs: np.ndarray) -> np.ndarray:
-        return (mix(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary.hashes, vocabulary.counts, vocabulary.totals, vocabulary.distinct)
+    )
+    most_rare = COMMON_SHARE * vocabulary.totals[0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
         for part in slices(batches, "text", SLICE_BYTES):
             words = Words(part["text"], lower=True)
-            chosen = _is_target(part)[words.row_of_word()].astype(np.int64)
-            pair, times, good = _summed(vocabulary.pairs(words), np.ones_like(chosen), chosen)
-            if len(pair):
-                yield packed(shard_of(pair), {"pairs": pair, "times": times.astype(np.uint32), "good": good.astype(np.uint32)})
+            if not len(words.starts):
+                continue
+            word, pair = _pairs(words)
+            chosen = _is_target(part)[words.row_of_word()].astype(np.uint32)
+            order, at = _groups(pair)
+            times, good = np.diff(at, append=len(pair)).astype(np.uint32), np.add.reduceat(chosen[order], at, dtype=np.uint32)
+            word, pair = word[order[at]], pair[order[at]]
+            # Equal words next to each other compress well.
+            order = np.argsort(word)
+            columns = {"pairs": pair, "words": word, "times": times, "good": good}
+            yield packed(vocabulary.shards(word, pair, shards)[order], {name: values[order] for name, values in columns.items()})
 
     def weigh(block: pa.Table) -> pa.Table:
         vocabulary = Vocabulary(*shared.value)
-        times, good = (unpacked(block, name, np.uint32).astype(np.int64) for name in ("times", "good"))
-        pair, times, good = _summed(unpacked(block, "pairs", np.uint32), times, good)
+        pair, word = (unpacked(block, name, np.uint64) for name in ("pairs", "words"))
+        order, at = _groups(pair)
+        pair, word = pair[order[at]], word[order[at]]
+        times, good = (np.add.reduceat(unpacked(block, name, np.uint32)[order], at, dtype=np.int64) for name in ("times", "good"))
         losses = {
-            "background": vocabulary.losses(pair, times, 0).astype(np.float32),
-            "target": vocabulary.losses(pair, good, 1).astype(np.float32),
+            "background": vocabulary.losses(word, pair, times, 0).astype(np.float32),
+            "target": vocabulary.losses(word, pair, good, 1).astype(np.float32),
         }
-        common = times > COMMON_SHARE * vocabulary.words[0].sum()
+        common = times > most_rare
         rows = {"pairs": pair, **losses}
         return pa.table({
             "shard": block["shard"][:1],
@@ -175,7 +209,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
         })
 
     names = ("pairs", "background", "target")
-    model = marked.mapInArrow(count, schema_of("pairs", "times", "good")).groupBy("shard").applyInArrow(
+    model = marked.mapInArrow(count, schema_of("pairs", "words", "times", "good")).groupBy("shard").applyInArrow(
         weigh, schema_of(*names, *(f"common_{name}" for name in names))
     )
     model = write_table(model, "pair-losses")
@@ -183,7 +217,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     rows = model.select(*(f"common_{name}" for name in names)).collect()
     pair, background, good = (
         np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[k], kind) for row in rows)])
-        for k, kind in enumerate((np.uint32, np.float32, np.float32))
+        for k, kind in enumerate((np.uint64, np.float32, np.float32))
     )
     order = np.argsort(pair)
     common = docs.sparkSession.sparkContext.broadcast((pair[order], background[order], good[order]))
@@ -193,20 +227,19 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
         pairs, background, good = common.value
         for part in slices(batches, "text", SLICE_BYTES):
             words = Words(part["text"], lower=True)
-            pair, row = vocabulary.pairs(words), words.row_of_word()
-            known = np.zeros(len(pair), bool)
+            (word, pair), row = _pairs(words), words.row_of_word()
+            near, known = _find(pairs, pair)
             sums = np.zeros((2, part.num_rows))
-            if len(pairs):
-                near = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-                known = pairs[near] == pair
-                for k, losses in enumerate((background, good)):
-                    sums[k] = np.bincount(row[known], losses[near[known]], part.num_rows)
+            for k, losses in enumerate((background, good)):
+                sums[k] = np.where(np.diff(words.rows) > 0, vocabulary.start_loss(k), 0)
+                if len(losses):
+                    sums[k] += np.bincount(row[known], losses[near[known]], part.num_rows)
             doc, text = part["doc_order"].to_numpy(), part["text_key"].to_numpy()
             asked = row[~known]
             own = packed(np.arange(part.num_rows) % shards, {"docs": doc, "texts": text, "words": np.diff(words.rows), "background": sums[0], "target": sums[1]})
             yield _filled(own, _ASKED)
             if len(asked):
-                yield _filled(packed(shard_of(pair[~known]), {"pairs": pair[~known], "docs": doc[asked], "texts": text[asked]}), _ASKED)
+                yield _filled(packed(vocabulary.shards(word[~known], pair[~known], shards), {"pairs": pair[~known], "docs": doc[asked], "texts": text[asked]}), _ASKED)
 
     def answer(asked: pa.Table, losses: pa.Table) -> pa.Table:
         own = asked.filter(asked["pairs"].is_null())
@@ -214,7 +247,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
         parts = [tuple(unpacked(own, name, kind) for name, kind in _SUMS.items())]
         if rest.num_rows:
             doc, text = unpacked(rest, "docs", np.int64), unpacked(rest, "texts", np.int32)
-            at = np.searchsorted(unpacked(losses, "pairs", np.uint32), unpacked(rest, "pairs", np.uint32))
+            at = np.searchsorted(unpacked(losses, "pairs", np.uint64), unpacked(rest, "pairs", np.uint64))
             first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])]))
             sums = (np.add.reduceat(unpacked(losses, name, np.float32)[at].astype(np.float64), first) for name in ("background", "target"))
             parts.append((doc[first], text[first], np.zeros(len(first), np.int64), *sums))

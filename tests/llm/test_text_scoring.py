@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from lexigram.llm import lm_scoring
 from lexigram.llm.lm_scoring import score_documents
@@ -57,6 +59,37 @@ def test_scores_do_not_depend_on_how_target_ids_travel(spark, monkeypatch):
     assert len(sent) == 51
 
 
+@pytest.mark.parametrize("share", [lm_scoring.COMMON_SHARE, 2.0**-9, 1.0])
+def test_every_word_counts_however_rare(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", share)
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 1 << 18)
+    # Made-up texts: 70,000 words that occur three times, and rarer ones on the topic.
+    fill = [" ".join(f"w{k}" for k in range(at, at + 1000)) for at in range(0, 70000, 1000)] * 3
+    texts = [*fill, "the reef and the coral", "the coral and the reef", "the lathe and the chuck", "the", *["and the"] * 500]
+    target = {len(fill), 5}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    got = {r.doc_id: r for r in score_documents(docs, spark.createDataFrame([(k,) for k in target], "doc_id bigint")).collect()}
+    assert len(got) == len(texts)
+
+    distinct = len({word for text in texts for word in text.split()})
+    for name, chosen in (("background_loss", range(len(texts))), ("target_loss", target)):
+        words, contexts, pairs = Counter(), Counter(), Counter()
+        for k in chosen:
+            own = texts[k].split()
+            words.update(own)
+            contexts.update([None, *own[:-1]])
+            pairs.update(zip([None, *own], own))
+        total = words.total() + distinct
+        for k, text in enumerate(texts):
+            own = text.split()
+            chances = [
+                (pairs[before, word] + 50 * (words[word] + 1) / total) / (contexts[before] + 50)
+                for before, word in zip([None, *own], own)
+            ]
+            assert got[k][name] == pytest.approx(-np.log(chances).mean(), abs=1e-4)
+    assert got[len(fill) + 1].difference < got[len(fill) + 2].difference
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = {k: draw.normal(size=6).round(1).tolist() for k in range(300)}
