@@ -1,7 +1,7 @@
 """Web archives: writing pages as WARC records, and reading damaged archives.
 
-Every record is a gzip member of its own, as is usual, so a reader can start at
-any of them.  Pages with equal content are stored once; the others are revisit
+Every record is written as a gzip member of its own, as is usual, so a reader can start
+at any of them.  Pages with equal content are stored once; the others are revisit
 records that name the first.
 
 The reader checks each record: the member's checksum, the header, the length
@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -135,25 +136,36 @@ def _parse(record: bytes, at: int = 0) -> tuple[dict[str, object], int]:
     }, end + len(_END)
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, object] | None]]:
-    """Start, end and content of every valid record in ``data``; None for gaps between them."""
+def salvage(data: bytes, compressed: bool = True) -> Iterator[tuple[int, int, dict[str, object] | None]]:
+    """Start, end and content of every valid record in ``data``; None for gaps between them.
+
+    Records and gaps within one gzip member all have the start and end of that member.
+    Members are only looked for if ``compressed``.
+    """
+    starts = (_MEMBER, _VERSION) if compressed else (_VERSION,)
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
         try:
-            if data.startswith(_MEMBER, at):
+            if compressed and data.startswith(_MEMBER, at):
                 content, end = _inflate(view, at)
-                record = _parse(content)[0] if content else None
+                inside = (record for _, _, record in salvage(content, compressed=False))
+                # Gaps are never neighbours, so a valid record is among the first two, if any.
+                first = list(islice(inside, 2))
+                if content and not any(first):
+                    raise ValueError("no valid record")
+                records = chain(first, inside)
             else:
                 record, end = _parse(data, at)
+                records = [record]
         except (ValueError, TypeError, zlib.error):
             gap = at if gap is None else gap
-            found = [data.find(start, at + 1) for start in (_MEMBER, _VERSION)]
+            found = [data.find(start, at + 1) for start in starts]
             at = min((place for place in found if place >= 0), default=len(data))
             continue
         if gap is not None:
             yield gap, at, None
             gap = None
-        if record:
+        for record in records:
             yield at, end, record
         at = end
     if gap is not None:
@@ -170,7 +182,7 @@ _FIELDS = {
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """All records and gaps of the WARC files in ``path``, compressed or not.
 
-    ``file``, ``start`` and ``end`` give the bytes of a row.  Rows with ``gap`` are
+    ``file``, ``start`` and ``end`` give the bytes of a row, or of the gzip member it is in.  Rows with ``gap`` are
     quarantined bytes without a valid record; the others have page_id, url,
     ``record_type``, ``refers_to``, the size and SHA-1 of the full payload, and the
     stored ``payload`` unless ``payloads`` is off.

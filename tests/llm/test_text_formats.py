@@ -81,6 +81,18 @@ def test_damaged_archives_are_salvaged():
     assert list(salvage(b"")) == []
 
 
+def test_archives_compressed_as_a_whole_are_read_to_the_end():
+    records = [warc_record(k, "u", f"made-up {k}".encode() * 50, "2020-01-01T00:00:00Z") for k in range(5)]
+    whole = gzip.compress(b"".join(records))
+    assert [(a, b, record["page_id"]) for a, b, record in salvage(whole)] == [(0, len(whole), k) for k in range(5)]
+    # Corrupted for the test: records 0 and 3 are overwritten, and the last is followed by other bytes.
+    for k in (0, 3):
+        records[k] = records[k][:40] + b"#" * 20 + records[k][60:]
+    damaged = gzip.compress(b"".join(records) + b"other")
+    found = [record and record["page_id"] for _, _, record in salvage(damaged + whole)]
+    assert found == [None, 1, 2, None, 4, None, *range(5)]
+
+
 def test_byte_bpe_equals_the_tokenizer(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
