@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,11 +107,30 @@ def _many_duplicate_lines(texts: pa.ChunkedArray, measures: dict[str, np.ndarray
     return 2 * measures["n_dup_lines"] > _per_row(data == 10, offsets) + 1
 
 
+@cache
+def _kinds_by_character() -> np.ndarray:
+    """1 for letters of any script, 2 for capital ones; the last code point stands for all after it."""
+    return np.array([c.isalpha() * (1 + c.isupper()) for c in map(chr, range(0x40000))], np.uint8)
+
+
+def _letter_kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the character that starts at each byte of UTF-8 text, 0 within characters."""
+    kinds = _kinds_by_character()
+    found = np.where(data < 0x80, kinds[data], 0)
+    at = np.flatnonzero(data >= 0xC0)
+    first = data[at]
+    code = (first & np.where(first < 0xE0, 0x1F, np.where(first < 0xF0, 0x0F, 0x07))).astype(np.int64)
+    for k, least in enumerate((0xC0, 0xE0, 0xF0), 1):
+        longer = first >= least
+        code[longer] = code[longer] << 6 | data[np.minimum(at[longer] + k, len(data) - 1)] & 0x3F
+    found[at] = kinds[np.minimum(code, len(kinds) - 1)]
+    return found
+
+
 def _mostly_capitals(texts: pa.ChunkedArray, measures: dict[str, np.ndarray]) -> np.ndarray:
     data, offsets = text_bytes(texts)
-    capitals = _per_row((data >= ord("A")) & (data <= ord("Z")), offsets)
-    small = _per_row((data >= ord("a")) & (data <= ord("z")), offsets)
-    return capitals > small
+    kinds = _letter_kinds(data)
+    return 2 * _per_row(kinds == 2, offsets) > _per_row(kinds > 0, offsets)
 
 
 def _many_words_without_letters(texts: pa.ChunkedArray, measures: dict[str, np.ndarray]) -> np.ndarray:

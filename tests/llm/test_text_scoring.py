@@ -26,6 +26,14 @@ def test_measures_and_verdict(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_capitals_are_weighed_against_letters_of_all_scripts(spark):
+    # Made-up texts in scripts with and without capitals, each with a Latin acronym.
+    texts = [" ".join(f"{word}{k}" for k in range(60)) + " USB" for word in ("слово", "λέξη", "מילה", "語語語", "𠀀𠀀𠀀", "été")]
+    rows = list(enumerate([*texts, *(text.upper() for text in texts)]))
+    got = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[k] for k in range(12)] == [True] * 6 + [False, False, True, True, True, False]
+
+
 def test_scores_tell_held_out_documents_apart(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
