@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigram.llm.byte_bpe import decode_ids, encode_texts
+from lexigram.llm.filter_audit import audit_filters
 from lexigram.llm.line_dedup import drop_repeated_lines
 from lexigram.llm.lm_scoring import score_documents
 from lexigram.llm.ngram_jaccard import similar_documents
 from lexigram.llm.packing import pack_documents
+from lexigram.llm.piece_bpe import decode_pieces, encode_pieces
 from lexigram.llm.quality_rules import MEASURES, judge_quality
 from lexigram.llm.substring_dedup import drop_repeated_passages
 from lexigram.llm.vector_topk import nearest
@@ -84,15 +86,26 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def _token_digests(decoded: DataFrame, *others: Column) -> DataFrame:
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, _sha256("ids").alias("ids_sha256"), _sha256("text").alias("decoded_sha256"), *others)
+
+
 def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded again."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = encode_texts(_documents(spark, tables_dir), tokenizer).select("doc_id", "ids")
-    decoded = decode_ids(encoded, tokenizer)
-    n_tokens = F.octet_length("ids").cast("long") / 4
-    return decoded.select(
-        "doc_id",
-        n_tokens.cast("long").alias("n_tokens"),
-        _sha256("ids").alias("ids_sha256"),
-        _sha256("text").alias("decoded_sha256"),
-    )
+    return _token_digests(decode_ids(encoded, tokenizer))
+
+
+def tokenize_pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece counts and digests of all documents, encoded and decoded again, with a digest of the pieces' spans."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(_documents(spark, tables_dir), model)
+    encoded = encoded.select("doc_id", "ids", _sha256("bounds").alias("bounds_sha256"))
+    return _token_digests(decode_pieces(encoded, model), F.col("bounds_sha256"))
