@@ -22,14 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigram.llm.columns import carrying, identified, unwrapped
-from lexigram.llm.shards import SLICE_BYTES
 from lexigram.llm.token_cache import TokenCache, kept_by_worker
 from lexigram.llm.words import hash_spans, ranges, slices, text_bytes
 
+# Text that a task normalises at a time; every byte takes some 50 bytes of arrays meanwhile.
+SLICE_BYTES = 1 << 20
+
 SPACE_MARK = "▁"
 _MARK_BYTES = np.frombuffer(SPACE_MARK.encode(), np.uint8)
 # Kinds of pieces in model files.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NO_PIECE = float("inf")
+# Characters from which on a queue finds the next merge faster than a search.
+QUEUE_FROM = 100
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -182,8 +187,9 @@ class PieceBpe:
         if trainer.get(3) != 2 or not set(self.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE} or (self.kinds == BYTE).sum() != 256:
             raise ValueError("only BPE models with byte pieces and without user-defined ones can be used")
         self.normalize = Normalizer(next((value for number, value in fields if number == 3), b""))
-        self.scores = {
-            text: struct.unpack("<f", piece.get(2, b"\0" * 4))[0]
+        # The best piece costs least.
+        self.costs = {
+            text: -struct.unpack("<f", piece.get(2, b"\0" * 4))[0]
             for text, piece, kind in zip(self.texts, pieces, self.kinds) if kind == NORMAL
         }
         self.ids = {text: number for number, text in enumerate(self.texts) if self.kinds[number] == NORMAL}
@@ -202,15 +208,38 @@ class PieceBpe:
 
     def encode(self, text: str) -> list[int]:
         """The ids of normalised text: the neighbours that form the best piece merge first, the leftmost of equals."""
-        parts: list[str] = list(text)
+        parts = self._merged(list(text)) if len(text) < QUEUE_FROM else self._merged_by_queue(list(text))
+        ids: list[int] = []
+        for part in parts:
+            if part in self.ids:
+                ids.append(self.ids[part])
+            else:
+                ids += [self.byte_ids[byte] for byte in part.encode()]
+        return ids
+
+    def _merged(self, parts: list[str]) -> list[str]:
+        """Merges the parts of a short text, looking through all neighbours each time."""
+        cost = self.costs.get
+        costs = [cost(left + right, NO_PIECE) for left, right in zip(parts, parts[1:])]
+        while costs and (least := min(costs)) != NO_PIECE:
+            at = costs.index(least)
+            parts[at] += parts.pop(at + 1)
+            del costs[at]
+            if at:
+                costs[at - 1] = cost(parts[at - 1] + parts[at], NO_PIECE)
+            if at < len(costs):
+                costs[at] = cost(parts[at] + parts[at + 1], NO_PIECE)
+        return parts
+
+    def _merged_by_queue(self, parts: list[str]) -> list[str]:
+        """The same for texts of any length, with the neighbours in a priority queue."""
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         waiting: list[tuple[float, int, int, int]] = []
-        scores = self.scores
 
         def consider(left: int, right: int) -> None:
             merged = parts[left] + parts[right]
-            if merged in scores:
-                heapq.heappush(waiting, (-scores[merged], left, right, len(merged)))
+            if merged in self.costs:
+                heapq.heappush(waiting, (self.costs[merged], left, right, len(merged)))
 
         for left in range(len(parts) - 1):
             consider(left, left + 1)
@@ -226,13 +255,7 @@ class PieceBpe:
                 consider(left, after[left])
             if before[left] >= 0:
                 consider(before[left], left)
-        ids: list[int] = []
-        for part in parts:
-            if part in self.ids:
-                ids.append(self.ids[part])
-            else:
-                ids += [self.byte_ids[byte] for byte in part.encode()]
-        return ids
+        return [part for part in parts if part]
 
 
 def word_bounds(text: np.ndarray, rows: np.ndarray, cut: bool) -> np.ndarray:
