@@ -26,7 +26,7 @@ from lexigram.operators.records import ngram_records, records_from_lines
 from lexigram.plans.common import write_table
 from lexigram.session import run_dir
 from lexigram.sources.sequencefile import read_sequencefile
-from lexigram.sources.text_tables import read_ranked_model, write_ranked_model
+from lexigram.sources.text_tables import read_mixed_counts, read_ranked_model, write_ranked_model
 
 
 def count_tables(records: DataFrame, by=()) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -109,6 +109,15 @@ def model_from_sequencefiles(spark: SparkSession, unigrams: str, bigrams: str, t
     return run_model_flow(reduce(DataFrame.unionByName, records))
 
 
+def model_from_saved_counts(spark: SparkSession, *tables: str) -> DataFrame:
+    """The model flow over count tables saved from several corpora, as if these were one.
+
+    Each table is a folder of ``ngram TAB count`` lines of all orders; an n-gram's counts
+    add up over all tables.  Nothing is counted again.
+    """
+    return run_model_flow(read_mixed_counts(spark, *tables))
+
+
 # ---- steps 1-3 and 8: count tables -------------------------------------------
 
 def trigram_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from lexigram.operators import decades as D
 from lexigram.operators import evaluation as E
 from lexigram.operators import model as M
 from lexigram.operators.counts import token_counts
+from lexigram.operators.interpolation import estimate_triples, fit_weights
 from lexigram.operators.text import dated_pages, documents_records, page_records, spread, text_ngram_records
 from lexigram.plans.common import read_table, write_table
 from lexigram.plans.decade_flow import stored_stats
-from lexigram.plans.model_flow import corpus_model, store_scored, stored_count_tables
+from lexigram.plans.model_flow import corpus_count_tables, corpus_model, store_scored, stored_count_tables
 from lexigram.session import run_dir
 from lexigram.sources.text_tables import write_record_table
 
@@ -117,3 +118,15 @@ def next_word_topk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most likely next words for every logged lookup."""
     probes = read_table(spark, tables_dir, "next_word_probes")
     return E.answer_probes(probes, corpus_model(spark, tables_dir), k=3)
+
+
+def phrase_completions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely next three words, taken together, for every logged lookup."""
+    probes = read_table(spark, tables_dir, "next_word_probes")
+    return E.complete_phrases(probes, corpus_model(spark, tables_dir))
+
+
+def interpolation_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed weights of trigram, bigram and unigram estimates that suit the page text best."""
+    triples = estimate_triples(_page_occurrences(spark, tables_dir), *corpus_count_tables(spark, tables_dir))
+    return fit_weights(write_table(triples, "estimate_triples"))

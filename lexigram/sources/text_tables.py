@@ -2,7 +2,7 @@
 
 Layouts (``TAB`` is a tab character, words are joined by single spaces):
 
-- count table:   ``w1[ w2[ w3]] TAB count``
+- count table:   ``w1[ w2[ w3]] TAB count``, of one order or of all together
 - record table:  ``ngram TAB year TAB count``
 - ranked model:  ``w1 w2 w3 p``, one context wholly in one file, each file
   sorted by context, then probability descending, then w3.
@@ -67,6 +67,27 @@ def read_count_table(spark: SparkSession, path: str, order: int) -> DataFrame:
     )
 
 
+def write_mixed_counts(counts: DataFrame, path: str) -> None:
+    """Save counts of all orders (ngram, match_count) as ``ngram TAB count`` lines; fails if ``path`` exists."""
+    line = F.concat_ws("\t", "ngram", F.col("match_count").cast("string"))
+    counts.select(line.alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_mixed_counts(spark: SparkSession, *paths: str) -> DataFrame:
+    """gram_order, ngram and match_count of ``ngram TAB count`` lines of several tables.
+
+    The order of an n-gram is its number of words, split at every single space; the
+    empty n-gram is one empty word.  An n-gram has one row per line that holds it.
+    """
+    raw = spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(list(paths))
+    ngram = F.regexp_extract("value", LAST_TAB, 1)
+    return raw.select(
+        F.size(F.split(ngram, " ")).alias("gram_order"),
+        ngram.alias("ngram"),
+        F.regexp_extract("value", LAST_TAB, 2).cast("bigint").alias("match_count"),
+    )
+
+
 def read_record_text(spark: SparkSession, path: str) -> DataFrame:
     """Plain-text corpus files as (file_id, row_key, line).
 
