@@ -99,6 +99,16 @@ SELECT m.w1, m.w2, m.w3, m.probability,
        row_number() OVER (PARTITION BY m.w1, m.w2 ORDER BY k.p9 DESC, m.w3)::INTEGER AS rank
 FROM model m JOIN kept k ON k.w1 = m.w1 AND k.w2 = m.w2 AND k.w3 = m.w3"""
 
+# The same model over the first delivery of every shard instead of its current one.
+FIRST_MODEL_CTE = MODEL_CTE.replace("ORDER BY loaded_at DESC, file_id DESC", "ORDER BY loaded_at, file_id")
+
+MODEL_REFRESH_CHANGES_SQL = f"""
+SELECT coalesce(o.w1, n.w1) AS w1, coalesce(o.w2, n.w2) AS w2,
+       o.w3 AS old_w3, o.probability AS old_probability, n.w3 AS new_w3, n.probability AS new_probability
+FROM ({FIRST_MODEL_CTE} SELECT * FROM model WHERE rank = 1) o
+FULL JOIN ({MODEL_CTE} SELECT * FROM model WHERE rank = 1) n ON n.w1 = o.w1 AND n.w2 = o.w2
+WHERE o.w3 IS DISTINCT FROM n.w3"""
+
 CONTEXT_SCORE_SUMS_SQL = MODEL_CTE + r"""
 SELECT w1, w2, count(*) AS continuations, sum(probability) AS score_sum,
        arg_min(w3, rank) AS top_w3, arg_min(probability, rank) AS top_probability

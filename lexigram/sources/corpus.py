@@ -74,6 +74,12 @@ def current_file_ids(corpus_files: DataFrame) -> DataFrame:
     return current_deliveries(corpus_files).select("file_id")
 
 
+def first_file_ids(corpus_files: DataFrame) -> DataFrame:
+    """The ``file_id`` of the first delivery of every uri (one column)."""
+    first = F.min(F.struct("loaded_at", "file_id")).alias("first")
+    return corpus_files.groupBy("uri").agg(first).select("first.file_id")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Lines with copies removed: one row per ``(file_id, row_key)``.
 
