@@ -174,7 +174,8 @@ def repeated_lines(docs: DataFrame, index: DataFrame, shards: int, min_chars: in
     found = asked.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(
         probe, "doc_order long, text_key int, lines array<int>"
     )
-    return found.groupBy("doc_order", "text_key").agg(F.flatten(F.collect_list("lines")).alias("lines"))
+    # Repeated rows name the same lines.
+    return found.groupBy("doc_order", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

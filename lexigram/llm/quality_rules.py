@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from lexigram.llm.columns import carrying, identified, unwrapped
 from lexigram.llm.line_dedup import line_bounds
 from lexigram.llm.shards import SLICE_BYTES
+from lexigram.llm.token_cache import kept_by_worker
 from lexigram.llm.words import Words, hash_spans, mix, slices, text_bytes, window_hashes, windows_inside
 
 SYMBOLS = b"#*$%&|<>"
@@ -107,7 +107,6 @@ def _many_duplicate_lines(texts: pa.ChunkedArray, measures: dict[str, np.ndarray
     return 2 * measures["n_dup_lines"] > _per_row(data == 10, offsets) + 1
 
 
-@cache
 def _kinds_by_character() -> np.ndarray:
     """1 for letters of any script, 2 for capital ones; the last code point stands for all after it."""
     return np.array([c.isalpha() * (1 + c.isupper()) for c in map(chr, range(0x40000))], np.uint8)
@@ -115,7 +114,7 @@ def _kinds_by_character() -> np.ndarray:
 
 def _letter_kinds(data: np.ndarray) -> np.ndarray:
     """The kind of the character that starts at each byte of UTF-8 text, 0 within characters."""
-    kinds = _kinds_by_character()
+    kinds = kept_by_worker("kinds of characters", _kinds_by_character)
     found = np.where(data < 0x80, kinds[data], 0)
     at = np.flatnonzero(data >= 0xC0)
     first = data[at]
@@ -150,16 +149,26 @@ RULES = (
 )
 
 
-def rule_costs(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> DataFrame:
-    """Each rule's seconds and rejections over a sample of ``docs``, one row per rule and task."""
+def _passing(part: pa.Table, measures: dict[str, np.ndarray], failed: np.ndarray) -> tuple[np.ndarray, pa.ChunkedArray, dict[str, np.ndarray]]:
+    """Rows within the base limits, with their texts and measures."""
+    left = np.flatnonzero(~failed)
+    return left, part["text"].take(pa.array(left)), {name: values[left] for name, values in measures.items()}
+
+
+def rule_costs(docs: DataFrame, rules: tuple[Rule, ...], limits: tuple[int, int], sample_rows: int) -> DataFrame:
+    """Each rule's seconds and rejections, one row per rule and task.
+
+    The rules run over a sample of ``docs``, on what the base limits leave of it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             measures = measure(part["text"])
+            _, texts, measures = _passing(part, measures, _base_failed(measures, *limits))
             names, seconds, rejected = [], [], []
             for rule in rules:
                 began = time.perf_counter()
-                flags = rule.rejects(part["text"], measures)
+                flags = rule.rejects(texts, measures)
                 seconds.append(time.perf_counter() - began)
                 names.append(rule.name)
                 rejected.append(int(flags.sum()))
@@ -169,9 +178,9 @@ def rule_costs(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: in
     return sample.mapInArrow(run, "rule string, seconds double, rejected long")
 
 
-def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> tuple[Rule, ...]:
+def cascade_order(docs: DataFrame, rules: tuple[Rule, ...], limits: tuple[int, int], sample_rows: int) -> tuple[Rule, ...]:
     """``rules`` by rejections per second on a sample, highest first."""
-    costs = rule_costs(docs, rules, sample_rows).groupBy("rule").agg(F.sum("rejected"), F.sum("seconds"))
+    costs = rule_costs(docs, rules, limits, sample_rows).groupBy("rule").agg(F.sum("rejected"), F.sum("seconds"))
     rate = {name: rejected / max(seconds, 1e-9) for name, rejected, seconds in costs.collect()}
     return tuple(sorted(rules, key=lambda rule: -rate.get(rule.name, 0)))
 
@@ -191,18 +200,19 @@ def judge_quality(
     rule.  New columns replace those of the same names.  Null and empty texts
     have no words and fail.
     """
-    ordered = cascade_order(docs, rules, sample_rows)
+    limits = min_words, max_repeated_percent
+    ordered = cascade_order(docs, rules, limits, sample_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             measures = measure(part["text"])
-            failed = _base_failed(measures, min_words, max_repeated_percent)
-            left = np.flatnonzero(~failed)
-            texts = part["text"].take(pa.array(left))
+            failed = _base_failed(measures, *limits)
+            left, texts, own = _passing(part, measures, failed)
             for rule in ordered:
-                passed = ~rule.rejects(texts, {name: values[left] for name, values in measures.items()})
+                passed = ~rule.rejects(texts, own)
                 if not passed.all():
                     left, texts = left[passed], texts.filter(pa.array(passed))
+                    own = {name: values[passed] for name, values in own.items()}
             kept = np.zeros(part.num_rows, bool)
             kept[left] = True
             columns = {"doc": part["doc"], "text": part["text"], **measures, "base_failed": failed, "kept": kept}

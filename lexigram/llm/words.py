@@ -7,6 +7,7 @@ UTF-8 bytes without decoding, a whole column at a time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,3 +141,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterato
             at = upto
     if held:
         yield pa.Table.from_batches(held)
+    held = []
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Python workers outlive their tasks, and several share an executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
