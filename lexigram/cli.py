@@ -4,8 +4,8 @@
     python -m lexigram --list
 
 The result is written as Parquet (or CSV with --format csv) and the target
-must not exist.  Stored intermediate tables and checkpoints go under the
-session's spark.checkpoint.dir.
+must not exist.  Intermediate tables and checkpoints go under the session's
+spark.checkpoint.dir and are removed at the end.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lexigram.plans import corpus_jobs, decade_flow, ingest, model_flow, summaries, text_flows
-from lexigram.session import build_session
+from lexigram.plans import corpus_jobs, decade_flow, ingest, model_flow, model_store, summaries, text_flows
+from lexigram.session import build_session, temporary_tables
 from lexigram.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (corpus_jobs, model_flow, decade_flow, text_flows, summaries, ingest, streaming_jobs)
+JOB_MODULES = (corpus_jobs, model_flow, model_store, decade_flow, text_flows, summaries, ingest, streaming_jobs)
 SUFFIX = "_job"
 
 
@@ -49,12 +49,12 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables_dir and args.output):
         parser.error("job, tables_dir and output are required")
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.tables_dir)
-    writer = result.write.mode("errorifexists")
-    if args.format == "csv":
-        writer.option("header", "true").csv(args.output)
-    else:
-        writer.parquet(args.output)
+    with temporary_tables(spark):
+        writer = jobs[args.job](spark, args.tables_dir).write.mode("errorifexists")
+        if args.format == "csv":
+            writer.option("header", "true").csv(args.output)
+        else:
+            writer.parquet(args.output)
     return 0
 
 

@@ -6,6 +6,8 @@ import os
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -89,12 +91,33 @@ def shared_dir(spark: SparkSession) -> str:
     return configured
 
 
+# The folders named inside each open ``temporary_tables`` block, innermost last.
+_temporary: list[list[str]] = []
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder name for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")
-    return f"{base}/lexigram-runs/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/lexigram-runs/{job}-{uuid.uuid4().hex[:12]}"
+    if _temporary:
+        _temporary[-1].append(path)
+    return path
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the stored tables and checkpoints of all jobs run in this block when it ends.
+
+    Jobs return DataFrames that still read from these, so save or collect results
+    inside the block.  Folders that the caller named are left alone.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
