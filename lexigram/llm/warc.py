@@ -7,7 +7,8 @@ records that name the first.
 The reader checks each record: the member's checksum, the header, the length
 and the payload's digest.  Where a check fails it searches for the next member or
 version line that starts a valid record, goes on there, and reports the bytes in
-between as a gap.
+between as a gap.  From a damaged gzip member it keeps the records before the damage,
+if their payload digests prove them right.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 5000
+# An archive is read by one task, so its compressed bytes are limited: it has at most
+# this many blocks, each closed by the record that takes it past its size.
+BLOCKS_PER_FILE = 16
+BLOCK_BYTES = 2 << 20
 
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
+_HEAD = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n:]*+:[^\r\n]*+\r\n|[ \t][^\r\n]*+\r\n)++)\r\n")
 _END = b"\r\n\r\n"
 _CHUNK = 1 << 16
 
@@ -73,10 +78,16 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = bytearray()
         for batch in batches:
             columns = (batch[name].to_pylist() for name in ("page_id", "url", "payload", "refers_to"))
-            members = [_gzip(warc_record(i, url, payload, date, to))[:-1] for i, url, payload, to in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["record"])
+            for page_id, url, payload, refers_to in zip(*columns):
+                block += _gzip(warc_record(page_id, url, payload, date, refers_to))
+                if len(block) >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([bytes(block[:-1])], pa.binary())], ["block"])
+                    block = bytearray()
+        if block:
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(block[:-1])], pa.binary())], ["block"])
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
@@ -91,36 +102,57 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     records = rows.join(copies, "digest", "left").select("page_id", "url", "payload", refers_to)
     # The text writer ends every row with a separator, which stands in for the
     # zero byte that all members end with.
-    written = records.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    written.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
-
-
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends; checks its checksum."""
-    unpacker, parts = zlib.decompressobj(31), []
-    while not unpacker.eof:
-        if at >= len(data):
-            raise ValueError("cut off")
-        parts.append(unpacker.decompress(data[at : at + _CHUNK]))
-        at += _CHUNK
-    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
-
-
-def _parse(record: bytes, at: int = 0) -> tuple[dict[str, object], int]:
-    """The record that starts at ``at`` and where it ends; raises ValueError if a check fails."""
-    if not record.startswith(_VERSION, at):
-        raise ValueError("no version line")
-    body = record.index(_END, at) + len(_END)
-    lines = record[at : body - len(_END)].decode("utf-8").split("\r\n")[1:]
+    written = records.mapInArrow(run, "block binary").select(F.col("block").cast("string"))
+    written.write.option("lineSep", "\0").option("maxRecordsPerFile", BLOCKS_PER_FILE).text(path)
+
+
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int, bool]:
+    """The content of the gzip member at ``at``, where it ends, and whether it is whole.
+
+    Of a damaged member the content up to the damage is returned.
+    """
+    unpacker, parts, place = zlib.decompressobj(31), [], at
+    try:
+        while not unpacker.eof and place < len(data):
+            parts.append(unpacker.decompress(data[place : place + _CHUNK]))
+            place += _CHUNK
+        return b"".join(parts), min(place, len(data)) - len(unpacker.unused_data), unpacker.eof
+    except zlib.error:
+        # A failed call returns nothing, so its chunk is fed again in ever smaller steps.
+        unpacker = zlib.decompressobj(31)
+        for start in range(at, place, _CHUNK):
+            unpacker.decompress(data[start : start + _CHUNK])
+    step = _CHUNK // 2
+    while step:
+        tried = unpacker.copy()
+        try:
+            parts.append(tried.decompress(data[place : place + step]))
+            unpacker, place = tried, place + step
+        except zlib.error:
+            step //= 2
+    return b"".join(parts), place, False
+
+
+def _parse(data: memoryview, at: int, proven: bool) -> tuple[dict[str, object], int]:
+    """The record that starts at ``at`` and where it ends; raises ValueError if a check fails.
+
+    With ``proven``, a record without a digest of what it stores fails too.
+    """
+    found = _HEAD.match(data, at)
+    if not found:
+        raise ValueError("no header")
+    body, lines = found.end(), found[1].decode("utf-8").split("\r\n")
     head = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not {"warc-record-id", "warc-type", "warc-date"} <= head.keys():
         raise ValueError("incomplete header")
     end = body + int(head.get("content-length", "missing"))
-    if int(head["content-length"]) < 0 or record[end : end + len(_END)] != _END:
+    if end < body or data[end : end + len(_END)] != _END:
         raise ValueError("wrong length")
-    http, _, payload = record[body:end].partition(_END)
+    http, _, payload = bytes(data[body:end]).partition(_END)
     digest = base64.b32decode(head.get("warc-payload-digest", "").removeprefix("sha1:"))
     kind, size = head.get("warc-type"), len(payload)
+    if proven and (kind == "revisit" or not digest):
+        raise ValueError("nothing proves the content")
     if kind == "revisit":
         size = int(re.search(rb"(?i)content-length: *(\d+)", http)[1]) if b"ength" in http else 0
     elif digest and hashlib.sha1(payload).digest() != digest:
@@ -136,31 +168,51 @@ def _parse(record: bytes, at: int = 0) -> tuple[dict[str, object], int]:
     }, end + len(_END)
 
 
-def salvage(data: bytes, compressed: bool = True) -> Iterator[tuple[int, int, dict[str, object] | None]]:
+def _inside(content: bytes, whole: bool) -> Iterator[dict[str, object] | None]:
+    """The records and gaps of a member's content; a damaged member ends in a gap."""
+    record: dict[str, object] | None = {}
+    for _, _, record in salvage(content, compressed=False, proven=not whole):
+        yield record
+    if not whole and record is not None:
+        yield None
+
+
+def salvage(
+    data: bytes | memoryview, compressed: bool = True, proven: bool = False
+) -> Iterator[tuple[int, int, dict[str, object] | None]]:
     """Start, end and content of every valid record in ``data``; None for gaps between them.
 
-    Records and gaps within one gzip member all have the start and end of that member.
-    Members are only looked for if ``compressed``.
+    Records and gaps within one gzip member all have the start and end of that member;
+    a damaged one is taken to end where the next member or version line starts.
+    Members are only looked for if ``compressed``.  With ``proven``, only records
+    with a right payload digest are valid.
     """
-    starts = (_MEMBER, _VERSION) if compressed else (_VERSION,)
-    view, at, gap = memoryview(data), 0, None
-    while at < len(data):
+    # One pattern for both marks finds the nearer one without reading on to the other.
+    starts = re.compile(b"|".join(map(re.escape, (_MEMBER, _VERSION) if compressed else (_VERSION,))))
+    view, at, gap = memoryview(data).cast("B"), 0, None
+
+    def next_start(place: int) -> int:
+        found = starts.search(view, place)
+        return found.start() if found else len(view)
+
+    while at < len(view):
         try:
-            if compressed and data.startswith(_MEMBER, at):
-                content, end = _inflate(view, at)
-                inside = (record for _, _, record in salvage(content, compressed=False))
+            if compressed and view[at : at + len(_MEMBER)] == _MEMBER:
+                content, end, whole = _inflate(view, at)
+                inside = _inside(content, whole)
                 # Gaps are never neighbours, so a valid record is among the first two, if any.
                 first = list(islice(inside, 2))
-                if content and not any(first):
+                if first and not any(first):
                     raise ValueError("no valid record")
                 records = chain(first, inside)
+                if not whole:
+                    end = next_start(at + 1)
             else:
-                record, end = _parse(data, at)
+                record, end = _parse(view, at, proven)
                 records = [record]
-        except (ValueError, TypeError, zlib.error):
+        except (ValueError, TypeError):
             gap = at if gap is None else gap
-            found = [data.find(start, at + 1) for start in starts]
-            at = min((place for place in found if place >= 0), default=len(data))
+            at = next_start(at + 1)
             continue
         if gap is not None:
             yield gap, at, None
@@ -169,7 +221,7 @@ def salvage(data: bytes, compressed: bool = True) -> Iterator[tuple[int, int, di
             yield at, end, record
         at = end
     if gap is not None:
-        yield gap, len(data), None
+        yield gap, len(view), None
 
 
 _FIELDS = {
@@ -185,14 +237,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     ``file``, ``start`` and ``end`` give the bytes of a row, or of the gzip member it is in.  Rows with ``gap`` are
     quarantined bytes without a valid record; the others have page_id, url,
     ``record_type``, ``refers_to``, the size and SHA-1 of the full payload, and the
-    stored ``payload`` unless ``payloads`` is off.
+    stored ``payload`` unless ``payloads`` is off.  Each file is read by one task and
+    must be smaller than 2 GB.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
                 rows = []
-                for start, end, record in salvage(content.as_py()):
+                for start, end, record in salvage(memoryview(content.as_buffer())):
                     row = {"file": file, "start": start, "end": end, "gap": record is None, **(record or {})}
                     rows.append(row if payloads else {**row, "payload": None})
                     if len(rows) == 1000:

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -93,6 +94,37 @@ def test_archives_compressed_as_a_whole_are_read_to_the_end():
     assert found == [None, 1, 2, None, 4, None, *range(5)]
 
 
+def test_records_before_a_damaged_byte_are_kept():
+    draw = random.Random(7)
+    # Made-up payloads that hardly compress, so that damage hits few records.
+    records = [warc_record(k, "u", draw.randbytes(3000), "2020-01-01T00:00:00Z") for k in range(20)]
+    whole = bytearray(gzip.compress(b"".join(records)))
+    # Corrupted for the test: one byte at nine tenths of the length, or the rest cut off.
+    at = len(whole) * 9 // 10
+    other = gzip.compress(records[19])
+    changed = whole[:at] + bytes([whole[at] ^ 255]) + whole[at + 1 :]
+    for damaged in (changed, whole[:at]):
+        found = list(salvage(bytes(damaged) + other))
+        kept = [record["page_id"] for _, _, record in found if record]
+        assert kept[:17] == list(range(17)) and kept[-1] == 19
+        assert any(record is None for _, _, record in found)
+        assert found[0][0] == 0 and found[-1][:2] == (len(damaged), len(damaged) + len(other))
+
+
+@pytest.mark.parametrize("mark", [b"\x1f\x8b\x08", b"WARC/1.", b"WARC/1.1\r\na:b\r\n"])
+def test_time_to_salvage_follows_the_size(mark):
+    def seconds(marks):
+        # Corrupted for the test: record starts with random bytes after them.
+        draw = random.Random(marks)
+        data = b"".join(mark + draw.randbytes(200) for _ in range(marks))
+        began = time.process_time()
+        assert [record for _, _, record in salvage(data)] == [None]
+        return time.process_time() - began
+
+    small = min(seconds(4_000) for _ in range(3))
+    assert seconds(32_000) < 20 * small
+
+
 def test_byte_bpe_equals_the_tokenizer(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
