@@ -6,7 +6,7 @@ lengths are placed first, each into the shortest pack that exists so far, and
 packs of equal content are one pattern with a count.  The histogram and its
 patterns have at most as many entries as a sequence has lengths, so the driver
 settles them at any corpus size.  Pieces then find their place by their rank among the
-pieces of equal length.
+pieces of equal length.  Pieces as long as a sequence fill one each and need no rank.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # A control character that is a token of its own and hardly occurs in texts.
 MARK = "\x01"
-# Pieces of one length are ranked in this many parts, as one length may be very common.
-RANK_PARTS = 128
+# Pieces of one length are ranked in parts of about this many, however common the length.
+RANK_ROWS = 1 << 15
 
 
 def packing_patterns(counts: np.ndarray) -> list[tuple[int, list[int]]]:
@@ -44,20 +45,25 @@ def packing_patterns(counts: np.ndarray) -> list[tuple[int, list[int]]]:
     """
     capacity = len(counts) - 1
     packs: list[tuple[int, int, int, list[int]]] = []  # filled, tie-breaker, times, lengths
-    made = 0
+    made = count()
+
+    def add(filled: int, times: int, lengths: list[int]) -> None:
+        heapq.heappush(packs, (filled, next(made), times, lengths))
+
     for length in range(capacity, 0, -1):
         left = int(counts[length])
-        while left:
-            filled, times, lengths = 0, left, []
-            if packs and packs[0][0] + length <= capacity:
-                filled, _, times, lengths = heapq.heappop(packs)
+        while left and packs and packs[0][0] + length <= capacity:
+            filled, _, times, lengths = heapq.heappop(packs)
             used = min(times, left)
-            if times > used:
-                heapq.heappush(packs, (filled, made, times - used, lengths))
-                made += 1
-            heapq.heappush(packs, (filled + length, made, used, [*lengths, length]))
-            made += 1
             left -= used
+            if times > used:
+                add(filled, times - used, lengths)
+            add(filled + length, used, [*lengths, length])
+        # A new pack is the shortest one, so it takes pieces of this length until it is full.
+        times, rest = divmod(left, capacity // length)
+        for times, pieces in ((times, capacity // length), (min(rest, 1), rest)):
+            if times:
+                add(pieces * length, times, [length] * pieces)
     return [(times, lengths) for _, _, times, lengths in sorted(packs)]
 
 
@@ -67,12 +73,13 @@ class Places:
 
     Entry i covers the pieces of length ``keys[i] >> 40`` from rank ``keys[i]``'s low
     40 bits on: the first goes to sequence ``sequences[i]``, the next to the one
-    after it, all at token ``offsets[i]``.
+    after it, all at token ``offsets[i]``.  ``used`` sequences hold them all.
     """
 
     keys: np.ndarray
     sequences: np.ndarray
     offsets: np.ndarray
+    used: int
 
     @classmethod
     def of(cls, counts: np.ndarray) -> Places:
@@ -87,7 +94,7 @@ class Places:
             sequence += times
         entries.sort()
         table = np.array(entries, np.int64).reshape(-1, 3)
-        return cls(table[:, 0], table[:, 1], table[:, 2])
+        return cls(table[:, 0], table[:, 1], table[:, 2], sequence)
 
     def find(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key = (length << 40) + rank
@@ -168,31 +175,45 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
 
 
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to stored ``pieces`` (see ``token_pieces``).
+    """Adds ``sequence_id`` and ``offset`` to ``pieces`` (see ``token_pieces``).
 
     The pieces of a sequence follow each other without gaps from offset 0.
+    Sequence ids are distinct, but not consecutive.
     """
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_PARTS)).cast("int")
-    parted = pieces.withColumn("part", part)
-    counts = np.zeros((sequence_tokens + 1, RANK_PARTS), np.int64)
-    for length, number, count in parted.groupBy("length", "part").count().toLocalIterator():
-        counts[length, number] = count
-    before = np.cumsum(counts, axis=1) - counts
-    places, names = Places.of(counts.sum(axis=1)), pieces.columns
+    names = pieces.columns
+    # Stored with a number of its own, each piece keeps its place if tasks are repeated.
+    pieces = write_table(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    full, shorter = pieces.where(F.col("length") == sequence_tokens), pieces.where(F.col("length") < sequence_tokens)
+    counts = np.zeros(sequence_tokens + 1, np.int64)
+    for length, times in shorter.groupBy("length").count().collect():
+        counts[length] = times
+    places = Places.of(counts)
+
+    parts = counts // RANK_ROWS + 1
+    first_part = np.cumsum(parts) - parts
+    # One row for each possible length.
+    lengths = pieces.sparkSession.createDataFrame(
+        list(zip(range(len(parts)), parts.tolist(), first_part.tolist())), "length long, parts long, first_part long"
+    )
+    part = F.col("first_part") + F.pmod(F.xxhash64("piece"), F.col("parts"))
+    parted = shorter.join(F.broadcast(lengths), "length").select(*names, "piece", part.alias("part"))
+    sizes = np.zeros(int(parts.sum()), np.int64)
+    for number, times in parted.groupBy("part").count().collect():
+        sizes[number] = times
+    before = np.cumsum(sizes) - sizes
+    before -= np.repeat(before[first_part], parts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length = batch["length"].to_numpy()
-            rank = before[length, batch["part"].to_numpy()] + batch["rank"].to_numpy() - 1
-            sequence, offset = places.find(length, rank)
+            rank = before[batch["part"].to_numpy()] + batch["rank"].to_numpy() - 1
+            sequence, offset = places.find(batch["length"].to_numpy(), rank)
             columns = [*(batch[name] for name in names), pa.array(sequence), pa.array(offset)]
             yield pa.RecordBatch.from_arrays(columns, [*names, "sequence_id", "offset"])
 
-    ranked = parted.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start", F.hash("ids")))
-    )
-    schema = T.StructType([*pieces.schema, *T.StructType.fromDDL("sequence_id long, offset long")])
-    return ranked.mapInArrow(place, schema)
+    ranked = parted.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("piece")))
+    schema = T.StructType([*pieces.select(*names).schema, *T.StructType.fromDDL("sequence_id long, offset long")])
+    alone = full.select(*names, (F.col("piece") + places.used).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return ranked.mapInArrow(place, schema).unionByName(alone)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -201,5 +222,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     Every token id lies in exactly one of the returned pieces.  A null or empty
     text is its end-of-document id alone; repeated rows are packed once each.
     """
-    pieces = write_table(token_pieces(docs, tokenizer_file, sequence_tokens), "token-pieces")
-    return pack(pieces, sequence_tokens)
+    return pack(token_pieces(docs, tokenizer_file, sequence_tokens), sequence_tokens)

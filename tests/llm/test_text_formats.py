@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lexigram.llm import packing
 from lexigram.llm.byte_bpe import decode_ids, encode_texts
 from lexigram.llm.chat_format import INSTRUCTION_TEMPLATE, format_conversations, read_conversations
 from lexigram.llm.packing import pack_documents, packing_patterns
@@ -152,6 +153,20 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(docs.where(F.lit(False)), file).count() == 0
 
 
+def test_common_lengths_are_ranked_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANK_ROWS", 50)
+    # Made-up pieces: most have one length, some fill a sequence, one row is repeated.
+    sizes = [5] * 900 + [16] * 300 + [3] * 200 + [11] * 100
+    rows = [(k % 1499, 0, size, size, bytes(4 * size)) for k, size in enumerate(sizes)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    packed = packing.pack(pieces.repartition(4), 16).toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(packed.length) == sorted(sizes)
+    filled = packed.groupby("sequence_id").length
+    assert (filled.cumsum() - packed.length == packed.offset).all() and filled.sum().max() <= 16
+    # Little padding: no more than a twentieth above the fewest sequences possible.
+    assert packed.sequence_id.nunique() * 16 <= 1.05 * sum(sizes) + 16
+
+
 @pytest.mark.parametrize("counts", [[0, 5, 0, 3, 1], [0, 0, 7], [0], [0, 100, 3, 3, 3, 9]])
 def test_patterns_hold_each_piece_once(counts):
     placed = np.zeros(len(counts), int)
