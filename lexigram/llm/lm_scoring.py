@@ -28,9 +28,6 @@ from lexigram.llm.shards import SLICE_BYTES, packed, schema_of, shard_count, unp
 from lexigram.llm.words import Words, mix, slices
 from lexigram.sources.stored import write_table
 
-# At most this many ids of target documents are sent to all tasks (some 400 MB).  If
-# there are more, texts and ids are shuffled instead, with the same result.
-MAX_SENT_IDS = 1 << 23
 # A word or pair that makes up more than this share of all words is known to every task.
 COMMON_SHARE = 2.0**-18
 SHARD_BYTES = 16 << 20
@@ -163,8 +160,6 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     """
     target = target_docs.select(F.col("doc_id").cast("long").alias("doc_order")).where("doc_order is not null")
     target = write_table(target.distinct(), "target-documents").withColumn("is_target", F.lit(True))
-    if target.count() <= MAX_SENT_IDS:
-        target = F.broadcast(target)
     texts = identified(docs.select("doc_id", "text")).drop("doc")
     marked = texts.join(target, "doc_order", "left")
     shards = shard_count(docs, shard_bytes=SHARD_BYTES)
