@@ -53,7 +53,7 @@ def test_scores_of_odd_tables(spark):
     assert got == {1: (2, False), 2: (0, True), 3: (0, True)}
 
 
-def test_scores_do_not_depend_on_how_target_ids_travel(spark, monkeypatch):
+def test_scores_do_not_depend_on_how_target_ids_travel(spark):
     rows = [(k, f"common words and w{k % 7} then x{k % 3}") for k in range(50)]
     docs = spark.createDataFrame([*rows, (None, "common words")], "doc_id bigint, text string")
     target = spark.createDataFrame([(k,) for k in (*range(0, 50, 3), 3, None, 999)], "doc_id bigint")
@@ -62,8 +62,12 @@ def test_scores_do_not_depend_on_how_target_ids_travel(spark, monkeypatch):
         return {r.doc_id: (r.n_words, round(r.difference, 5)) for r in score_documents(docs, target).collect()}
 
     sent = scores()
-    monkeypatch.setattr(lm_scoring, "MAX_SENT_IDS", 0)
-    assert scores() == sent
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert scores() == sent
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(sent) == 51
 
 
