@@ -6,16 +6,19 @@ the last one ended, that also stands in a document with a smaller id.  Factors
 of at least ``min_words`` words are duplicate spans.
 
 The corpus is indexed in reference blocks.  Every window of ``min_words``
-words belongs to the block that its smallest four-word hash names, so all
-copies of a passage meet in one block, and neighbouring windows mostly stay
-together.  Each block parses the passages sent to it against the first document
-that holds each window.  A factor ends where its source stops matching; as a
-copy from another source may straddle that border, every window next to it is
-looked up anew, not just the words after it.
-
-Within a task, only the first document with a window asks the blocks; the
-others are known to repeat it.  A passage held by a third of all documents thus
-costs one window per task.
+words belongs to the block that the smallest hash of a few words in it names, so
+all copies of a passage meet in one block, and neighbouring windows mostly stay
+together.  Each block indexes the passages sent to it and parses them greedily:
+it takes the longest match, then goes on at its end.  The windows that reach over
+a factor's end may be copies from another source and are looked up as well.
+
+A task first parses its documents against each other in the same way and asks the
+blocks only for what is left.  A passage held by a third of all documents thus
+costs one copy per task.
+
+Some word sequences stand in a fixed share of all text, so their blocks would
+outgrow any task.  A sample of the documents shows which ones; their windows are
+dealt out one by one.  The sample decides where a window is looked up, not whether.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ from lexigram.llm.shards import SLICE_BYTES, packed, schema_of, shard_count, unp
 from lexigram.llm.words import Words, mix, ranges, slices, window_hashes, windows_inside
 
 ANCHOR_WORDS = 4
+# Documents sampled to find common anchors, and the number of windows in a sample that
+# makes one common: about a tenth of a shard's.
+SAMPLE_SHARE = 1 / 256
+COMMON_WINDOWS = 800
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,21 +51,6 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _first_holder(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For each window, the position of an equal one in the document with the smallest id."""
-    order = np.argsort(window)
-    ordered = window[order]
-    at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    del ordered
-    times = np.diff(np.append(at, len(order)))
-    holder = doc[order]
-    is_first = holder == np.repeat(np.minimum.reduceat(holder, at), times)
-    del holder
-    source = np.empty(len(window), np.int64)
-    source[order] = np.repeat(np.minimum.reduceat(np.where(is_first, order, len(order)), at), times)
-    return source
-
-
 def _runs(*breaks_on: np.ndarray) -> np.ndarray:
     """First positions of the runs over which every given array stays equal."""
     new = np.ones(len(breaks_on[0]), bool)
@@ -66,6 +58,138 @@ def _runs(*breaks_on: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+class PassageIndex:
+    """A suffix index of the windows that several documents of a block hold.
+
+    ``window`` lists the window hashes of all passages one after another; ``doc`` and
+    ``passage`` say where each belongs.  Windows of a single document can't take part in
+    a match and are left out, so most of a block's text costs nothing beyond one sort.
+    """
+
+    def __init__(self, window: np.ndarray, doc: np.ndarray, passage: np.ndarray) -> None:
+        order = np.argsort(window)
+        ordered = window[order]
+        first = _runs(ordered) if len(ordered) else np.zeros(0, np.int64)
+        del ordered
+        times = np.diff(np.append(first, len(order)))
+        holder = doc[order]
+        shared = np.minimum.reduceat(holder, first) < np.maximum.reduceat(holder, first) if len(first) else first > 0
+        del holder
+        symbol = np.zeros(len(window), np.int32)
+        symbol[order] = np.repeat(np.where(shared, np.cumsum(shared), 0), times)
+        self.at = np.flatnonzero(symbol)
+        self.ids, self.doc = np.unique(doc[self.at], return_inverse=True)
+        if not len(self.at):
+            return
+        # Stretches of shared windows that follow each other in one passage.
+        self.stretches = _runs(passage[self.at], self.at - np.arange(len(self.at)))
+        ends = np.append(self.stretches[1:], len(self.at))
+        self.left = np.repeat(ends, ends - self.stretches) - np.arange(len(self.at))
+        self._sort(symbol[self.at])
+
+    def _sort(self, symbol: np.ndarray) -> None:
+        """Sorts all suffixes; ``ranks[k]`` compares them by their first 2**k windows."""
+        self.ranks, width = [symbol], 1
+        while width < self.left.max():
+            more = np.flatnonzero(self.left > width)
+            key = self.ranks[-1].astype(np.int64) * (len(symbol) + 1)
+            key[more] += self.ranks[-1][more + width]
+            order = np.argsort(key)
+            key = key[order]
+            rank = np.ones(len(symbol), np.int32)
+            rank[order[1:]] += np.cumsum(key[1:] != key[:-1], dtype=np.int32)
+            self.ranks.append(rank)
+            width *= 2
+        self.suffixes = np.argsort(self.ranks[-1])
+
+    def _common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many windows each pair of suffixes has in common at the start."""
+        most = np.minimum(self.left[one], self.left[other])
+        length = np.zeros(len(one), np.int64)
+        for k in reversed(range(len(self.ranks))):
+            open_ = np.flatnonzero(length < most)
+            at = length[open_]
+            equal = self.ranks[k][one[open_] + at] == self.ranks[k][other[open_] + at]
+            length[open_[equal]] += 1 << k
+        return np.minimum(length, most)
+
+    def _longest(self) -> tuple[np.ndarray, np.ndarray]:
+        """The longest match of every suffix with a smaller document, and where it stands.
+
+        Among sorted suffixes it is the nearest one of a smaller document, on either side.
+        """
+        doc = self.doc[self.suffixes].astype(np.int32)
+        first = _runs(self.ranks[0][self.suffixes])
+        times = np.diff(np.append(first, len(doc)))
+        asking = np.flatnonzero(doc > np.repeat(np.minimum.reduceat(doc, first), times))
+        low, high = np.repeat(first, times)[asking], np.repeat(first + times, times)[asking]
+        # lowest[k][i] is the smallest document among the 2**k suffixes from i on.
+        lowest = [doc]
+        while 2 << len(lowest) - 1 <= times.max():
+            step = 1 << len(lowest) - 1
+            lowest.append(np.minimum(lowest[-1][:-step], lowest[-1][step:]))
+        before, after = asking.copy(), asking + 1
+        for k in reversed(range(len(lowest))):
+            step = 1 << k
+            fits = np.flatnonzero(before - step >= low)
+            before[fits[lowest[k][before[fits] - step] >= doc[asking[fits]]]] -= step
+            fits = np.flatnonzero(after + step <= high)
+            after[fits[lowest[k][after[fits]] >= doc[asking[fits]]]] += step
+        length, source = np.zeros((2, len(doc)), np.int64)
+        for found, there in ((before - 1, before > low), (after, after < high)):
+            suffix, match = self.suffixes[asking[there]], self.suffixes[found[there]]
+            common = self._common(suffix, match)
+            longer = common > length[suffix]
+            length[suffix[longer]] = common[longer]
+            source[suffix[longer]] = match[longer]
+        return length, source
+
+    def factors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Parses all passages greedily: first window, number of windows and source document of each factor.
+
+        After a factor, parsing goes on at the first window that reaches over its end, as
+        that one may be a copy from elsewhere; windows without a match are passed over.
+        """
+        if not len(self.at):
+            return self.at, self.at, self.ids
+        length, source = self._longest()
+        matched = np.where(length > 0, np.arange(len(length)), len(length))
+        following = np.append(np.minimum.accumulate(matched[::-1])[::-1], len(length))
+        end = self.stretches + self.left[self.stretches]
+        now, found = following[self.stretches], []
+        while len(now):
+            inside = now < end
+            now, end = now[inside], end[inside]
+            found.append(now)
+            now = following[now + length[now]]
+        found = np.concatenate(found)
+        return self.at[found], length[found], self.ids[self.doc[source[found]]]
+
+
+def _anchors(hashes: np.ndarray, min_words: int) -> np.ndarray:
+    """The smallest hash of a few words within each window; equal windows have equal anchors."""
+    width = min(ANCHOR_WORDS, min_words)
+    return _sliding_min(window_hashes(hashes, width), min_words - width + 1)
+
+
+def _common_anchors(docs: DataFrame, min_words: int) -> np.ndarray:
+    """Anchors, in order, of so many windows that one task should not get them all.
+
+    A shard's worth of text can hold ten of them at most, and hardly any in practice.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            words = Words(part["text"])
+            anchors = _anchors(words.hashes(), min_words)[windows_inside(words.rows, min_words)]
+            anchor, windows = np.unique(anchors.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"anchor": anchor, "windows": windows})
+
+    counts = docs.select("text").sample(SAMPLE_SHARE, seed=1).mapInArrow(count, "anchor long, windows long")
+    common = counts.groupBy("anchor").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= COMMON_WINDOWS)
+    return np.sort(common.select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64))
+
+
 def duplicate_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """The factors of ``docs`` (doc_id, text) that repeat an earlier document.
 
@@ -74,8 +198,8 @@ def duplicate_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     smaller document id that holds the same words.  Spans of a document may
     touch or overlap.
     """
-    anchor_words = min(ANCHOR_WORDS, min_words)
     shards = shard_count(docs)
+    common = _common_anchors(docs, min_words)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
@@ -85,50 +209,44 @@ def duplicate_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
                 continue
             hashes = words.hashes()
             window = window_hashes(hashes, min_words)[at]
-            anchor = _sliding_min(window_hashes(hashes, anchor_words), min_words - anchor_words + 1)[at]
+            anchor = _anchors(hashes, min_words)[at]
+            anchor = np.where(np.isin(anchor, common), window, anchor)
             row = words.row_of_word()[at]
-            doc = part["doc_order"].to_numpy()[row]
-            source = _first_holder(window, doc)
-            settled = doc[source] < doc
-            first = _runs(row, at - np.arange(len(at)), settled, np.where(settled, source - np.arange(len(at)), 0), np.where(settled, 0, anchor))
-            count = np.diff(np.append(first, len(at)))
-            known = settled[first]
-            # Spans already known to repeat need no lookup and go to any block.
-            shard = np.where(known, row[first] % shards, mix(anchor[first]) % np.uint64(shards)).astype(np.int64)
-            columns = {
-                "docs": doc[first],
-                "texts": part["text_key"].to_numpy()[row[first]],
-                "starts": (at[first] - words.rows[row[first]]).astype(np.uint32),
-                "counts": np.where(known, 0, count).astype(np.uint32),
-                "known": np.where(known, count, 0).astype(np.uint32),
-                "sources": np.where(known, doc[source[first]], 0),
-            }
-            runs = packed(shard, columns)
-            asked = np.repeat(shard, columns["counts"])
-            windows = packed(asked, {"windows": window[~settled]}) if len(asked) else None
-            yield _joined(runs, windows)
+            doc, text = part["doc_order"].to_numpy()[row], part["text_key"].to_numpy()[row]
+            start = (at - words.rows[row]).astype(np.uint32)
+            # The slice is a reference block itself: what it explains needs no lookup elsewhere.
+            first, length, source = PassageIndex(window, doc, row).factors()
+            if len(first):
+                spans = {"docs": doc[first], "texts": text[first], "starts": start[first]}
+                spans |= {"counts": length.astype(np.uint32), "sources": source}
+                found = packed(row[first] % shards, spans)
+                yield found.append_column("windows", pa.nulls(found.num_rows, pa.binary()))
+            rest = np.ones(len(at), bool)
+            rest[ranges(first, length)] = False
+            rest = np.flatnonzero(rest)
+            if len(rest):
+                first = _runs(row[rest], rest - np.arange(len(rest)), anchor[rest])
+                count = np.diff(np.append(first, len(rest)))
+                shard = (mix(anchor[rest[first]]) % np.uint64(shards)).astype(np.int64)
+                first = rest[first]
+                asked = packed(shard, {"docs": doc[first], "texts": text[first], "starts": start[first], "counts": count.astype(np.uint32)})
+                asked = asked.append_column("sources", pa.nulls(asked.num_rows, pa.binary()))
+                yield asked.append_column("windows", packed(np.repeat(shard, count), {"windows": window[rest]})["windows"])
+
+    def unpacked_runs(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        types = {"docs": np.int64, "texts": np.int32, "starts": np.uint32, "counts": np.uint32}
+        return tuple(unpacked(rows, name, dtype) for name, dtype in types.items())
 
     def parse(block: pa.Table) -> pa.Table:
-        doc, text = unpacked(block, "docs", np.int64), unpacked(block, "texts", np.int32)
-        start, count = unpacked(block, "starts", np.uint32).astype(np.int64), unpacked(block, "counts", np.uint32)
-        known, known_source = unpacked(block, "known", np.uint32), unpacked(block, "sources", np.int64)
-        window = unpacked(block, "windows", np.uint64)
+        asks = pc.is_valid(block["windows"])
+        known, asked = block.filter(pc.invert(asks)), block.filter(asks)
+        doc, text, start, count = unpacked_runs(asked)
         run = np.repeat(np.arange(len(doc)), count)
-        spans = known > 0
-        parts = [(doc[spans], text[spans], start[spans], known[spans], known_source[spans])]
-        if len(window):
-            holder = doc[run]
-            source = _first_holder(window, holder)
-            repeated = np.flatnonzero(holder[source] < holder)
-            if len(repeated):
-                at = ranges(start, count.astype(np.int64))
-                # A factor goes on while its source advances word by word with it.
-                source = source[repeated]
-                first = _runs(run[repeated], at[repeated] - np.arange(len(repeated)), source - np.arange(len(repeated)))
-                length = np.diff(np.append(first, len(repeated)))
-                where = run[repeated[first]]
-                parts.append((doc[where], text[where], at[repeated[first]], length, doc[run[source[first]]]))
-        doc, text, start, length, source = (np.concatenate(values) for values in zip(*parts))
+        at = ranges(start.astype(np.int64), count.astype(np.int64))
+        first, length, source = PassageIndex(unpacked(asked, "windows", np.uint64), doc[run], run).factors()
+        factors = (doc[run[first]], text[run[first]], at[first], length, source)
+        known = (*unpacked_runs(known), unpacked(known, "sources", np.int64))
+        doc, text, start, length, source = (np.concatenate(values) for values in zip(factors, known))
         return pa.table({
             "doc_order": doc,
             "text_key": text,
@@ -138,23 +256,13 @@ def duplicate_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
         })
 
     sent = identified(docs).drop("doc").mapInArrow(
-        send, schema_of("docs", "texts", "starts", "counts", "known", "sources", "windows")
+        send, schema_of("docs", "texts", "starts", "counts", "sources", "windows")
     )
     return sent.groupBy("shard").applyInArrow(
         parse, "doc_order long, text_key int, start int, words int, source long"
     )
 
 
-def _joined(runs: pa.RecordBatch, windows: pa.RecordBatch | None) -> pa.RecordBatch:
-    """``runs`` with the windows of each shard; shards without any get none."""
-    found = {}
-    if windows is not None:
-        found = dict(zip(windows["shard"].to_pylist(), range(windows.num_rows)))
-    at = pa.array([found.get(shard) for shard in runs["shard"].to_pylist()], pa.int32())
-    column = windows["windows"].take(at) if found else pa.nulls(runs.num_rows, pa.binary())
-    return pa.RecordBatch.from_arrays([*runs.columns, column], [*runs.schema.names, "windows"])
-
-
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text", SLICE_BYTES):
         words = Words(part["text"])

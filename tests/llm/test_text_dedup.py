@@ -6,11 +6,13 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from lexigram.llm import substring_dedup
 from lexigram.llm.line_dedup import drop_repeated_lines
 from lexigram.llm.ngram_jaccard import similar_documents
-from lexigram.llm.substring_dedup import drop_repeated_passages
+from lexigram.llm.substring_dedup import PassageIndex, drop_repeated_passages
 
 SPACE = " \t\n\v\f\r"
 
@@ -60,7 +62,44 @@ def test_repeated_lines(docs, texts):
         assert got[k].n_words == "mine"
 
 
-def test_repeated_passages(docs, texts):
+def _longest_match(windows, doc, at):
+    """By comparing with every earlier document, window by window."""
+    best = 0
+    for other in np.flatnonzero(doc < doc[at]):
+        length = 0
+        while (
+            max(at, other) + length < len(doc)
+            and doc[at + length] == doc[at]
+            and doc[other + length] == doc[other]
+            and windows[at + length] == windows[other + length]
+        ):
+            length += 1
+        best = max(best, length)
+    return best
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3, 6, 30])
+def test_factors_are_the_longest_matches(kinds):
+    rng = np.random.default_rng(kinds)
+    for size in range(60):
+        windows = rng.integers(0, kinds, size).astype(np.uint64)
+        doc = np.sort(rng.integers(0, 5, size))
+        expected, at = [], 0
+        while at < size:
+            length = _longest_match(windows, doc, at)
+            if length:
+                expected.append((at, length))
+            at += max(length, 1)
+        first, length, source = PassageIndex(windows, doc, doc).factors()
+        assert sorted(zip(first, length)) == expected
+        assert (source < doc[first]).all()
+
+
+@pytest.mark.parametrize("common_from", [substring_dedup.COMMON_WINDOWS, 1])
+def test_repeated_passages(docs, texts, common_from, monkeypatch):
+    """Also where every window counts as common, so that each is looked up on its own."""
+    monkeypatch.setattr(substring_dedup, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(substring_dedup, "COMMON_WINDOWS", common_from)
     first = {}
     for k, text in sorted(texts.items()):
         w = words(text)
