@@ -74,3 +74,41 @@ def decade_keywords(decade_words: DataFrame, k: int = 20) -> DataFrame:
     best_first = Window.partitionBy("decade").orderBy(F.desc("keyness"), "word")
     ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("decade", "rank", "word", "match_count", "other_count", "keyness")
+
+
+def usage_drift(pairs: DataFrame) -> DataFrame:
+    """How far each word's neighbours in a decade have moved from those it had before.
+
+    ``pairs`` (decade, w1, w2, pair_count) holds one row per decade and pair.  A word's
+    neighbours are the words before and after it, kept apart.  Columns: word, decade,
+    weight, earlier_weight, drift, which is the Jensen-Shannon divergence of the two
+    distributions: 0 for the same shares, 1 for no common neighbour.  A word's first
+    decade has no row.
+
+    New neighbours add their whole share and lost ones too, so only neighbours found in
+    both need a term of their own.  Those with equal counts are first put together,
+    which leaves few rows even for a word with millions of neighbours.
+    """
+    sides = F.array(
+        F.struct(F.col("w1").alias("word"), F.lit(True).alias("after"), F.col("w2").alias("neighbour")),
+        F.struct(F.col("w2").alias("word"), F.lit(False).alias("after"), F.col("w1").alias("neighbour")),
+    )
+    neighbours = pairs.where("pair_count > 0").select("decade", F.col("pair_count").alias("now"), F.inline(sides))
+    before = Window.partitionBy("word", "after", "neighbour").orderBy("decade").rowsBetween(Window.unboundedPreceding, -1)
+    alike = (
+        neighbours.withColumn("earlier", F.coalesce(F.sum("now").over(before), F.lit(0)))
+        .groupBy("word", "decade", "now", "earlier")
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+    before = Window.partitionBy("word").orderBy("decade").rowsBetween(Window.unboundedPreceding, -1)
+    weights = neighbours.groupBy("word", "decade").agg(F.sum("now").alias("weight"))
+    weights = weights.withColumn("earlier_weight", F.sum("weight").over(before)).where("earlier_weight is not null")
+    p, q = F.col("earlier") / F.col("earlier_weight"), F.col("now") / F.col("weight")
+    kept = p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)) - p
+    terms = alike.join(weights, ["word", "decade"]).withColumn("term", F.col("times") * F.when(F.col("earlier") > 0, kept).otherwise(q))
+    drift = F.greatest(F.lit(0.0), (1 + F.sum("term")) / 2)
+    return terms.groupBy("word", "decade").agg(
+        F.first("weight").cast("bigint").alias("weight"),
+        F.first("earlier_weight").cast("bigint").alias("earlier_weight"),
+        drift.alias("drift"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigram.operators import comparisons, counts, records
+from lexigram.operators.spelling import spelling_variants
 from lexigram.plans.common import write_table
 from lexigram.sources.corpus import current_deliveries, read_corpus_files
 
@@ -71,8 +72,18 @@ def delivery_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.delivery_changes(spark, tables_dir)
 
 
+def decade_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """decade, word, match_count of the 1-gram corpus, from records with a positive count."""
+    valid = records.ngram_records(spark, tables_dir, orders=(1,)).where("match_count > 0")
+    return counts.decade_counts(valid).selectExpr("decade", "ngram as word", "cnt as match_count")
+
+
 def decade_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty words most characteristic of each decade of the 1-gram corpus."""
-    valid = records.ngram_records(spark, tables_dir, orders=(1,)).where("match_count > 0")
-    words = counts.decade_counts(valid).selectExpr("decade", "ngram as word", "cnt as match_count")
-    return comparisons.decade_keywords(write_table(words, "decade-words"))
+    return comparisons.decade_keywords(write_table(decade_words(spark, tables_dir), "decade-words"))
+
+
+def spelling_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the printed spellings of each word replace each other over the decades."""
+    words = write_table(decade_words(spark, tables_dir), "decade-words")
+    return spelling_variants(words, stage=lambda forms: write_table(forms, "spellings"))

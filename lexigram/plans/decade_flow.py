@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigram.operators import decades as D
+from lexigram.operators.comparisons import usage_drift
 from lexigram.operators.records import ngram_records, records_from_lines
 from lexigram.plans.common import write_table
 from lexigram.sources.text_tables import read_record_text
@@ -134,3 +135,7 @@ def top_collocations_by_decade_job(spark: SparkSession, tables_dir: str) -> Data
     stats = stored_stats(corpus_pairs(spark, tables_dir))
     return D.top_collocations(stats, TOP_COLLOCATIONS, TOP_MIN_PAIR_COUNT)
 
+
+def word_usage_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decade, how far each word's neighbours have moved from those it had before."""
+    return usage_drift(write_table(corpus_pairs(spark, tables_dir), "pairs"))

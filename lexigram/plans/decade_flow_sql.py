@@ -72,3 +72,20 @@ TOP_COLLOCATIONS_BY_DECADE_SQL = STATS_CTE + r""", scored AS (
 )
 SELECT decade, rank::INTEGER AS rank, w1, w2, pair_count, pmi, npmi FROM ranked WHERE rank <= 10"""
 
+WORD_USAGE_DRIFT_SQL = STATS_CTE + r""", neighbours AS (
+  SELECT decade, w1 AS word, 'after ' || w2 AS n, pair_count AS c FROM pairs WHERE pair_count > 0
+  UNION ALL SELECT decade, w2, 'before ' || w1, pair_count FROM pairs WHERE pair_count > 0
+), compared AS (
+  SELECT t.word, t.decade, n, coalesce(sum(c) FILTER (WHERE s.decade = t.decade), 0) AS q,
+         coalesce(sum(c) FILTER (WHERE s.decade < t.decade), 0) AS p
+  FROM (SELECT DISTINCT word, decade FROM neighbours) t
+  JOIN neighbours s ON s.word = t.word AND s.decade <= t.decade GROUP BY ALL
+), shares AS (
+  SELECT word, decade, sum(q) OVER w AS weight, sum(p) OVER w AS earlier_weight,
+         q / sum(q) OVER w AS q, p / nullif(sum(p) OVER w, 0) AS p
+  FROM compared WINDOW w AS (PARTITION BY word, decade)
+)
+SELECT word, decade, weight::BIGINT AS weight, earlier_weight::BIGINT AS earlier_weight,
+       sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE 0 END
+           + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2 AS drift
+FROM shares WHERE earlier_weight > 0 GROUP BY ALL"""

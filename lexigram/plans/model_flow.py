@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lexigram.operators import model as M
 from lexigram.operators.counts import WORD_COLUMNS, corpus_total, decade_records, ngram_counts
 from lexigram.operators.records import ngram_records, records_from_lines
+from lexigram.operators.smoothing import backoff_model
 from lexigram.plans.common import write_table
 from lexigram.session import run_dir
 from lexigram.sources.sequencefile import read_sequencefile
@@ -253,3 +254,8 @@ def corpus_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked model over stored counts and scores (for evaluation jobs)."""
     uni, bi, tri = corpus_count_tables(spark, tables_dir)
     return M.trigram_model(uni, bi, tri, stage=store_scored)
+
+
+def backoff_language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A language model of the 3-gram corpus that can score any text."""
+    return backoff_model(trigram_counts_job(spark, tables_dir), stage=lambda df: write_table(df, "backoff"))

@@ -156,3 +156,25 @@ NEXT_WORD_TOPK_SQL = MODEL_CTE + r""", probes AS (
 SELECT p.probe_id, m.rank, m.w3, m.probability
 FROM probes p JOIN model m ON m.w1 = p.w[1] AND m.w2 = p.w[2]
 WHERE len(p.w) = 2 AND p.w[1] <> '' AND m.rank <= 3"""
+
+BACKOFF_MODEL_CTE = RECORDS_CTE + count_ctes() + r""", three AS (
+  SELECT w1, w2, w3, cnt AS c, sum(cnt) OVER h AS ch, count(*) OVER h AS th
+  FROM tri WHERE cnt > 0 WINDOW h AS (PARTITION BY w1, w2)
+), pairs AS (
+  SELECT w2 AS w1, w3 AS w2, sum(c) AS c FROM three GROUP BY ALL
+), two AS (
+  SELECT *, sum(c) OVER h AS ch, count(*) OVER h AS th FROM pairs WINDOW h AS (PARTITION BY w1)
+), p1 AS (
+  SELECT w2 AS w1, sum(c) AS c, sum(c) / (SELECT sum(c) FROM pairs) AS p FROM pairs GROUP BY w2
+), p2 AS (
+  SELECT two.w1, w2, two.c, (two.c + th * p) / (ch + th) AS p, th / (ch + th) AS backoff
+  FROM two JOIN p1 ON p1.w1 = two.w2
+), backoff_model AS (
+  SELECT 1 AS gram_order, w1, NULL::VARCHAR AS w2, NULL::VARCHAR AS w3, c::BIGINT AS match_count,
+         p AS probability, 0.0::DOUBLE AS backoff FROM p1
+  UNION ALL SELECT 2, w1, w2, NULL, c::BIGINT, p, backoff FROM p2
+  UNION ALL SELECT 3, t.w1, t.w2, w3, t.c::BIGINT, (t.c + th * p) / (ch + th), th / (ch + th)
+  FROM three t JOIN p2 ON p2.w1 = t.w2 AND p2.w2 = t.w3
+)"""
+
+BACKOFF_LANGUAGE_MODEL_SQL = BACKOFF_MODEL_CTE + "\nSELECT * FROM backoff_model"

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigram.functions.scoring import RANK_DECIMALS
+from lexigram.functions.tokens import tokens
 from lexigram.operators import decades as D
 from lexigram.operators import evaluation as E
 from lexigram.operators import model as M
 from lexigram.operators.counts import token_counts
+from lexigram.operators.dating import date_books
 from lexigram.operators.interpolation import estimate_triples, fit_weights
+from lexigram.operators.smoothing import smoothed_occurrences
 from lexigram.operators.text import dated_pages, documents_records, page_records, spread, text_ngram_records
 from lexigram.plans.common import read_table, write_table
+from lexigram.plans.corpus_jobs import decade_words
 from lexigram.plans.decade_flow import stored_stats
-from lexigram.plans.model_flow import corpus_count_tables, corpus_model, store_scored, stored_count_tables
+from lexigram.plans.model_flow import backoff_language_model_job, corpus_count_tables, corpus_model, store_scored, stored_count_tables
 from lexigram.session import run_dir
 from lexigram.sources.text_tables import write_record_table
 
@@ -130,3 +134,27 @@ def interpolation_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """The fixed weights of trigram, bigram and unigram estimates that suit the page text best."""
     triples = estimate_triples(_page_occurrences(spark, tables_dir), *corpus_count_tables(spark, tables_dir))
     return fit_weights(write_table(triples, "estimate_triples"))
+
+
+def book_dating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decade that each scanned book's words point to."""
+    pages = spread(_pages(spark, tables_dir).select("page_id", "book_id", "text"), "page_id")
+    words = pages.select("book_id", F.explode(tokens(F.col("text"))).alias("word")).groupBy("book_id", "word")
+    book_words = write_table(words.agg(F.count(F.lit(1)).alias("n")), "book-words")
+    known = write_table(decade_words(spark, tables_dir), "decade-words")
+    return date_books(read_table(spark, tables_dir, "books"), book_words, known)
+
+
+def backoff_perplexity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage and perplexity of page trigrams under the back-off model, which also scores unseen ones."""
+    model = write_table(backoff_language_model_job(spark, tables_dir), "backoff-model")
+    scored = smoothed_occurrences(write_table(_page_occurrences(spark, tables_dir), "occurrences"), model)
+    return E.scored_perplexity(scored)
+
+
+def lookup_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A known context for each logged lookup that the model can't answer because of a typing slip."""
+    probes = read_table(spark, tables_dir, "next_word_probes")
+    uni, bi, tri = corpus_count_tables(spark, tables_dir)
+    model = write_table(M.trigram_model(uni, bi, tri, stage=store_scored).where("rank = 1"), "best-next-words")
+    return E.correct_lookups(probes, model, bi)

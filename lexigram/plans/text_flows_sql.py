@@ -6,7 +6,7 @@ N-grams are formed with ``lead()`` over token positions, which states the
 
 from lexigram.plans.corpus_jobs_sql import RECORDS_CTE
 from lexigram.plans.decade_flow_sql import stats_ctes
-from lexigram.plans.model_flow_sql import model_ctes
+from lexigram.plans.model_flow_sql import BACKOFF_MODEL_CTE, MODEL_CTE, model_ctes
 
 
 def grams_cte(source: str, id_col: str, year_expr: str) -> str:
@@ -96,3 +96,69 @@ SELECT coalesce(sum(n), 0)::BIGINT AS occurrences,
        coalesce(sum(n) FILTER (WHERE rank = 1), 0)::BIGINT AS hits_at_1,
        coalesce(sum(n) FILTER (WHERE rank <= 3), 0)::BIGINT AS hits_at_3
 FROM j"""
+
+BOOK_DATING_SQL = RECORDS_CTE + r""", dw AS (
+  SELECT (year // 10)::INTEGER AS decade, ngram AS word, sum(match_count) AS c
+  FROM records WHERE gram_order = 1 AND year IS NOT NULL AND match_count > 0 GROUP BY ALL
+), tok AS (
+  SELECT book_id, unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\r\f]+')) AS word FROM book_pages
+), used AS (
+  SELECT book_id, word, count(*) AS n FROM tok WHERE word IN (SELECT word FROM dw) GROUP BY ALL
+), decade_sizes AS (
+  SELECT decade, sum(c) AS size FROM dw GROUP BY ALL
+), word_shares AS (
+  SELECT word, sum(c) / (SELECT sum(c) FROM dw) AS p FROM dw GROUP BY ALL
+), scores AS (
+  SELECT book_id, d.decade, sum(n)::BIGINT AS tokens,
+         sum(n * ln(0.9 * coalesce(c, 0) / size / p + 0.1)) / sum(n) AS score
+  FROM used CROSS JOIN decade_sizes d JOIN word_shares USING (word)
+  LEFT JOIN dw ON dw.word = used.word AND dw.decade = d.decade GROUP BY ALL
+), best AS (
+  SELECT * FROM scores
+  QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY round(score, 9) DESC, decade) = 1
+)
+SELECT b.book_id, pub_year, coalesce(tokens, 0) AS tokens, decade, score
+FROM books b LEFT JOIN best ON best.book_id = b.book_id"""
+
+BACKOFF_PERPLEXITY_SQL = BACKOFF_MODEL_CTE + PAGE_TRIGRAMS_CTE + r""", scored AS (
+  SELECT n, coalesce(m3.probability, coalesce(h2.backoff, 1) * coalesce(m2.probability, coalesce(h1.backoff, 1) * m1.probability)) AS p
+  FROM occ o
+  LEFT JOIN backoff_model m3 ON m3.gram_order = 3 AND m3.w1 = o.w1 AND m3.w2 = o.w2 AND m3.w3 = o.w3
+  LEFT JOIN backoff_model m2 ON m2.gram_order = 2 AND m2.w1 = o.w2 AND m2.w2 = o.w3
+  LEFT JOIN backoff_model m1 ON m1.gram_order = 1 AND m1.w1 = o.w3
+  LEFT JOIN (SELECT DISTINCT w1, w2, backoff FROM backoff_model WHERE gram_order = 3) h2 ON h2.w1 = o.w1 AND h2.w2 = o.w2
+  LEFT JOIN (SELECT DISTINCT w1, backoff FROM backoff_model WHERE gram_order = 2) h1 ON h1.w1 = o.w2
+)
+SELECT coalesce(sum(n), 0)::BIGINT AS occurrences, coalesce(sum(n) FILTER (WHERE p IS NOT NULL), 0)::BIGINT AS covered,
+       covered / occurrences AS coverage, CASE WHEN covered > 0 THEN exp(-sum(n * ln(p)) / covered) END AS perplexity
+FROM scored"""
+
+
+def one_edit(a: str, b: str) -> str:
+    """Condition that two words differ by one code point inserted, deleted or replaced."""
+    def shorter(w: str) -> str:
+        return f"[substring({w}, 1, i - 1) || substring({w}, i + 1) FOR i IN range(1, length({w}) + 1)]"
+
+    return (
+        f"(length({a}) = length({b}) AND len([i FOR i IN range(1, length({a}) + 1)"
+        f" IF substring({a}, i, 1) <> substring({b}, i, 1)]) = 1"
+        f" OR list_contains({shorter(a)}, {b}) OR list_contains({shorter(b)}, {a}))"
+    )
+
+
+LOOKUP_CORRECTIONS_SQL = MODEL_CTE + r""", probes AS (
+  SELECT probe_id, w[1] AS w1, w[2] AS w2
+  FROM (SELECT DISTINCT probe_id, regexp_split_to_array(regexp_replace(context, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS w
+        FROM next_word_probes WHERE context IS NOT NULL)
+  WHERE len(w) = 2 AND w[1] <> ''
+)""" + f""", contexts AS (
+  SELECT m.w1 AS x1, m.w2 AS x2, w3 AS next_word, cnt AS context_count
+  FROM model m JOIN bi ON bi.w1 = m.w1 AND bi.w2 = m.w2 WHERE rank = 1
+), unanswered AS (
+  SELECT * FROM probes p WHERE NOT EXISTS (FROM contexts WHERE x1 = p.w1 AND x2 = p.w2)
+), candidates AS (
+  SELECT * FROM unanswered JOIN contexts ON x1 = w1 AND {one_edit("x2", "w2")}
+  UNION ALL SELECT * FROM unanswered JOIN contexts ON x2 = w2 AND {one_edit("x1", "w1")}
+)
+SELECT probe_id, w1, w2, x1, x2, context_count, next_word FROM candidates
+QUALIFY row_number() OVER (PARTITION BY probe_id ORDER BY context_count DESC, x1, x2) = 1"""
