@@ -69,6 +69,10 @@ class PassageIndex:
     def __init__(self, window: np.ndarray, doc: np.ndarray, passage: np.ndarray) -> None:
         order = np.argsort(window)
         ordered = window[order]
+        again = np.zeros(len(window) + 1, bool)
+        again[1:-1] = ordered[1:] == ordered[:-1]
+        again = again[1:] | again[:-1]
+        order, ordered = order[again], ordered[again]
         first = _runs(ordered) if len(ordered) else np.zeros(0, np.int64)
         del ordered
         times = np.diff(np.append(first, len(order)))
@@ -241,10 +245,11 @@ def duplicate_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
         asks = pc.is_valid(block["windows"])
         known, asked = block.filter(pc.invert(asks)), block.filter(asks)
         doc, text, start, count = unpacked_runs(asked)
-        run = np.repeat(np.arange(len(doc)), count)
-        at = ranges(start.astype(np.int64), count.astype(np.int64))
+        run = np.repeat(np.arange(len(doc), dtype=np.int32), count)
         first, length, source = PassageIndex(unpacked(asked, "windows", np.uint64), doc[run], run).factors()
-        factors = (doc[run[first]], text[run[first]], at[first], length, source)
+        run = run[first]
+        at = first - (np.cumsum(count, dtype=np.int64) - count)[run] + start[run]
+        factors = (doc[run], text[run], at, length, source)
         known = (*unpacked_runs(known), unpacked(known, "sources", np.int64))
         doc, text, start, length, source = (np.concatenate(values) for values in zip(factors, known))
         return pa.table({
