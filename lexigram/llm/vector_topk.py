@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 SCALE = 256
 BLOCK_ROWS = 1 << 15
-QUERY_ROWS = 64
 
 
 class BitSlices:
@@ -112,31 +111,6 @@ def quantised(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), F.size("embedding").alias("size"), values.alias("values"))
 
 
-def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Quantised vectors packed into blocks of at most ``rows`` vectors of one size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-
-        def block(size: int) -> pa.RecordBatch:
-            ids, values = (np.concatenate(part) for part in zip(*held.pop(size)))
-            return pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()), "ids": [ids.tobytes()], "data": [values.tobytes()]})
-
-        for batch in batches:
-            sizes, ids = batch["size"].to_numpy(), batch["vec_id"].to_numpy()
-            for size in np.unique(sizes).tolist():
-                which = np.flatnonzero(sizes == size)
-                values = batch["values"].take(pa.array(which)).flatten().to_numpy()
-                for at in range(0, len(which), rows):
-                    held.setdefault(size, []).append((ids[which[at : at + rows]], values[at * size : (at + rows) * size]))
-                    if sum(len(part[0]) for part in held[size]) >= rows:
-                        yield block(size)
-        for size in list(held):
-            yield block(size)
-
-    return vectors.mapInArrow(run, "size int, ids binary, data binary")
-
-
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k highest integer inner products of each query with all other vectors.
 
@@ -144,32 +118,51 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     to floor(256 x); vectors that are null, empty or hold null or non-finite
     components take no part, and only vectors of equal length are compared.
     Returns query_id, ``rank`` from 1, vec_id and ``score``; ties go to the smaller
-    vec_id.  A query is compared with every block of vectors, so the work grows
-    with queries times vectors, and a task holds one block and a few queries.
+    vec_id.  Vectors are dealt over lanes and every lane gets all queries, so the work
+    grows with queries times vectors.  A task keeps only the bitmaps of its lane's
+    vectors; queries stream past them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, built = None, None
+        group, held, blocks = None, [], []
+
+        def index_held() -> None:
+            if held:
+                blocks.append(BitSlices(*(np.concatenate(part) for part in zip(*held))))
+                held.clear()
+
         for batch in batches:
-            for size, ids, data, query_ids, query_data in zip(*(batch[name].to_pylist() for name in batch.schema.names)):
-                if built != (ids, size):
-                    index = BitSlices(np.frombuffer(ids, np.int64), np.frombuffer(data, np.int64).reshape(-1, size))
-                    built = (ids, size)
+            ids = batch["vec_id"].to_numpy()
+            keys = np.column_stack([batch[name].to_numpy() for name in ("lane", "size", "asked")])
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+            for start, end in zip(starts, [*starts[1:], len(ids)]):
+                if start == end:
+                    continue
+                lane, size, asked = keys[start].tolist()
+                if group != (lane, size):
+                    group, held, blocks = (lane, size), [], []
+                values = batch["values"].slice(start, end - start).flatten().to_numpy().reshape(-1, size)
+                if not asked:
+                    held.append((ids[start:end], values))
+                    if sum(len(part[0]) for part in held) >= BLOCK_ROWS:
+                        index_held()
+                    continue
+                index_held()
                 found = [
                     (query_id, vec_id, score)
-                    for query_id, query in zip(np.frombuffer(query_ids, np.int64).tolist(), np.frombuffer(query_data, np.int64).reshape(-1, size))
-                    for vec_id, score in index.top(query, k, query_id)
+                    for query_id, query in zip(ids[start:end].tolist(), values)
+                    for block in blocks
+                    for vec_id, score in block.top(query, k, query_id)
                 ]
                 columns = zip(*found) if found else ([], [], [])
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-    blocks = _blocks(quantised(vectors), BLOCK_ROWS)
-    asked = _blocks(quantised(queries), QUERY_ROWS).select("size", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    # Every lane holds some of the blocks and all queries.
     lanes = vectors.count() // BLOCK_ROWS + 8
-    blocks = blocks.withColumn("lane", F.pmod(F.hash("ids"), F.lit(lanes))).repartition(lanes, "size", "lane")
-    asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).repartition(lanes, "size", "lane")
-    pairs = blocks.join(asked, ["size", "lane"]).select("size", "ids", "data", "query_ids", "query_data")
+    lane = F.pmod(F.hash("vec_id", "values"), F.lit(lanes)).cast("int")
+    dealt = quantised(vectors).select(lane.alias("lane"), F.lit(0).alias("asked"), "size", "vec_id", "values")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    asked = quantised(queries).select(every_lane.alias("lane"), F.lit(1).alias("asked"), "size", "vec_id", "values")
+    rows = dealt.unionByName(asked).repartitionById(lanes, "lane").sortWithinPartitions("lane", "size", "asked")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
+    found = rows.mapInArrow(run, "query_id long, vec_id long, score long")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

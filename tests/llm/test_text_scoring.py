@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lexigram.llm import lm_scoring
+from lexigram.llm import lm_scoring, vector_topk
 from lexigram.llm.lm_scoring import score_documents
 from lexigram.llm.quality_rules import judge_quality
 from lexigram.llm.vector_topk import nearest
@@ -115,3 +115,20 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [got[query, rank + 1] for rank in range(5)] == [(k, -score) for score, k in best]
     assert len(got) == 30
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_nearest_vectors_send_each_vector_to_one_task_once(spark, monkeypatch):
+    sent = spark.sparkContext.accumulator(0)
+    built = vector_topk.BitSlices.__init__
+
+    def counted(self, ids, values):
+        sent.add(len(ids))
+        built(self, ids, values)
+
+    monkeypatch.setattr(vector_topk.BitSlices, "__init__", counted)
+    monkeypatch.setattr(vector_topk, "BLOCK_ROWS", 100)
+    draw = np.random.default_rng(2)
+    df = spark.createDataFrame([(k, draw.normal(size=4).tolist()) for k in range(3000)], "vec_id bigint, embedding array<float>")
+    plan = nearest(df, df, 1)
+    assert plan.count() == 3000
+    assert sent.value == 3000
