@@ -15,12 +15,13 @@ layout, so ingesting it once into Parquet is the intended first step.
 from __future__ import annotations
 
 import struct
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexigram.session import list_dir, rename, ship_by_value
+from lexigram.sources.stored import write_table
 
 ship_by_value(__name__)
 
@@ -72,15 +73,16 @@ def write_deliveries(lines: DataFrame, path: str) -> list[int]:
     row_key).  Returns the file ids written.
     """
     spark = lines.sparkSession
+    # The ids and the files come from the same stored rows, so the lines are worked out once.
+    lines = write_table(lines.select("file_id", "row_key", "line"), "lines")
     file_ids = sorted(r.file_id for r in lines.select("file_id").distinct().collect())
-    slot = {fid: i for i, fid in enumerate(file_ids)}
+    slots = spark.createDataFrame(list(enumerate(file_ids)), "slot int, file_id bigint")
     pairs = (
-        lines.select("file_id", "row_key", "line").rdd
-        .map(lambda r: ((r.file_id, r.row_key), r.line))
-        .repartitionAndSortWithinPartitions(
-            numPartitions=max(len(file_ids), 1), partitionFunc=lambda key: slot[key[0]]
-        )
-        .map(lambda kv: (long_writable_bytes(kv[0][1]), text_bytes(kv[1])))
+        lines.join(F.broadcast(slots), "file_id")
+        .repartitionById(max(len(file_ids), 1), "slot")
+        .sortWithinPartitions("row_key")
+        .select("row_key", "line").rdd
+        .map(lambda r: (long_writable_bytes(r[0]), text_bytes(r[1])))
     )
     conf = {
         "mapreduce.output.seqbinaryoutputformat.key.class": LONG_WRITABLE,
@@ -97,20 +99,15 @@ def write_deliveries(lines: DataFrame, path: str) -> list[int]:
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read ``<file_id>.seq`` files back as (file_id, row_key, line)."""
-    sc = spark.sparkContext
-    names = [n for n in list_dir(spark, path) if n.endswith(".seq")]
-    if not names:
+    if not any(name.endswith(".seq") for name in list_dir(spark, path)):
         return spark.createDataFrame([], SEQUENCE_SCHEMA)
-    rdds = []
-    for name in names:
-        fid = int(name[: -len(".seq")])
-        rdd = sc.sequenceFile(f"{path.rstrip('/')}/{name}", LONG_WRITABLE, TEXT)
-        rdds.append(rdd.map(lambda kv, fid=fid: (fid, kv[0], kv[1])))
-    return spark.createDataFrame(reduce(lambda a, b: a.union(b), rdds), SEQUENCE_SCHEMA)
+    file_id = F.regexp_extract(F.input_file_name(), r"(-?[0-9]+)\.seq$", 1).cast("bigint")
+    return read_sequencefile(spark, f"{path.rstrip('/')}/*.seq").select(file_id.alias("file_id"), "row_key", "line")
 
 
 def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """Any <LongWritable, Text> SequenceFile(s) (a file, folder or glob) as
     (row_key, line); the corpus record is the value, the key its position."""
     rdd = spark.sparkContext.sequenceFile(path, LONG_WRITABLE, TEXT)
-    return spark.createDataFrame(rdd, "row_key bigint, line string")
+    # The file format fixes both types, so rows need no check.
+    return spark.createDataFrame(rdd, "row_key bigint, line string", verifySchema=False)
