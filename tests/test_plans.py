@@ -72,3 +72,10 @@ def test_top_collocations_limit_each_task_before_the_shuffle(spark, small_tables
     df = decade_flow.top_collocations_by_decade_job(spark, small_tables)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_model_of_texts_is_stored_with_its_ranks(spark):
+    texts = spark.createDataFrame([("a b c a b d",)], "text string")
+    model = text_flows._model_from_texts(texts)
+    assert "Exchange" not in plan(model) and "Window" not in plan(model)
+    assert {(r.w1, r.w2, r.w3, r["rank"]) for r in model.collect()} >= {("a", "b", "c", 1), ("a", "b", "d", 2)}
