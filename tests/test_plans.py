@@ -3,11 +3,13 @@ filters and column pruning reaching the scans."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from lexigram.operators import decades as D
 from lexigram.operators import model as M
 from lexigram.operators.counts import corpus_total
 from lexigram.operators.model import trigram_features
-from lexigram.operators.text import spread
+from lexigram.operators.text import spread, text_ngram_records
 from lexigram.plans import decade_flow, text_flows
 from lexigram.plans.model_flow import corpus_count_tables, corpus_model
 
@@ -79,3 +81,10 @@ def test_model_of_texts_is_stored_with_its_ranks(spark):
     model = text_flows._model_from_texts(texts)
     assert "Exchange" not in plan(model) and "Window" not in plan(model)
     assert {(r.w1, r.w2, r.w3, r["rank"]) for r in model.collect()} >= {("a", "b", "c", 1), ("a", "b", "d", 2)}
+
+
+def test_decade_pairs_of_texts_are_counted_in_one_shuffle(spark):
+    texts = spark.createDataFrame([("a b a b", 1991), ("a b", 1999), ("b a", None)], "text string, year int")
+    pairs = D.decade_pair_counts(text_ngram_records(texts, F.col("text"), (2,), F.col("year")))
+    assert {tuple(row) for row in pairs.collect()} == {(199, "a", "b", 3), (199, "b", "a", 1)}
+    assert pairs._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
