@@ -9,6 +9,7 @@ from lexigram.operators import decades as D
 from lexigram.operators import model as M
 from lexigram.operators.counts import corpus_total
 from lexigram.operators.model import trigram_features
+from lexigram.operators import text as prose
 from lexigram.operators.text import spread, text_ngram_records
 from lexigram.plans import decade_flow, text_flows
 from lexigram.plans.model_flow import corpus_count_tables, corpus_model
@@ -88,3 +89,17 @@ def test_decade_pairs_of_texts_are_counted_in_one_shuffle(spark):
     pairs = D.decade_pair_counts(text_ngram_records(texts, F.col("text"), (2,), F.col("year")))
     assert {tuple(row) for row in pairs.collect()} == {(199, "a", "b", 3), (199, "b", "a", 1)}
     assert pairs._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
+
+
+def test_ngram_counting_takes_more_tasks_for_more_text(spark, monkeypatch):
+    monkeypatch.setattr(prose, "PART_BYTES", 100)
+    docs = spark.createDataFrame([(k, "to be or not to be " * 10) for k in range(60)] + [(60, None), (61, "be")], "doc_id long, text string")
+    records = prose.documents_records(docs)
+    tasks = 60 * 190 // 100 + 1
+    assert f", {tasks}), REPARTITION_BY_NUM" in records._jdf.queryExecution().executedPlan().toString()
+    got = {(r.gram_order, r.ngram): r.match_count for r in records.where("year = 1951").collect()}
+    assert got == {
+        (1, "to"): 20, (1, "be"): 21, (1, "or"): 10, (1, "not"): 10,
+        (2, "to be"): 20, (2, "be or"): 10, (2, "or not"): 10, (2, "not to"): 10, (2, "be to"): 9,
+        (3, "to be or"): 10, (3, "be or not"): 10, (3, "or not to"): 10, (3, "not to be"): 10, (3, "to be to"): 9, (3, "be to be"): 9,
+    }
