@@ -104,9 +104,10 @@ def read_record_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_record_table(records: DataFrame, path: str) -> None:
-    """Save records in the corpus layout ``ngram TAB year TAB count``."""
+    """Save records in the corpus layout ``ngram TAB year TAB count``, as gzip files."""
     line = F.concat_ws("\t", F.col("ngram"), F.col("year").cast("string"), F.col("match_count").cast("string"))
-    records.select(line.alias("value")).write.mode("errorifexists").text(path)
+    writer = records.select(line.alias("value")).write.mode("errorifexists")
+    writer.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
 
 
 def write_ranked_model(model: DataFrame, path: str, num_files: int | None = None) -> None:

@@ -14,8 +14,10 @@ from lexigram.sources.sequencefile import hadoop_vint, read_deliveries, read_seq
 from lexigram.sources.text_tables import (
     read_count_table,
     read_ranked_model,
+    read_record_text,
     write_count_table,
     write_ranked_model,
+    write_record_table,
 )
 
 ODD_LINES = [
@@ -104,3 +106,12 @@ def test_ranked_files_read_back_when_split_into_many_reads(spark, scratch):
         assert list(g.line_no) == list(range(len(g)))
         keys = list(zip(g.w1, g.w2, -g.probability, g.w3))
         assert keys == sorted(keys)
+
+
+def test_saved_records_are_compressed(spark, tmp_path):
+    records = spark.createDataFrame([("a b", 1990, 3), ('"c', 1991, 1)], "ngram string, year int, match_count long")
+    write_record_table(records, f"{tmp_path}/records")
+    names = [name for name in os.listdir(f"{tmp_path}/records") if name.startswith("part-")]
+    assert names and all(name.endswith(".gz") for name in names)
+    lines = read_record_text(spark, f"{tmp_path}/records").select("line").collect()
+    assert sorted(r.line for r in lines) == ['"c\t1991\t1', "a b\t1990\t3"]
