@@ -42,6 +42,10 @@ def shortest_decimal(values: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else repr(float(v)) for v in values.tolist()], dtype=object)
 
 
+def _write_gzip(lines: DataFrame, path: str) -> None:
+    lines.write.mode("errorifexists").option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
+
+
 def write_count_table(counts: DataFrame, order: int, path: str) -> None:
     """Save a count table as ``words TAB count`` lines; fails if ``path`` exists."""
     words = F.concat_ws(" ", *[F.col(c) for c in ORDER_WORDS[order]])
@@ -68,9 +72,9 @@ def read_count_table(spark: SparkSession, path: str, order: int) -> DataFrame:
 
 
 def write_mixed_counts(counts: DataFrame, path: str) -> None:
-    """Save counts of all orders (ngram, match_count) as ``ngram TAB count`` lines; fails if ``path`` exists."""
+    """Save counts of all orders (ngram, match_count) as ``ngram TAB count`` lines, as gzip files; fails if ``path`` exists."""
     line = F.concat_ws("\t", "ngram", F.col("match_count").cast("string"))
-    counts.select(line.alias("value")).write.mode("errorifexists").text(path)
+    _write_gzip(counts.select(line.alias("value")), path)
 
 
 def read_mixed_counts(spark: SparkSession, *paths: str) -> DataFrame:
@@ -106,26 +110,28 @@ def read_record_text(spark: SparkSession, path: str) -> DataFrame:
 def write_record_table(records: DataFrame, path: str) -> None:
     """Save records in the corpus layout ``ngram TAB year TAB count``, as gzip files."""
     line = F.concat_ws("\t", F.col("ngram"), F.col("year").cast("string"), F.col("match_count").cast("string"))
-    writer = records.select(line.alias("value")).write.mode("errorifexists")
-    writer.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
+    _write_gzip(records.select(line.alias("value")), path)
 
 
-def write_ranked_model(model: DataFrame, path: str, num_files: int | None = None) -> None:
+def write_ranked_model(model: DataFrame, path: str, num_files: int | None = None, compress: bool = False) -> None:
     """Write ``w1 w2 w3 p`` lines, each context in one file, each file sorted.
 
     Hash partitioning on (w1, w2) keeps every context in one file; the sort
     inside each partition orders the file, by full probability.  There is no
     order across files.  Without ``num_files`` their number follows the data.
+    ``compress`` makes them gzip files.
     """
     by_context = [] if num_files is None else [num_files]
     line = F.concat_ws(" ", "w1", "w2", "w3", shortest_decimal(F.col("probability")))
-    (
+    lines = (
         model.repartition(*by_context, "w1", "w2")
         .sortWithinPartitions("w1", "w2", F.desc("probability"), "w3")
         .select(line.alias("value"))
-        .write.mode("errorifexists")
-        .text(path)
     )
+    if compress:
+        _write_gzip(lines, path)
+    else:
+        lines.write.mode("errorifexists").text(path)
 
 
 def read_ranked_model(spark: SparkSession, path: str) -> DataFrame:

@@ -10,12 +10,15 @@ import os
 
 import pytest
 
+from lexigram.plans.model_flow import run_model_flow
 from lexigram.sources.sequencefile import hadoop_vint, read_deliveries, read_sequencefile, write_deliveries
 from lexigram.sources.text_tables import (
     read_count_table,
+    read_mixed_counts,
     read_ranked_model,
     read_record_text,
     write_count_table,
+    write_mixed_counts,
     write_ranked_model,
     write_record_table,
 )
@@ -115,3 +118,21 @@ def test_saved_records_are_compressed(spark, tmp_path):
     assert names and all(name.endswith(".gz") for name in names)
     lines = read_record_text(spark, f"{tmp_path}/records").select("line").collect()
     assert sorted(r.line for r in lines) == ['"c\t1991\t1', "a b\t1990\t3"]
+
+
+def test_saved_counts_of_all_orders_are_compressed(spark, tmp_path):
+    rows = [("a b", 3), ("", 1), ('"c d e', 2)]
+    write_mixed_counts(spark.createDataFrame(rows, "ngram string, match_count long"), f"{tmp_path}/counts")
+    names = [name for name in os.listdir(f"{tmp_path}/counts") if name.startswith("part-")]
+    assert names and all(name.endswith(".gz") for name in names)
+    back = read_mixed_counts(spark, f"{tmp_path}/counts").collect()
+    assert sorted((r.ngram, r.match_count) for r in back) == sorted(rows)
+
+
+def test_the_model_flow_compresses_its_ranked_files(spark, tmp_path):
+    grams = [(1, "a", 4), (1, "b", 6), (2, "a b", 3), (2, "b b", 2), (3, "a b b", 2)]
+    model = run_model_flow(spark.createDataFrame(grams, "gram_order int, ngram string, match_count long"), f"{tmp_path}/run")
+    names = [name for name in os.listdir(f"{tmp_path}/run/ranked") if name.startswith("part-")]
+    assert names and all(name.endswith(".gz") for name in names)
+    back = read_ranked_model(spark, f"{tmp_path}/run/ranked").drop("file_no", "line_no").collect()
+    assert back == model.drop("rank").collect() and len(back) == 1
