@@ -11,6 +11,8 @@ import pytest
 
 from lexigram.operators.evaluation import complete_phrases
 from lexigram.operators.interpolation import estimate_triples, fit_weights
+from lexigram.operators.text import text_parts
+from lexigram.plans import text_flows
 
 MODEL = "w1 string, w2 string, w3 string, probability double"
 
@@ -76,3 +78,12 @@ def test_missing_counts_give_estimates_of_zero(spark):
     occurrences = spark.createDataFrame(seen, "w1 string, w2 string, w3 string, occurrences bigint")
     found = {(r.p3, r.p2, r.p1): r.occurrences for r in estimate_triples(occurrences, uni, bi, tri).collect()}
     assert found == {(2.0, 0.0, 0.6): 1, (0.0, 0.5, 0.6): 5, (0.0, 0.0, 0.4): 4}
+
+
+def test_books_are_dated_in_tasks_of_bounded_text(spark, small_tables, monkeypatch):
+    monkeypatch.setattr("lexigram.operators.text.PART_BYTES", 1 << 12)
+    dealt, spread = [], text_flows.spread
+    monkeypatch.setattr(text_flows, "spread", lambda *args: dealt.append(spread(*args)) or dealt[-1])
+    text_flows.book_dating_job(spark, small_tables)
+    parts = text_parts(text_flows.read_table(spark, small_tables, "book_pages"))
+    assert parts > 8 and [texts.rdd.getNumPartitions() for texts in dealt] == [parts]
