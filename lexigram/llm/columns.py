@@ -31,6 +31,24 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def id_masks(ids: DataFrame) -> DataFrame:
+    """The distinct values of the only column of ``ids``, one bit each: ``block`` and ``mask``.
+
+    A row covers 64 neighbouring ids, so a set of ids stays small enough to be sent to
+    the texts long after a list of it would need the texts to be shuffled.
+    """
+    ids = ids.toDF("id").where("id is not null")
+    bit = F.expr("shiftleft(1L, cast(id & 63 as int))")
+    return ids.groupBy(F.shiftright("id", 6).alias("block")).agg(F.bit_or(bit).alias("mask"))
+
+
+def flagged(rows: DataFrame, masks: DataFrame, id_name: str, flag: str) -> DataFrame:
+    """``rows`` with a boolean column ``flag``: whether ``masks`` hold their id."""
+    found = rows.join(masks, F.shiftright(id_name, 6) == F.col("block"), "left")
+    bit = F.getbit("mask", F.col(id_name).bitwiseAND(63).cast("int"))
+    return found.withColumn(flag, F.coalesce(bit == 1, F.lit(False))).drop("block", "mask")
+
+
 def carrying(rows: DataFrame, added: str) -> T.StructType:
     """The schema of the struct ``doc`` of ``rows`` followed by ``text`` and ``added`` columns."""
     return T.StructType([rows.schema["doc"], T.StructField("text", T.StringType()), *T.StructType.fromDDL(added)])

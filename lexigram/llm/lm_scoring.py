@@ -5,12 +5,11 @@ documents (say, those labelled as good), the other on the whole corpus.  A
 document's score is its mean loss per word under the target model less that under
 the background model; the lower, the more it resembles the target.
 
-Counting adds up within each task before anything is sent.  Every word counts,
-however rare: words and pairs are known by 64-bit hashes.  Words and pairs common
-enough to matter on their own are known to every task.  A rare word's pairs all lie in
-the shard of that word, which so has all its counts; other pairs are dealt out one by
-one.  For scoring, only pairs that are not common travel to the shard that holds their
-losses, which returns sums by document.
+Every word counts, however rare.  Words and pairs common enough to matter on their own
+are counted first, adding up within each task, and known to every task.  Each other pair
+travels once, from its text to a shard, which both counts it and returns its losses.
+A rare word's pairs all lie in the shard of that word, which so has all its counts; other
+pairs are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -20,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigram.llm.columns import LAST_ID, identified
+from lexigram.llm.columns import LAST_ID, flagged, id_masks, identified
 from lexigram.llm.shards import SLICE_BYTES, packed, schema_of, shard_count, unpacked
 from lexigram.llm.words import Words, mix, slices
 from lexigram.sources.stored import write_table
@@ -31,14 +31,17 @@ from lexigram.sources.stored import write_table
 # A word or pair that makes up more than this share of all words is known to every task.
 COMMON_SHARE = 2.0**-18
 SHARD_BYTES = 16 << 20
+# Distinct words of its texts that a task adds up before it sends their counts.
+HELD_WORDS = 1 << 19
 # Weight of the single-word model, in words, against what follows a word.
 SMOOTHING = 50.0
 # Sets the word before apart from the word itself in the hash of a pair.
 _BEFORE = np.uint64(0x9E3779B97F4A7C15)
+# Marks the keys of pairs whose second word is rare.
+_RARE = np.uint64(1 << 63)
 
-# What is summed up by document, which docs and texts identify.
-_SUMS = {"docs": np.int64, "texts": np.int32, "words": np.int64, "background": np.float64, "target": np.float64}
-_ASKED = ("pairs", "docs", "texts", "words", "background", "target")
+# What is known of each text, and what shards return for the texts of a slice.
+_TEXTS = {"docs": np.int64, "texts": np.int32, "words": np.int64, "background": np.float64, "target": np.float64}
 _COUNTS = ("total", "total_last", "target", "target_last")
 
 
@@ -54,33 +57,59 @@ class Vocabulary:
     totals: np.ndarray
     distinct: int
 
-    def shards(self, word: np.ndarray, pair: np.ndarray, shards: int) -> np.ndarray:
-        """The shard of each pair: that of its second word, unless this is common."""
-        common = _find(self.hashes, word)[1]
-        return (mix(np.where(common, pair >> np.uint64(1), word)) % np.uint64(shards)).astype(np.int64)
+    def keys(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A key for every word and the one before it, and a hash that deals the keys out.
+
+        From the top, a key holds the second word, the first, and whether it ends a text.
+        Common words have their number there, rare ones bits of their hash.
+        """
+        word, (first, last) = words.hashes(), _borders(words)
+        at, common = _find(self.hashes, word)
+        at = at.astype(np.uint64)
+
+        def before(bits: int) -> np.ndarray:
+            own = np.where(common, at + np.uint64(1), np.uint64(1 << (bits - 1)) | word >> np.uint64(65 - bits))
+            own = np.concatenate([np.zeros(1, np.uint64), own])[:-1]
+            own[first] = 0
+            return own << np.uint64(1)
+
+        key = np.where(common, at << np.uint64(45) | before(44), _RARE | word >> np.uint64(26) << np.uint64(25) | before(24))
+        route = mix(np.where(common, key, word))
+        key[last] |= np.uint64(1)
+        return key, route
 
     def start_loss(self, model: int) -> float:
         """What each text adds to the losses of its pairs (model 0: background, 1: target)."""
         return float(np.log(self.totals[2 * model + 1] + SMOOTHING))
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, times: np.ndarray, model: int) -> np.ndarray:
-        """The losses of all pairs of a shard, seen ``times`` times by a model.
+    def losses(self, key: np.ndarray, times: np.ndarray, model: int) -> np.ndarray:
+        """The losses of distinct, sorted keys, seen ``times`` times by a model.
 
-        A pair's negative log probability is that of its count less that of the word
-        before it.  The latter is added where that word itself ends a pair, so each loss
-        needs the counts of one word only.
+        All keys of a rare word must be there.  A pair's negative log probability is that
+        of its count less that of the word before it.  The latter is added where that word
+        itself ends a pair, so each loss needs the counts of one word only.
         """
-        last = (pair & np.uint64(1)).astype(bool)
-        either = np.cumsum(np.diff(pair >> np.uint64(1), prepend=pair[:1] >> np.uint64(1)) != 0)
+        last, common = (key & np.uint64(1)).astype(bool), key < _RARE
+        either = _numbered(key >> np.uint64(1))
         seen = np.bincount(either, times)[either]
-        own = np.unique(word, return_inverse=True)[1]
+        own = _numbered(key >> np.uint64(25))
         words, ends = (np.bincount(own, values)[own] for values in (times, times * last))
-        at, common = _find(self.hashes, word)
-        words[common], ends[common] = self.counts[2 * model : 2 * model + 2, at[common]]
+        words[common], ends[common] = self.counts[2 * model : 2 * model + 2, (key[common] >> np.uint64(45)).astype(np.int64)]
         alone = (words + 1) / (self.totals[2 * model] + self.distinct)
         return np.where(last, 0, np.log(words - ends + SMOOTHING)) - np.log(seen + SMOOTHING * alone)
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Sorted values, each replaced by the number of smaller distinct ones."""
+    return np.cumsum(np.diff(values, prepend=values[:1]) != 0)
+
+
+def _borders(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last word of every text that has any."""
+    filled = np.diff(words.rows) > 0
+    return words.rows[:-1][filled], words.rows[1:][filled] - 1
+
+
 def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key would be in the sorted ``known``, and whether it is there."""
     if not len(known):
@@ -89,14 +118,12 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return near, known[near] == keys
 
 
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's hash, and that of its pair with the word before it, odd at a text's end."""
-    word, filled = words.hashes(), np.diff(words.rows) > 0
-    before, last = np.empty_like(word), np.zeros_like(word)
-    before[1:] = word[:-1]
-    before[words.rows[:-1][filled]] = 0
-    last[words.rows[1:][filled] - 1] = 1
-    return word, mix(before * _BEFORE + word) & ~np.uint64(1) | last
+def _pairs(words: Words) -> np.ndarray:
+    """A hash of every word and the one before it."""
+    word = words.hashes()
+    before = np.concatenate([np.zeros(1, np.uint64), word])[:-1]
+    before[_borders(words)[0]] = 0
+    return mix(before * _BEFORE + word)
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,41 +139,106 @@ def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[order[at]], *(np.add.reduceat(c[order], at) if len(at) else c for c in counts)
 
 
-def _is_target(part: pa.Table) -> np.ndarray:
-    return part["is_target"].is_valid().to_numpy()
+def _is_target(part: pa.Table, words: Words) -> np.ndarray:
+    """For each word, 1 if its text is a target document."""
+    return part["is_target"].to_numpy().astype(np.int64)[words.row_of_word()]
 
 
-def _vocabulary(texts: DataFrame, shards: int) -> Vocabulary:
-    """Counts all words and keeps the counts of the common ones."""
+def _vocabulary(texts: DataFrame, shards: int) -> tuple[Vocabulary, np.ndarray]:
+    """Counts all words and keeps the counts of the common ones.
+
+    Also returns the sorted hashes of pairs that are common by those counts that exceed
+    their share where they were made; they include all pairs of twice the common share.
+    """
+
+    sent_columns = ("keys", "pairs", *_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+
+        def sent() -> pa.RecordBatch:
+            key, *counts = _summed(*(np.concatenate(values) for values in zip(*held)))
+            columns = {name: values.astype(np.uint32) for name, values in zip(_COUNTS, counts)}
+            return _filled(packed((mix(key) % np.uint64(shards)).astype(np.int64), {"keys": key, **columns}), sent_columns)
+
         for part in slices(batches, "text", SLICE_BYTES):
             words = Words(part["text"], lower=True)
             if not len(words.starts):
                 continue
             last = np.zeros(len(words.starts), np.int64)
-            last[words.rows[1:][np.diff(words.rows) > 0] - 1] = 1
-            chosen = _is_target(part)[words.row_of_word()].astype(np.int64)
-            key, *counts = _summed(words.hashes(), np.ones_like(last), last, chosen, last * chosen)
-            columns = {name: values.astype(np.uint32) for name, values in zip(_COUNTS, counts)}
-            yield packed((mix(key) % np.uint64(shards)).astype(np.int64), {"keys": key, **columns})
+            last[_borders(words)[1]] = 1
+            chosen = _is_target(part, words)
+            held.append(_summed(words.hashes(), np.ones_like(last), last, chosen, last * chosen))
+            pair, times = _summed(_pairs(words), np.ones_like(last))
+            often = times > max(1, COMMON_SHARE * len(last))
+            pair, times = pair[often], times[often].astype(np.uint32)
+            yield _filled(packed((pair % np.uint64(shards)).astype(np.int64), {"pairs": pair, "total": times}), sent_columns)
+            if sum(len(key) for key, *_ in held) > HELD_WORDS:
+                yield sent()
+                held.clear()
+        if held:
+            yield sent()
 
     def add(block: pa.Table) -> pa.Table:
+        words, pairs = block.filter(block["keys"].is_valid()), block.filter(block["pairs"].is_valid())
         key, *counts = _summed(
-            unpacked(block, "keys", np.uint64), *(unpacked(block, name, np.uint32).astype(np.int64) for name in _COUNTS)
+            unpacked(words, "keys", np.uint64), *(unpacked(words, name, np.uint32).astype(np.int64) for name in _COUNTS)
         )
-        return pa.table({"word": key.view(np.int64), **dict(zip(_COUNTS, counts))})
+        pair, times = _summed(unpacked(pairs, "pairs", np.uint64), unpacked(pairs, "total", np.uint32).astype(np.int64))
+        none = np.zeros(len(pair), np.int64)
+        columns = {name: np.concatenate(both) for name, both in zip(_COUNTS, zip(counts, (times, none, none, none)))}
+        return pa.table({
+            "hash": np.concatenate([key, pair]).view(np.int64),
+            "is_pair": np.repeat([False, True], [len(key), len(pair)]),
+            **columns,
+        })
 
-    schema = ", ".join(["word long", *(f"{name} long" for name in _COUNTS)])
-    counted = texts.mapInArrow(count, schema_of("keys", *_COUNTS)).groupBy("shard").applyInArrow(add, schema)
+    schema = ", ".join(["hash long, is_pair boolean", *(f"{name} long" for name in _COUNTS)])
+    counted = texts.mapInArrow(count, schema_of(*sent_columns)).groupBy("shard").applyInArrow(add, schema)
     counted = write_table(counted, "word-counts")
-    distinct, *totals = counted.agg(F.count("*"), *(F.sum(name) for name in _COUNTS)).first()
+    distinct, *totals = counted.where("not is_pair").agg(F.count("*"), *(F.sum(name) for name in _COUNTS)).first()
     totals = np.array([value or 0 for value in totals], np.int64)
-    # By their share of all words there can be no more than 2 ** 18 common words.
+    # By their share of all words there can be no more than 2 ** 18 common words, nor pairs.
     common = counted.where(F.col("total") > float(COMMON_SHARE * totals[0])).toPandas()
-    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], common[list(_COUNTS)].to_numpy(np.int64)[order].reshape(-1, 4).T, totals, distinct)
+    common["hash"] = common["hash"].to_numpy(np.int64).view(np.uint64)
+    common = common.sort_values("hash")
+    words = common[~common["is_pair"].astype(bool)]
+    counts = words[list(_COUNTS)].to_numpy(np.int64).reshape(-1, 4).T
+    return Vocabulary(words["hash"].to_numpy(np.uint64), counts, totals, distinct), common["hash"].to_numpy(np.uint64)[common["is_pair"].astype(bool)]
+
+
+def _common_losses(texts: DataFrame, shared: Broadcast, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of common ``pairs``, and their losses under both models."""
+    asked = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, pairs = Vocabulary(*shared.value), asked.value
+        for part in slices(batches, "text", SLICE_BYTES):
+            words = Words(part["text"], lower=True)
+            found = np.flatnonzero(_find(pairs, _pairs(words))[1])
+            key = vocabulary.keys(words)[0][found] & ~np.uint64(1)
+            key, times, good = _summed(key, np.ones(len(key), np.int64), _is_target(part, words)[found])
+            yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "times": times, "good": good})
+
+    counted = texts.mapInArrow(count, "key long, times long, good long").groupBy("key")
+    counted = counted.agg(F.sum("times").alias("times"), F.sum("good").alias("good")).orderBy("key").toPandas()
+    # Each pair has two keys, as it may end a text or not.
+    key = np.repeat(counted["key"].to_numpy(np.int64).view(np.uint64), 2)
+    key[1::2] |= np.uint64(1)
+    times = np.zeros((2, len(key)), np.int64)
+    times[:, ::2] = counted["times"], counted["good"]
+    vocabulary = Vocabulary(*shared.value)
+    return key, vocabulary.losses(key, times[0], 0), vocabulary.losses(key, times[1], 1)
+
+
+def _least_bytes(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max()) if len(values) else 0))
+
+
+def _steps(value: pa.BinaryScalar, count: int) -> np.ndarray:
+    """What ``_least_bytes`` packed as ``count`` numbers."""
+    data = value.as_buffer()
+    return np.frombuffer(data, f"u{data.size // count}").astype(np.int64)
 
 
 def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
@@ -158,115 +250,88 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
     target documents train the target model, and the whole corpus the background
     model; ids in ``target_docs`` that ``docs`` lacks, and null ones, are ignored.
     """
-    target = target_docs.select(F.col("doc_id").cast("long").alias("doc_order")).where("doc_order is not null")
-    target = write_table(target.distinct(), "target-documents").withColumn("is_target", F.lit(True))
-    texts = identified(docs.select("doc_id", "text")).drop("doc")
-    marked = texts.join(target, "doc_order", "left")
+    target = write_table(id_masks(target_docs.select(F.col("doc_id").cast("long"))), "target-documents")
+    texts = flagged(identified(docs.select("doc_id", "text")).drop("doc"), target, "doc_order", "is_target")
     shards = shard_count(docs, shard_bytes=SHARD_BYTES)
-    vocabulary = _vocabulary(marked, shards)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (vocabulary.hashes, vocabulary.counts, vocabulary.totals, vocabulary.distinct)
-    )
-    most_rare = COMMON_SHARE * vocabulary.totals[0]
+    vocabulary, pairs = _vocabulary(texts, shards)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((vocabulary.hashes, vocabulary.counts, vocabulary.totals, vocabulary.distinct))
+    common = context.broadcast(_common_losses(texts, shared, pairs))
+    sums, answer = ("background", "target"), ("steps", *_TEXTS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
-        for part in slices(batches, "text", SLICE_BYTES):
+        pairs, *losses = common.value
+        first = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(slices(batches, "text", SLICE_BYTES), first):
             words = Words(part["text"], lower=True)
-            if not len(words.starts):
+            (key, route), row = vocabulary.keys(words), words.row_of_word()
+            near, known = _find(pairs, key)
+            settled = np.zeros((2, part.num_rows))
+            for k in range(2):
+                settled[k] = np.where(np.diff(words.rows) > 0, vocabulary.start_loss(k), 0)
+                if known.any():
+                    settled[k] += np.bincount(row[known], losses[k][near[known]], part.num_rows)
+            own = (part["doc_order"].to_numpy(), part["text_key"].to_numpy(), np.diff(words.rows), *settled)
+            own = {name: values.astype(kind) for (name, kind), values in zip(_TEXTS.items(), own)}
+            own = packed(np.full(part.num_rows, number % shards), own)
+            yield _filled(own, ("keys", *answer)).append_column("slice", pa.array([number]))
+            rest = np.flatnonzero(~known)
+            if not len(rest):
                 continue
-            word, pair = _pairs(words)
-            chosen = _is_target(part)[words.row_of_word()].astype(np.uint32)
-            order, at = _groups(pair)
-            times, good = np.diff(at, append=len(pair)).astype(np.uint32), np.add.reduceat(chosen[order], at, dtype=np.uint32)
-            word, pair = word[order[at]], pair[order[at]]
-            # Equal words next to each other compress well.
-            order = np.argsort(word)
-            columns = {"pairs": pair, "words": word, "times": times, "good": good}
-            yield packed(vocabulary.shards(word, pair, shards)[order], {name: values[order] for name, values in columns.items()})
+            shard = (route[rest] % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            rest, shard = rest[order], shard[order]
+            # Within a shard, each word tells how many texts it lies after the word before.
+            step = np.where(np.diff(shard, prepend=-1) != 0, row[rest], np.diff(row[rest], prepend=0))
+            step = _least_bytes(2 * step + _is_target(part, words)[rest])
+            rest = packed(shard, {"keys": key[rest], "steps": step})
+            yield _filled(rest, ("keys", *answer)).append_column("slice", pa.array(np.full(rest.num_rows, number)))
 
     def weigh(block: pa.Table) -> pa.Table:
+        own, block = block.filter(block["keys"].is_null()), block.filter(block["keys"].is_valid())
+        own = own.select(["shard", *answer, "slice"])
+        if not block.num_rows:
+            return own
+        key = unpacked(block, "keys", np.uint64)
+        count = np.array([value.as_buffer().size // 8 for value in block["keys"]])
+        step = np.concatenate([_steps(value, n) for value, n in zip(block["steps"], count)])
+        order, at = _groups(key)
+        times = np.diff(at, append=len(key))
+        good = np.add.reduceat((step & 1)[order], at)
+        place = np.empty(len(key), np.int64)
+        place[order] = np.repeat(np.arange(len(at)), times)
+        key = key[order[at]]
+        new = step > 1
+        new[np.cumsum(count) - count] = True
+        first = np.flatnonzero(new)
         vocabulary = Vocabulary(*shared.value)
-        pair, word = (unpacked(block, name, np.uint64) for name in ("pairs", "words"))
-        order, at = _groups(pair)
-        pair, word = pair[order[at]], word[order[at]]
-        times, good = (np.add.reduceat(unpacked(block, name, np.uint32)[order], at, dtype=np.int64) for name in ("times", "good"))
         losses = {
-            "background": vocabulary.losses(word, pair, times, 0).astype(np.float32),
-            "target": vocabulary.losses(word, pair, good, 1).astype(np.float32),
+            name: np.add.reduceat(vocabulary.losses(key, seen, k)[place], first).astype(np.float32)
+            for k, (name, seen) in enumerate(zip(sums, (times, good)))
         }
-        common = times > most_rare
-        rows = {"pairs": pair, **losses}
-        return pa.table({
-            "shard": block["shard"][:1],
-            **{name: pa.array([values.tobytes()], pa.binary()) for name, values in rows.items()},
-            **{f"common_{name}": pa.array([values[common].tobytes()], pa.binary()) for name, values in rows.items()},
-        })
-
-    names = ("pairs", "background", "target")
-    model = marked.mapInArrow(count, schema_of("pairs", "words", "times", "good")).groupBy("shard").applyInArrow(
-        weigh, schema_of(*names, *(f"common_{name}" for name in names))
-    )
-    model = write_table(model, "pair-losses")
-    # By their share of all words there can be no more than 2 ** 18 common pairs.
-    rows = model.select(*(f"common_{name}" for name in names)).collect()
-    pair, background, good = (
-        np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[k], kind) for row in rows)])
-        for k, kind in enumerate((np.uint64, np.float32, np.float32))
-    )
-    order = np.argsort(pair)
-    common = docs.sparkSession.sparkContext.broadcast((pair[order], background[order], good[order]))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shared.value)
-        pairs, background, good = common.value
-        for part in slices(batches, "text", SLICE_BYTES):
-            words = Words(part["text"], lower=True)
-            (word, pair), row = _pairs(words), words.row_of_word()
-            near, known = _find(pairs, pair)
-            sums = np.zeros((2, part.num_rows))
-            for k, losses in enumerate((background, good)):
-                sums[k] = np.where(np.diff(words.rows) > 0, vocabulary.start_loss(k), 0)
-                if len(losses):
-                    sums[k] += np.bincount(row[known], losses[near[known]], part.num_rows)
-            doc, text = part["doc_order"].to_numpy(), part["text_key"].to_numpy()
-            asked = row[~known]
-            own = packed(np.arange(part.num_rows) % shards, {"docs": doc, "texts": text, "words": np.diff(words.rows), "background": sums[0], "target": sums[1]})
-            yield _filled(own, _ASKED)
-            if len(asked):
-                yield _filled(packed(vocabulary.shards(word[~known], pair[~known], shards), {"pairs": pair[~known], "docs": doc[asked], "texts": text[asked]}), _ASKED)
-
-    def answer(asked: pa.Table, losses: pa.Table) -> pa.Table:
-        own = asked.filter(asked["pairs"].is_null())
-        rest = asked.filter(asked["pairs"].is_valid())
-        parts = [tuple(unpacked(own, name, kind) for name, kind in _SUMS.items())]
-        if rest.num_rows:
-            doc, text = unpacked(rest, "docs", np.int64), unpacked(rest, "texts", np.int32)
-            at = np.searchsorted(unpacked(losses, "pairs", np.uint64), unpacked(rest, "pairs", np.uint64))
-            first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])]))
-            sums = (np.add.reduceat(unpacked(losses, name, np.float32)[at].astype(np.float64), first) for name in ("background", "target"))
-            parts.append((doc[first], text[first], np.zeros(len(first), np.int64), *sums))
-        doc, *columns = (np.concatenate(values) for values in zip(*parts))
-        return pa.Table.from_batches([packed(doc % shards, dict(zip(_SUMS, (doc, *columns))))])
-
-    def add(block: pa.Table) -> pa.Table:
-        doc, text, *sums = (unpacked(block, name, kind) for name, kind in _SUMS.items())
-        order = np.lexsort((text, doc))
-        doc, text = doc[order], text[order]
-        first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])]))
-        return pa.table({
-            "doc_order": doc[first],
-            **{name: np.add.reduceat(values[order], first) for name, values in zip(list(_SUMS)[2:], sums)},
-        })
-
-    sent = texts.mapInArrow(ask, schema_of(*_ASKED))
-    sums = sent.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(
-        answer, schema_of(*_SUMS)
-    )
-    by_doc = sums.groupBy("shard").applyInArrow(add, "doc_order long, words long, background double, target double")
+        found = packed(np.repeat(np.arange(len(count)), count)[first], {"steps": _least_bytes(step[first] >> 1), **losses})
+        found = pa.Table.from_batches([_filled(found, answer)]).append_column("slice", block["slice"])
+        return pa.concat_tables([own, found])
+
+    def gather(block: pa.Table) -> pa.Table:
+        own = block.filter(block["docs"].is_valid())
+        texts = {name: unpacked(own, name, kind).copy() for name, kind in _TEXTS.items()}
+        found = block.filter(block["docs"].is_null())
+        for steps, *losses in zip(*(found[name] for name in ("steps", *sums))):
+            losses = [np.frombuffer(values.as_buffer(), np.float32) for values in losses]
+            row = np.cumsum(_steps(steps, len(losses[0])))
+            for name, values in zip(sums, losses):
+                texts[name][row] += values
+        return pa.table(texts)
+
+    sent = texts.mapInArrow(ask, schema_of("keys", *answer) + ", slice long")
+    weighed = sent.groupBy("shard").applyInArrow(weigh, schema_of(*answer) + ", slice long")
+    by_text = weighed.groupBy("slice").applyInArrow(gather, "docs long, texts int, words long, background double, target double")
+    by_doc = by_text.groupBy("docs", "texts").agg(*(F.sum(name).alias(name) for name in ("words", "background", "target")))
     mean = {name: F.when(F.col("words") > 0, F.col(name) / F.col("words")) for name in ("target", "background")}
     return by_doc.select(
-        F.when(F.col("doc_order") < LAST_ID, F.col("doc_order")).alias("doc_id"),
+        F.when(F.col("docs") < LAST_ID, F.col("docs")).alias("doc_id"),
         F.col("words").alias("n_words"),
         mean["target"].alias("target_loss"),
         mean["background"].alias("background_loss"),

@@ -71,6 +71,19 @@ def test_scores_do_not_depend_on_how_target_ids_travel(spark):
     assert len(sent) == 51
 
 
+def test_texts_stay_in_place_for_many_target_ids(spark):
+    docs = spark.range(1000).selectExpr("id as doc_id", "concat('common words and w', id) as text")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Less than a list of the ids takes.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        scores = score_documents(docs, spark.range(200_000).selectExpr("id * 2 as doc_id"))
+        plan = scores._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("share", [lm_scoring.COMMON_SHARE, 2.0**-9, 1.0])
 def test_every_word_counts_however_rare(spark, monkeypatch, share):
     monkeypatch.setattr(lm_scoring, "COMMON_SHARE", share)
