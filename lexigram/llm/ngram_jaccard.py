@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigram.llm.columns import flagged, id_masks
 from lexigram.llm.components import components
 from lexigram.llm.shards import SLICE_BYTES, packed, schema_of, shard_count, unpacked
 from lexigram.llm.words import Words, mix, slices, window_hashes, windows_inside
@@ -283,7 +284,11 @@ def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percen
             found = [np.frombuffer(v.as_buffer(), np.int64, n) for v, n in zip(batch["shingles"], count)]
             row = pa.array(np.repeat(np.arange(len(count)), count))
             key = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
-            yield pa.RecordBatch.from_arrays([*(batch[name].take(row) for name in own), key], [*own, "key"])
+            place = np.arange(len(key)) - np.repeat(np.cumsum(count) - count, count)
+            # The larger a similar set, the more is shared, and the earlier that starts.
+            size = np.repeat(batch["size"].to_numpy(), count)
+            reach = pa.array((size + size // JOIN_PART - place) * (100 + percent) // percent - size)
+            yield pa.RecordBatch.from_arrays([*(batch[name].take(row) for name in own), key, reach], [*own, "key", "reach"])
 
     # Larger components get larger numbers.  Of two sets, that of the smaller component
     # asks for the other's group, so a large group of copies asks for next to nothing.
@@ -293,12 +298,17 @@ def _links_between(sets: DataFrame, groups: DataFrame, labels: DataFrame, percen
     ranked = write_table(ranked.select("label", F.monotonically_increasing_id().alias("component")), "ranked-components")
     nodes = write_table(placed.join(ranked, "label").select("node", "group", "component"), "nodes")
     listed = sets.select("node", "size", "shingles").join(nodes, "node").withColumn("first", first.cast("long"))
-    listed = write_table(listed.mapInArrow(keys, "node long, size long, component long, group long, key long"), "node-shingles")
+    listed = listed.mapInArrow(keys, "node long, size long, component long, group long, key long, reach long")
+    listed = write_table(listed, "node-shingles")
     contested = listed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     listed = listed.join(contested.where("low < high").select("key"), "key", "left_semi")
-    union = listed.groupBy("key", F.col("group").alias("other")).agg(F.max("component").alias("high"))
-    # Pairs within a group are settled.
+    union = listed.groupBy("key", F.col("group").alias("other")).agg(
+        F.max("component").alias("high"), F.min("size").alias("least"), F.max("reach").alias("other_reach")
+    )
+    # Pairs within a group are settled.  A shingle counts between sets of sizes that
+    # have it among the first they share, seen from either side.
     met = (F.col("group") != F.col("other")) & (F.col("component") < F.col("high"))
+    met &= (F.col("least") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
     bounded = listed.join(union, "key").where(met).groupBy("node", "size", "other").agg(F.count("*").alias("common"))
     opened = bounded.where(F.col("common") >= _enough(F.col("size"), percent, JOIN_PART)).select("node", "size", "other")
     opened = write_table(opened, "open-groups")
@@ -370,8 +380,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     classes = write_table(filled.groupBy(*same).agg(F.min("doc_id").alias("node")), "shingle-classes")
     shared = _shared_counts(texts, width, percent, frequent)
     candidates = classes.join(shared, "digest").where(F.col("shared") >= _enough(F.col("n_shingles"), percent))
-    candidates = candidates.select("node").distinct()
-    chosen = texts.join(candidates, F.col("doc_id") == F.col("node"))
+    candidates = write_table(id_masks(candidates.select("node")), "candidates")
+    chosen = flagged(texts.select(F.col("doc_id").cast("long").alias("node"), "text"), candidates, "node", "chosen").where("chosen")
     sets = write_table(_set_table(chosen.select("node", "text"), width, percent, frequent), "shingle-sets")
 
     groups = [write_table(_grouped(sets, k, percent), "groups") for k in range(ARRANGEMENTS)]

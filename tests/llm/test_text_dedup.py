@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lexigram.llm import substring_dedup
+from lexigram.llm import ngram_jaccard, substring_dedup
 from lexigram.llm.line_dedup import drop_repeated_lines
 from lexigram.llm.ngram_jaccard import similar_documents
 from lexigram.llm.substring_dedup import PassageIndex, drop_repeated_passages
@@ -127,6 +127,25 @@ def test_similar_documents(docs, texts):
     assert got == {k: (len(sets[k]), group[k]) for k in texts}
 
 
+def test_sets_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    stored = {}
+    write = ngram_jaccard.write_table
+
+    def kept(df, name):
+        stored[name] = write(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(ngram_jaccard, "write_table", kept)
+    monkeypatch.setattr(ngram_jaccard, "GROUP_SETS", 4)
+    # Made-up texts: 82 of 100 shingles are the same, too few for a link.
+    passage = " ".join(f"p{k}" for k in range(86))
+    rows = [(doc, passage + "".join(f" d{doc}w{k}" for k in range(18))) for doc in range(60)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert all(r.component_id == r.doc_id and r.n_shingles == 100 for r in got)
+    assert stored["shingle-sets"].count() == 60
+    assert stored["open-groups"].count() == 0
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_lines, drop_repeated_passages, similar_documents])
 def test_empty_table_and_repeated_rows(spark, operator):
     schema = "doc_id bigint, text string"
