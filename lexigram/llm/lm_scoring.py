@@ -96,7 +96,7 @@ class Vocabulary:
         words, ends = (np.bincount(own, values)[own] for values in (times, times * last))
         words[common], ends[common] = self.counts[2 * model : 2 * model + 2, (key[common] >> np.uint64(45)).astype(np.int64)]
         alone = (words + 1) / (self.totals[2 * model] + self.distinct)
-        return np.where(last, 0, np.log(words - ends + SMOOTHING)) - np.log(seen + SMOOTHING * alone)
+        return (np.where(last, 0, np.log(words - ends + SMOOTHING)) - np.log(seen + SMOOTHING * alone)).astype(np.float32)
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:
@@ -307,7 +307,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
         first = np.flatnonzero(new)
         vocabulary = Vocabulary(*shared.value)
         losses = {
-            name: np.add.reduceat(vocabulary.losses(key, seen, k)[place], first).astype(np.float32)
+            name: np.add.reduceat(vocabulary.losses(key, seen, k)[place], first, dtype=np.float64)
             for k, (name, seen) in enumerate(zip(sums, (times, good)))
         }
         found = packed(np.repeat(np.arange(len(count)), count)[first], {"steps": _least_bytes(step[first] >> 1), **losses})
@@ -319,7 +319,7 @@ def score_documents(docs: DataFrame, target_docs: DataFrame) -> DataFrame:
         texts = {name: unpacked(own, name, kind).copy() for name, kind in _TEXTS.items()}
         found = block.filter(block["docs"].is_null())
         for steps, *losses in zip(*(found[name] for name in ("steps", *sums))):
-            losses = [np.frombuffer(values.as_buffer(), np.float32) for values in losses]
+            losses = [np.frombuffer(values.as_buffer(), np.float64) for values in losses]
             row = np.cumsum(_steps(steps, len(losses[0])))
             for name, values in zip(sums, losses):
                 texts[name][row] += values
